@@ -53,7 +53,7 @@ def leader_history(df: DataFrame, key: str = "key_text",
     pairing of rows and no task expands an unbounded range.
     """
     order = list(order)
-    span = order_span(df, order[0], ordering.BLOCK_ROWS)
+    span = order_span(df, order[0])
     numbered = running(df, [], order, {"step": ("count", F.lit(1))}, span)
     steps_span = float(ordering.BLOCK_ROWS)
     counted = running(numbered, [key], ["step"], {"c": ("count", F.lit(1))}, steps_span)

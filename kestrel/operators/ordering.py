@@ -52,13 +52,14 @@ def _order_number(df: DataFrame, name: str) -> Column:
     return F.col(name).cast("double")
 
 
-def order_span(df: DataFrame, order_col: str, block_rows: int = BLOCK_ROWS) -> float:
+def order_span(df: DataFrame, order_col: str, block_rows: int | None = None) -> float:
     """Width of a block of ``order_col`` holding about ``block_rows`` rows.
 
     Computed from the global density (one small aggregate job), so blocks
     have bounded size whatever the group sizes are, as long as the order
     column is unique, as sequence numbers are.
     """
+    block_rows = BLOCK_ROWS if block_rows is None else block_rows
     num = _order_number(df, order_col)
     row = df.select(F.min(num).alias("lo"), F.max(num).alias("hi"),
                     F.count(num).alias("n")).first()
@@ -138,7 +139,7 @@ def dense_rank(df: DataFrame, by: Sequence[str], order: Sequence[str], span: flo
 
 
 def trailing(df: DataFrame, by: Sequence[str], rank: str, n: int,
-             aggs: Mapping[str, Column], block_rows: int = BLOCK_ROWS) -> DataFrame:
+             aggs: Mapping[str, Column], block_rows: int | None = None) -> DataFrame:
     """Aggregate over the last ``n`` rows of each group, up to and including the row.
 
     ``rank`` is a dense 1-based row number within the group. ``aggs`` maps
@@ -146,7 +147,7 @@ def trailing(df: DataFrame, by: Sequence[str], rank: str, n: int,
     and so on), evaluated over that frame.
     """
     by = list(by)
-    size = max(int(block_rows), n)
+    size = max(int(BLOCK_ROWS if block_rows is None else block_rows), n)
     blk = F.floor((F.col(rank) - 1) / F.lit(size)).cast("long")
     own = df.select("*", blk.alias(_BLK), F.lit(0).alias(_HALO))
     halo = (own.filter(((F.col(rank) - 1) % F.lit(size)) >= F.lit(size - (n - 1)))
