@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from kestrel.functions.text import format_record
 from kestrel.operators import ordering
 from kestrel.operators.ordering import order_span, running
+from kestrel.session import materialize
 
 
 def threshold_filter(df: DataFrame, col: str = "num_value", threshold: int = 500) -> DataFrame:
@@ -54,10 +55,10 @@ def leader_history(df: DataFrame, key: str = "key_text",
     """
     order = list(order)
     span = order_span(df, order[0])
-    numbered = running(df, [], order, {"step": ("count", F.lit(1))}, span)
+    numbered = materialize(running(df, [], order, {"step": ("count", F.lit(1))}, span))
     steps_span = float(ordering.BLOCK_ROWS)
     counted = running(numbered, [key], ["step"], {"c": ("count", F.lit(1))}, steps_span)
-    with_max = running(counted, [], ["step"], {"m": ("max", F.col("c"))}, steps_span)
+    with_max = materialize(running(counted, [], ["step"], {"m": ("max", F.col("c"))}, steps_span))
     level_end = with_max.groupBy("m").agg(F.max("step").alias("last_step"))
     records = (with_max.filter(F.col("c") == F.col("m"))
                .select(key, F.col("step").alias("first"), "m")

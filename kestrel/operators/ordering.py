@@ -33,7 +33,7 @@ from pyspark.sql import types as T
 BLOCK_ROWS = 1 << 17
 
 _BLK = "__blk"
-_KIND = "__kind"
+_GK = "__gk"
 _HALO = "__halo"
 
 _COMBINE = {
@@ -81,6 +81,11 @@ def running(df: DataFrame, by: Sequence[str], order: Sequence[str],
     column must be numeric or a timestamp and decides the blocks.
     ``span`` is the block width in units of that column (see ``order_span``).
     Counts are 0 and the other aggregates NULL over an empty frame.
+
+    Plan: one shuffle of the rows by ``(group, block)``. The in-block
+    window and the block partials both read that exchange (Spark reuses
+    it), the partials are scanned per group on the small block table, and
+    the resulting offsets are joined back without moving the rows again.
     """
     by = list(by)
     order = list(order)
@@ -93,43 +98,46 @@ def running(df: DataFrame, by: Sequence[str], order: Sequence[str],
         else:
             raise ValueError(f"unknown running aggregate {op!r}")
     tmp = {name: f"__c_{i}" for i, name in enumerate(aggs)}
+    group_key = F.struct(*[F.col(c) for c in by]) if by else F.lit(0)
 
     base = df.select(
         "*",
+        group_key.alias(_GK),
         F.floor(_order_number(df, order[0]) / F.lit(float(span))).cast("long").alias(_BLK),
-        F.lit(1).alias(_KIND),
         *[contrib[n].alias(tmp[n]) for n in aggs],
-    )
+    ).repartition(_GK, _BLK)
 
-    # Block partials, then an exclusive scan over the (small) block table.
-    blocks = base.groupBy(*by, _BLK).agg(
+    upper = -1 if exclusive else 0
+    frame = (Window.partitionBy(_GK, _BLK).orderBy(*order)
+             .rowsBetween(Window.unboundedPreceding, upper))
+    local = base.select("*", *[_COMBINE[aggs[n][0]](F.col(tmp[n])).over(frame).alias(tmp[n] + "l")
+                               for n in aggs])
+
+    blocks = base.groupBy(_GK, _BLK).agg(
         *[_COMBINE[aggs[n][0]](F.col(tmp[n])).alias(tmp[n]) for n in aggs])
-    before = (Window.partitionBy(*by).orderBy(_BLK)
+    before = (Window.partitionBy(_GK).orderBy(_BLK)
               .rowsBetween(Window.unboundedPreceding, -1))
-    headers = blocks.select(
-        *by, _BLK, F.lit(0).alias(_KIND),
-        *[_COMBINE[aggs[n][0]](F.col(tmp[n])).over(before).alias(tmp[n]) for n in aggs])
-    any_set = None
-    for n in aggs:
-        cond = F.col(tmp[n]).isNotNull()
-        any_set = cond if any_set is None else (any_set | cond)
-    headers = headers.filter(any_set)
+    offsets = blocks.select(
+        _GK, _BLK,
+        *[_COMBINE[aggs[n][0]](F.col(tmp[n])).over(before).alias(tmp[n] + "o") for n in aggs])
 
-    # Each block's header row carries the totals of all earlier blocks.
-    unioned = base.unionByName(headers, allowMissingColumns=True)
-    upper = -1 if exclusive else 0
-    frame = (Window.partitionBy(*by, _BLK).orderBy(_KIND, *order)
-             .rowsBetween(Window.unboundedPreceding, upper))
+    joined = local.join(offsets, [_GK, _BLK], "left")
     outs = []
     for n in aggs:
-        value = _COMBINE[aggs[n][0]](F.col(tmp[n])).over(frame)
-        if aggs[n][0] == "count":
-            value = F.coalesce(value, F.lit(0)).cast("long")
+        op = aggs[n][0]
+        lo, off = F.col(tmp[n] + "l"), F.col(tmp[n] + "o")
+        if op == "count":
+            value = (F.coalesce(lo, F.lit(0)) + F.coalesce(off, F.lit(0))).cast("long")
+        elif op == "sum":
+            value = F.when(lo.isNull() & off.isNull(), F.lit(None)).otherwise(
+                F.coalesce(lo, F.lit(0)) + F.coalesce(off, F.lit(0)))
+        elif op == "max":
+            value = F.greatest(lo, off)
+        else:
+            value = F.least(lo, off)
         outs.append(value.alias(n))
     keep = [c for c in df.columns if c not in aggs]
-    return (unioned.select(*keep, _KIND, *outs)
-            .filter(F.col(_KIND) == 1)
-            .drop(_KIND))
+    return joined.select(*keep, *outs)
 
 
 def dense_rank(df: DataFrame, by: Sequence[str], order: Sequence[str], span: float,

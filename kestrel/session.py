@@ -46,3 +46,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the shared checkpoint root."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df):
+    """Write ``df`` to the shared checkpoint folder and read it back.
+
+    Used at pipeline stage boundaries: it cuts the lineage (so a lost
+    executor never forces a recomputation of earlier stages) and stops a
+    result that several later steps read from being computed more than
+    once.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
