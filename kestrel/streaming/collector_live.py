@@ -1,0 +1,173 @@
+"""One micro-batch of the collector pipeline, continuing from carried state.
+
+Carried state, all bounded per key:
+
+* per sensor: reachable and unreachable counters, the length of the open
+  outage and its last ``keep`` buffered values;
+* per collector: the admitted senders (at most ``limit``) with their rank,
+  first seq and row count;
+* per collector: its last ``n - 1`` admitted rows, to complete the
+  trailing window of the next batch.
+
+The batch runs the same scans and joins as the batch job; the state enters
+as offsets and as extra rows, so the union of all batches' output equals the
+batch result when rows arrive in ``seq`` order.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from kestrel.operators.ordering import order_span, running, trailing
+from kestrel.operators.series import _nonzero
+
+SENSORS = T.StructType([
+    T.StructField("sensor_addr", T.StringType()),
+    T.StructField("r", T.LongType()),
+    T.StructField("u", T.LongType()),
+    T.StructField("open_len", T.LongType()),
+    T.StructField("buf", T.ArrayType(T.StructType([T.StructField("u", T.LongType()),
+                                                   T.StructField("value", T.DoubleType())]))),
+])
+
+ADMITTED = T.StructType([
+    T.StructField("collector_id", T.LongType()),
+    T.StructField("sensor_addr", T.StringType()),
+    T.StructField("admit_rank", T.LongType()),
+    T.StructField("first_seq", T.LongType()),
+    T.StructField("received", T.LongType()),
+])
+
+TAIL = T.StructType([
+    T.StructField("collector_id", T.LongType()),
+    T.StructField("rank", T.LongType()),
+    T.StructField("value", T.DoubleType()),
+])
+
+KEY = "sensor_addr"
+
+
+def outage_step(batch: DataFrame, sensors: DataFrame, span: float,
+                keep: int = 10) -> tuple[DataFrame, DataFrame]:
+    """``(sent, sensors')``: the summary and live rows of the batch, and the new sensor state."""
+    reach = F.col("reachable")
+    scanned = running(batch, [KEY], ["seq"],
+                      {"__rb": ("count", F.when(reach, F.lit(1))),
+                       "__ub": ("count", F.when(~reach, F.lit(1)))}, span)
+    prior = sensors.select(KEY, F.col("r").alias("__pr"), F.col("u").alias("__pu"))
+    scanned = (scanned.join(prior, KEY, "left")
+               .withColumn("__r", F.col("__rb") + F.coalesce("__pr", F.lit(0)))
+               .withColumn("__u", F.col("__ub") + F.coalesce("__pu", F.lit(0)))
+               .withColumn("__g", F.col("__r") - F.when(reach, F.lit(1)).otherwise(F.lit(0))))
+
+    batch_unr = scanned.filter(~reach).select(KEY, "__g", "__u",
+                                              F.col("value").cast("double").alias("value"))
+    open_prior = sensors.filter(F.col("open_len") > 0)
+    prior_buf = open_prior.select(KEY, F.col("r").alias("__g"), F.explode("buf").alias("__b")) \
+        .select(KEY, "__g", F.col("__b.u").alias("__u"), F.col("__b.value").alias("value"))
+    unr_all = batch_unr.unionByName(prior_buf)
+
+    stats_b = batch_unr.groupBy(KEY, "__g").agg(F.count(F.lit(1)).alias("__lb"),
+                                                 F.max("__u").alias("__mb"))
+    stats_p = open_prior.select(KEY, F.col("r").alias("__g"), F.col("open_len").alias("__lp"),
+                                F.col("u").alias("__mp"))
+    stats = stats_b.join(stats_p, [KEY, "__g"], "full").select(
+        KEY, "__g",
+        (F.coalesce("__lb", F.lit(0)) + F.coalesce("__lp", F.lit(0))).alias("outage_len"),
+        F.greatest("__mb", "__mp").alias("__umax"))
+    first_kept = F.greatest(F.col("__umax") - F.lit(keep - 1),
+                            F.col("__umax") - F.col("outage_len") + 1)
+    positions = stats.select(KEY, "__g", F.explode(F.sequence(first_kept, F.col("__umax"))).alias("__u"))
+    kept = positions.join(unr_all.select(KEY, "__u", "value"), [KEY, "__u"])
+    means = kept.groupBy(KEY, "__g").agg(F.avg("value").alias("__mean"))
+    outages = stats.join(means, [KEY, "__g"], "left")
+
+    live = scanned.filter(reach).join(outages, [KEY, "__g"], "left")
+    summaries = live.filter(F.col("outage_len").isNotNull()).select(
+        KEY, "seq", F.lit(0).alias("part"), "collector_id", "ts",
+        F.col("__mean").alias("value"), F.col("outage_len").cast("bigint").alias("outage_len"))
+    lives = live.select(KEY, "seq", F.lit(1).alias("part"), "collector_id", "ts",
+                        F.col("value").cast("double").alias("value"),
+                        F.lit(0).cast("bigint").alias("outage_len"))
+    sent = summaries.unionByName(lives)
+
+    ends = scanned.groupBy(KEY).agg(F.max("__r").alias("r"), F.max("__u").alias("u"),
+                                    F.max_by("reachable", "seq").alias("__last_reach"))
+    open_now = ends.filter(~F.col("__last_reach")).select(KEY, F.col("r").alias("__g"))
+    open_stats = open_now.join(stats, [KEY, "__g"])
+    buffers = (unr_all.join(open_stats, [KEY, "__g"])
+               .filter(F.col("__u") > F.col("__umax") - F.lit(keep))
+               .groupBy(KEY)
+               .agg(F.max("outage_len").alias("open_len"),
+                    F.sort_array(F.collect_list(F.struct(F.col("__u").alias("u"), "value"))).alias("buf")))
+    touched = ends.join(buffers, KEY, "left").select(
+        KEY, "r", "u", F.coalesce("open_len", F.lit(0)).cast("long").alias("open_len"),
+        F.coalesce("buf", F.array().cast(SENSORS["buf"].dataType)).alias("buf"))
+    sensors_next = sensors.join(touched.select(KEY), KEY, "left_anti").unionByName(touched)
+    return sent, sensors_next
+
+
+def admit_step(rows: DataFrame, admitted: DataFrame, span: float,
+               limit: int = 10) -> tuple[DataFrame, DataFrame]:
+    """``(kept_rows, admitted')``: rows of admitted senders and the new admission table.
+
+    While a collector has fewer than ``limit`` admitted senders every sender
+    it has seen is admitted, so a sender missing from the table is new and
+    ranks after all of them.
+    """
+    firsts = rows.groupBy("collector_id", KEY).agg(F.min("seq").alias("first_seq"),
+                                                   F.count(F.lit(1)).alias("__n"))
+    counts = admitted.groupBy("collector_id").agg(F.max("admit_rank").alias("__have"))
+    new = firsts.join(admitted.select("collector_id", KEY), ["collector_id", KEY], "left_anti")
+    ranked = running(new, ["collector_id"], ["first_seq"], {"__j": ("count", F.lit(1))}, span)
+    ranked = ranked.join(counts, "collector_id", "left").withColumn(
+        "admit_rank", F.col("__j") + F.coalesce("__have", F.lit(0)))
+    fresh = ranked.filter(F.col("admit_rank") <= F.lit(limit)).select(
+        "collector_id", KEY, "admit_rank", "first_seq", F.col("__n").alias("received"))
+    updated = admitted.join(firsts.select("collector_id", KEY, "__n"), ["collector_id", KEY], "left") \
+        .select("collector_id", KEY, "admit_rank", "first_seq",
+                (F.col("received") + F.coalesce("__n", F.lit(0))).alias("received"))
+    admitted_next = updated.unionByName(fresh)
+    kept = rows.join(admitted_next.select("collector_id", KEY), ["collector_id", KEY], "left_semi")
+    return kept, admitted_next
+
+
+def tail_step(kept: DataFrame, tail: DataFrame, span: float,
+              n: int = 10) -> tuple[DataFrame, DataFrame]:
+    """``(means, tail')``: last-``n`` means of the batch's admitted rows and the new tail."""
+    ranked = running(kept, ["collector_id"], ["seq", "part"], {"__rk": ("count", F.lit(1))}, span)
+    base = tail.groupBy("collector_id").agg(F.max("rank").alias("__base"))
+    ranked = (ranked.join(base, "collector_id", "left")
+              .withColumn("__rank", F.col("__rk") + F.coalesce("__base", F.lit(0)))
+              .drop("__rk", "__base")
+              .withColumn("__prior", F.lit(0)))
+    prior = tail.select("collector_id", F.col("rank").alias("__rank"), "value",
+                        F.lit(1).alias("__prior"))
+    both = ranked.unionByName(prior, allowMissingColumns=True)
+    framed = trailing(both, ["collector_id"], "__rank", n,
+                      {"__s": F.sum(_nonzero("value")), "__c": F.count(_nonzero("value"))})
+    means = (framed.filter(F.col("__prior") == 0)
+             .withColumn("mean", F.when(F.col("__c") > 0, F.col("__s") / F.col("__c")))
+             .select("collector_id", "seq", "part", KEY, "value", "mean"))
+    rows = both.select("collector_id", F.col("__rank").alias("rank"), "value")
+    top = rows.groupBy("collector_id").agg(F.max("rank").alias("__top"))
+    tail_next = (rows.join(top, "collector_id")
+                 .filter(F.col("rank") > F.col("__top") - F.lit(n - 1))
+                 .select("collector_id", "rank", "value"))
+    return means, tail_next
+
+
+def step(batch: DataFrame, sensors: DataFrame, admitted: DataFrame, tail: DataFrame,
+         keep: int = 10, limit: int = 10, n: int = 10):
+    """Returns ``(means, sensors', admitted', tail')`` for one batch."""
+    from kestrel.session import materialize
+
+    span = order_span(batch, "seq")
+    sent, sensors_next = outage_step(batch, sensors, span, keep)
+    sent = materialize(sent)
+    kept, admitted_next = admit_step(sent, admitted, span, limit)
+    kept = materialize(kept)
+    means, tail_next = tail_step(kept, tail, span, n)
+    return means, sensors_next, admitted_next, tail_next

@@ -1,0 +1,123 @@
+"""One micro-batch of the dispatcher pipeline, continuing from carried state.
+
+The state is three small tables: per dispatcher the latest control row and
+the round-robin and registration counters, the registered sensors, and per
+(dispatcher, bucket) the sum and count of accepted temperatures. The batch
+is processed with the same prefix scans as the batch job; the state only
+supplies starting offsets, so the union of all batches' output equals the
+batch result when rows arrive in ``seq`` order.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from kestrel.operators import assignment as ops
+from kestrel.operators.ordering import null_safe_join, order_span, running
+
+DISPATCHERS = T.StructType([
+    T.StructField("dispatcher_id", T.LongType()),
+    T.StructField("ctl", T.StructType([T.StructField("seq", T.LongType()),
+                                       T.StructField("logic", T.IntegerType())])),
+    T.StructField("rr", T.LongType()),
+    T.StructField("regs", T.LongType()),
+])
+
+REGISTRATIONS = T.StructType([
+    T.StructField("dispatcher_id", T.LongType()),
+    T.StructField("sensor_id", T.LongType()),
+    T.StructField("bucket", T.IntegerType()),
+    T.StructField("first_seq", T.LongType()),
+    T.StructField("balanced_readings", T.LongType()),
+])
+
+SUMS = T.StructType([
+    T.StructField("dispatcher_id", T.LongType()),
+    T.StructField("bucket", T.IntegerType()),
+    T.StructField("total", T.LongType()),
+    T.StructField("count", T.LongType()),
+])
+
+
+def step(batch: DataFrame, dispatchers: DataFrame, regs: DataFrame, sums: DataFrame,
+         buckets: int = 3) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame, DataFrame]:
+    """Returns ``(assigned, means, dispatchers', regs', sums')`` for one batch.
+
+    ``assigned`` holds every reading of the batch with policy and bucket;
+    ``means`` the accepted readings with running mean and count.
+    """
+    span = order_span(batch, "seq")
+    prior = dispatchers.select("dispatcher_id", F.col("ctl").alias("__pctl"),
+                               F.col("rr").alias("__prr"), F.col("regs").alias("__pregs"))
+    latest = running(batch, ["dispatcher_id"], ["seq"],
+                     {"__ctl": ("max", F.when(F.col("logic").isNotNull(),
+                                              F.struct("seq", "logic")))}, span)
+    latest = latest.join(prior, "dispatcher_id", "left")
+    ctl = F.greatest(F.col("__ctl"), F.col("__pctl"))
+    policy = (F.when(ctl.isNull() | (ctl.getField("logic") == 1), F.lit(ops.BALANCED))
+              .otherwise(F.lit(ops.ROUND_ROBIN)))
+    readings = ops.readings_of(latest).withColumn("policy", policy)
+
+    rr = F.col("policy") == F.lit(ops.ROUND_ROBIN)
+    counted = running(readings, ["dispatcher_id"], ["seq"],
+                      {"__k": ("count", F.when(rr, F.lit(1)))}, span, exclusive=True)
+
+    balanced = counted.filter(~rr)
+    firsts = (balanced.groupBy("dispatcher_id", "sensor_id")
+              .agg(F.min("seq").alias("first_seq"), F.count(F.lit(1)).alias("__n")))
+    new = null_safe_join(firsts, regs.select("dispatcher_id", "sensor_id"),
+                         ["dispatcher_id", "sensor_id"], "left_anti")
+    ranked = running(new, ["dispatcher_id"], ["first_seq"], {"__j": ("count", F.lit(1))}, span,
+                     exclusive=True)
+    ranked = ranked.join(prior.select("dispatcher_id", "__pregs"), "dispatcher_id", "left")
+    new_regs = ranked.select(
+        "dispatcher_id", "sensor_id",
+        ((F.col("__j") + F.coalesce("__pregs", F.lit(0))) % F.lit(buckets)).cast("int").alias("bucket"),
+        "first_seq", F.lit(0).cast("long").alias("balanced_readings"))
+    all_regs = regs.unionByName(new_regs)
+    batch_counts = firsts.select("dispatcher_id", "sensor_id", "__n")
+    regs_next = null_safe_join(all_regs, batch_counts, ["dispatcher_id", "sensor_id"], "left").select(
+        "dispatcher_id", "sensor_id", "bucket", "first_seq",
+        (F.col("balanced_readings") + F.coalesce("__n", F.lit(0))).alias("balanced_readings"))
+
+    lookup = all_regs.select("dispatcher_id", "sensor_id", F.col("bucket").alias("__reg"),
+                             F.lit(ops.BALANCED).alias("policy"))
+    joined = null_safe_join(counted, lookup, ["dispatcher_id", "sensor_id", "policy"], "left")
+    bucket = F.when(rr, (F.col("__k") + F.coalesce("__prr", F.lit(0))) % F.lit(buckets)) \
+        .otherwise(F.col("__reg")).cast("int")
+    assigned = joined.withColumn("bucket", bucket).select(
+        "seq", "dispatcher_id", "sensor_id", "temperature", "policy", "bucket")
+
+    valid, _ = ops.split_invalid(assigned)
+    totals = running(valid, ["dispatcher_id", "bucket"], ["seq"],
+                     {"__s": ("sum", F.col("temperature").cast("long")),
+                      "__c": ("count", F.col("temperature"))}, span)
+    totals = totals.join(sums.select("dispatcher_id", "bucket", F.col("total").alias("__pt"),
+                                     F.col("count").alias("__pc")), ["dispatcher_id", "bucket"], "left")
+    run_sum = F.col("__s") + F.coalesce("__pt", F.lit(0))
+    run_count = F.col("__c") + F.coalesce("__pc", F.lit(0))
+    means = totals.select("seq", "dispatcher_id", "sensor_id", "bucket", "temperature",
+                          (run_sum / run_count).alias("running_mean"),
+                          run_count.cast("long").alias("running_count"))
+
+    batch_disp = (latest.groupBy("dispatcher_id")
+                  .agg(F.max("__ctl").alias("__bctl"),
+                       F.count(F.when(F.col("logic").isNull() & (policy == ops.ROUND_ROBIN),
+                                      F.lit(1))).alias("__brr")))
+    new_counts = new.groupBy("dispatcher_id").agg(F.count(F.lit(1)).alias("__bregs"))
+    disp_next = (dispatchers.join(batch_disp, "dispatcher_id", "full")
+                 .join(new_counts, "dispatcher_id", "left")
+                 .select("dispatcher_id",
+                         F.greatest("ctl", "__bctl").alias("ctl"),
+                         (F.coalesce("rr", F.lit(0)) + F.coalesce("__brr", F.lit(0))).alias("rr"),
+                         (F.coalesce("regs", F.lit(0)) + F.coalesce("__bregs", F.lit(0))).alias("regs")))
+
+    batch_sums = valid.groupBy("dispatcher_id", "bucket").agg(
+        F.sum(F.col("temperature").cast("long")).alias("__t"), F.count(F.lit(1)).alias("__c"))
+    sums_next = sums.join(batch_sums, ["dispatcher_id", "bucket"], "full").select(
+        "dispatcher_id", "bucket",
+        (F.coalesce("total", F.lit(0)) + F.coalesce("__t", F.lit(0))).alias("total"),
+        (F.coalesce("count", F.lit(0)) + F.coalesce("__c", F.lit(0))).alias("count"))
+    return assigned, means, disp_next, regs_next, sums_next
