@@ -98,30 +98,32 @@ def running(df: DataFrame, by: Sequence[str], order: Sequence[str],
         else:
             raise ValueError(f"unknown running aggregate {op!r}")
     tmp = {name: f"__c_{i}" for i, name in enumerate(aggs)}
-    group_key = F.struct(*[F.col(c) for c in by]) if by else F.lit(0)
+    # One non-null grouping column (a struct, where NULL fields compare equal)
+    # keeps the exchange, the window and the join on the same partitioning.
+    group = [_GK] if by else []
+    extra = [F.struct(*[F.col(c) for c in by]).alias(_GK)] if by else []
 
     base = df.select(
-        "*",
-        group_key.alias(_GK),
+        "*", *extra,
         F.floor(_order_number(df, order[0]) / F.lit(float(span))).cast("long").alias(_BLK),
         *[contrib[n].alias(tmp[n]) for n in aggs],
-    ).repartition(_GK, _BLK)
+    ).repartition(*group, _BLK)
 
     upper = -1 if exclusive else 0
-    frame = (Window.partitionBy(_GK, _BLK).orderBy(*order)
+    frame = (Window.partitionBy(*group, _BLK).orderBy(*order)
              .rowsBetween(Window.unboundedPreceding, upper))
     local = base.select("*", *[_COMBINE[aggs[n][0]](F.col(tmp[n])).over(frame).alias(tmp[n] + "l")
                                for n in aggs])
 
-    blocks = base.groupBy(_GK, _BLK).agg(
+    blocks = base.groupBy(*group, _BLK).agg(
         *[_COMBINE[aggs[n][0]](F.col(tmp[n])).alias(tmp[n]) for n in aggs])
-    before = (Window.partitionBy(_GK).orderBy(_BLK)
+    before = ((Window.partitionBy(*group) if group else Window).orderBy(_BLK)
               .rowsBetween(Window.unboundedPreceding, -1))
     offsets = blocks.select(
-        _GK, _BLK,
+        *group, _BLK,
         *[_COMBINE[aggs[n][0]](F.col(tmp[n])).over(before).alias(tmp[n] + "o") for n in aggs])
 
-    joined = local.join(offsets, [_GK, _BLK], "left")
+    joined = local.join(offsets, [*group, _BLK], "left")
     outs = []
     for n in aggs:
         op = aggs[n][0]

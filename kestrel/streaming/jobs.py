@@ -236,20 +236,6 @@ def popular_keys(spark: SparkSession, data_dir: str, root: str | None = None,
     return keyed_ops.top_keys(table.latest())
 
 
-def at_most_once_restart(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """The threshold printer stopped after claiming its first micro-batch, then restarted.
-
-    Returns the rows written by both runs; the claimed batch is lost and no
-    row appears twice.
-    """
-    root = _root(spark, "at-most-once", root)
-    try:
-        threshold_printer(spark, data_dir, root, fail_after_claim=lambda bid: bid == 0)
-    except Exception:  # the deliberate stop surfaces as a failed query
-        pass
-    return threshold_printer(spark, data_dir, root)
-
-
 # ---------------------------------------------------------------- dispatch
 
 
