@@ -10,6 +10,7 @@ enter the mean.
 
 from __future__ import annotations
 
+import logging
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,6 +19,8 @@ from pyspark.sql import types as T
 
 from kestrel.operators.ordering import order_span, running
 
+_log = logging.getLogger(__name__)
+
 #: Anchor sets up to this size are inlined into the expression as a literal array.
 INLINE_ANCHORS = 4096
 
@@ -207,26 +210,117 @@ def _saved_steps(spark: SparkSession, save_dir: str) -> list[int]:
     return sorted(steps)
 
 
-def _mark_complete(spark: SparkSession, folder: str) -> None:
+def _mark_complete(spark: SparkSession, folder: str, note: str = "") -> None:
     fs, path = _hadoop_fs(spark, os.path.join(folder, "_COMPLETE"))
-    fs.create(path, True).close()
+    stream = fs.create(path, True)
+    stream.write(bytearray(note.encode()))
+    stream.close()
+
+
+def _read_marker(spark: SparkSession, folder: str) -> str:
+    fs, path = _hadoop_fs(spark, os.path.join(folder, "_COMPLETE"))
+    stream = fs.open(path)
+    data = []
+    while True:
+        b = stream.read()
+        if b < 0:
+            break
+        data.append(b)
+    stream.close()
+    return bytes(data).decode()
+
+
+def _anchor_arrays(anchors: list[tuple[int, float]]):
+    """Sorted distinct positions, the lowest id at each, and the midpoints."""
+    import numpy as np
+
+    best: dict[float, int] = {}
+    for aid, pos in anchors:
+        if pos not in best or aid < best[pos]:
+            best[pos] = aid
+    pos = np.array(sorted(best), dtype="float64")
+    ids = np.array([best[p] for p in pos], dtype="int64")
+    return pos, ids, (pos[1:] + pos[:-1]) / 2.0
+
+
+_PASS = T.StructType([T.StructField("kind", T.IntegerType()), T.StructField("id", T.LongType()),
+                      T.StructField("x", T.DoubleType()), T.StructField("j", T.IntegerType()),
+                      T.StructField("s", T.DoubleType()), T.StructField("n", T.LongType()),
+                      T.StructField("gap", T.DoubleType())])
+
+
+def _pass_fn(pos, ids, mids, guesses, shift, alpha, beta):
+    """Per partition: run len(guesses) steps with the guessed means and report,
+    per step, the sum of positions, their count and the smallest midpoint gap."""
+    k = len(guesses)
+
+    def fn(batches):
+        # Helpers live inside the task function so that it ships as one closure.
+        import numpy as np
+        import pandas as pd
+
+        def nearest(y):
+            hi = np.clip(np.searchsorted(pos, y, side="left"), 0, len(pos) - 1)
+            lo = np.clip(hi - 1, 0, len(pos) - 1)
+            d_lo = np.abs(y - pos[lo])
+            d_hi = np.abs(pos[hi] - y)
+            take_lo = (d_lo < d_hi) | ((d_lo == d_hi) & (ids[lo] < ids[hi]))
+            return np.where(take_lo, pos[lo], pos[hi])
+
+        def midpoint_gap(y):
+            if len(mids) == 0 or len(y) == 0:
+                return np.inf
+            i = np.searchsorted(mids, y)
+            left = mids[np.clip(i - 1, 0, len(mids) - 1)]
+            right = mids[np.clip(i, 0, len(mids) - 1)]
+            return float(np.minimum(np.abs(y - left), np.abs(y - right)).min())
+
+        sums = np.zeros(k + 1)
+        gaps = np.full(k + 1, np.inf)
+        count = 0
+        for pdf in batches:
+            x = pdf["x"].to_numpy(dtype="float64", na_value=np.nan)
+            valid = ~np.isnan(x)
+            y = x[valid] + shift
+            count += len(y)
+            for j in range(k):
+                sums[j] += y.sum()
+                gaps[j] = min(gaps[j], midpoint_gap(y))
+                p = nearest(y)
+                y = y + alpha * (p - y) + beta * (guesses[j] - y)
+            sums[k] += y.sum()
+            out = np.full(len(x), np.nan)
+            out[valid] = y
+            yield pd.DataFrame({"kind": 0, "id": pdf["id"].to_numpy(), "x": out, "j": None,
+                                "s": None, "n": None, "gap": None})
+        yield pd.DataFrame({"kind": 1, "id": None, "x": None, "j": np.arange(k + 1),
+                            "s": sums, "n": count, "gap": gaps})
+    return fn
 
 
 def shrink_iterate(points: DataFrame, anchors: DataFrame, iterations: int = 500,
                    alpha: float = 0.01, beta: float = 0.012, save_dir: str | None = None,
-                   save_every: int = 50, stop_after: int | None = None
-                   ) -> tuple[DataFrame, DataFrame]:
+                   save_every: int = 100, stop_after: int | None = None,
+                   max_pass: int = 100) -> tuple[DataFrame, DataFrame]:
     """Repeat the step ``iterations`` times; return ``(positions, trace)``.
 
-    ``positions`` is ``(id, x)`` after the last step; ``trace`` holds the
-    mean after each step, numbered from 0. Each step is one Spark job over
-    the cached positions (the new positions and their mean are computed in
-    the same pass); only the scalar mean returns to the driver. Every
-    ``save_every`` steps the positions and the trace so far are written
-    under ``save_dir``, which cuts the lineage; a run started again with
-    the same ``save_dir`` resumes from the last complete save and gives the
-    same result. ``stop_after`` ends this run early after that many steps
-    (a deliberate stop, as after a failure).
+    ``positions`` is ``(id, x)`` after the last step and ``trace`` the mean
+    after each step, numbered from 0.
+
+    Points interact only through the mean, so one pass over the data runs
+    up to ``max_pass`` steps inside the tasks with guessed means. As long as
+    no point changes its nearest anchor, the true positions differ from the
+    guessed ones by one uniform shift ``D`` that the driver computes from
+    the per-step position sums (``D' = (1 - alpha - beta) D + beta (m - g)``).
+    A step is accepted while ``|D|`` is below the smallest distance of any
+    point to an anchor midpoint; at the first step where it is not, the pass
+    is repeated with the means now known, so every accepted step is exact up
+    to rounding. Only per-step scalars reach the driver.
+
+    Every ``save_every`` steps the positions and the trace are written under
+    ``save_dir`` (a new folder under the shared checkpoint root by default);
+    a run started again with the same ``save_dir`` resumes from the last
+    complete save. ``stop_after`` ends this run after about that many steps.
     """
     spark = points.sparkSession
     from kestrel.session import scratch_path
@@ -235,37 +329,99 @@ def shrink_iterate(points: DataFrame, anchors: DataFrame, iterations: int = 500,
     inline = collect_anchors(anchors)
     if inline is None:
         raise ValueError("shrink_iterate needs an anchor set small enough to inline")
+    pos, ids, mids = _anchor_arrays(inline)
+    c = 1.0 - alpha - beta
+    tol = 1e-9
 
+    k = 2
     done = [s for s in _saved_steps(spark, save_dir) if s <= iterations]
     if done:
-        start = done[-1]
-        folder = f"{save_dir}/step={start}"
+        t = done[-1]
+        folder = f"{save_dir}/step={t}"
         cur = spark.read.parquet(f"{folder}/positions")
         trace = [(r["iteration"], r["mean"]) for r in
                  spark.read.parquet(f"{folder}/trace").orderBy("iteration").collect()]
-        m = trace[-1][1]
+        k = int(_read_marker(spark, folder) or 2)
     else:
-        start = 0
+        t = 0
         cur = points.select("id", F.col("x").cast("double").alias("x"))
         trace = []
-        m = global_mean(cur)
-    cur = cur.cache()
+    shift = 0.0
+    known: dict[int, float] = {}
+    hints: dict[int, float] = {}
     steps_this_run = 0
-    for it in range(start, iterations):
-        if stop_after is not None and steps_this_run >= stop_after:
-            break
-        nxt = cur.select("id", F.expr(step_sql("x", inline, m, alpha, beta)).alias("x")).cache()
-        m = global_mean(nxt)
-        cur.unpersist()
-        cur = nxt
-        trace.append((it, m))
-        steps_this_run += 1
-        if (it + 1) % save_every == 0 or it + 1 == iterations:
-            folder = f"{save_dir}/step={it + 1}"
-            cur.write.mode("overwrite").parquet(f"{folder}/positions")
+    held = None
+    last_fail: tuple[int, int] | None = None
+    while t < iterations and (stop_after is None or steps_this_run < stop_after):
+        next_save = min(iterations, (t // save_every + 1) * save_every)
+        k = min(k, max_pass, next_save - t)
+        m_now = trace[-1][1] if trace else None
+        guesses = []
+        for j in range(k):
+            step = t + j
+            if step in known:
+                guesses.append(known[step])
+            elif step in hints:
+                guesses.append(hints[step])
+            elif len(guesses) >= 2:
+                guesses.append(guesses[-1] + (1 - alpha) * (guesses[-1] - guesses[-2]))
+            elif guesses:
+                guesses.append(guesses[-1])
+            else:
+                guesses.append(m_now if m_now is not None else 0.0)
+        out = cur.mapInPandas(_pass_fn(pos, ids, mids, guesses, shift, alpha, beta), _PASS).cache()
+        stats = {r["j"]: r for r in out.filter(F.col("kind") == 1).groupBy("j")
+                 .agg(F.sum("s").alias("s"), F.sum("n").alias("n"), F.min("gap").alias("gap"))
+                 .collect()}
+        n = stats[0]["n"]
+        new_trace = []
+        accepted = 0
+        d = 0.0
+        if not n:
+            accepted, new_trace = k, [(t + j, None) for j in range(k)]
+        else:
+            robust = True
+            for j in range(k):
+                robust = robust and (abs(d) <= tol or abs(d) + tol < stats[j]["gap"])
+                m_j = stats[j]["s"] / n + d
+                if robust:
+                    known[t + j] = m_j
+                    accepted += 1
+                else:
+                    hints[t + j] = m_j
+                d = c * d + beta * (m_j - guesses[j])
+                if robust:
+                    new_trace.append((t + j, stats[j + 1]["s"] / n + d))
+                    kept_d = d
+            d = kept_d if accepted else 0.0
+        _log.debug("pass at step %d: %d of %d steps accepted", t, accepted, k)
+        if accepted < k:
+            # Every step before the first rejected one kept its anchors, so the
+            # means up to it are exact; the rest become better guesses. The
+            # pass is repeated from the same positions.
+            out.unpersist()
+            if last_fail == (t, accepted):
+                k = max(2, accepted + 2)
+            last_fail = (t, accepted)
+            continue
+        last_fail = None
+        if held is not None:
+            held.unpersist()
+        held = out
+        cur, shift = out.filter(F.col("kind") == 0).select("id", "x"), d
+        trace.extend(new_trace)
+        t += k
+        steps_this_run += k
+        k = min(max_pass, k * 2)
+        if t == next_save:
+            folder = f"{save_dir}/step={t}"
+            cur.select("id", (F.col("x") + F.lit(shift)).alias("x")).write.mode("overwrite") \
+                .parquet(f"{folder}/positions")
             spark.createDataFrame(trace, _TRACE).coalesce(1).write.mode("overwrite").parquet(
                 f"{folder}/trace")
-            _mark_complete(spark, folder)
-            cur.unpersist()
-            cur = spark.read.parquet(f"{folder}/positions").cache()
-    return cur, spark.createDataFrame(trace, _TRACE)
+            _mark_complete(spark, folder, str(k))
+            held.unpersist()
+            held = None
+            cur, shift = spark.read.parquet(f"{folder}/positions"), 0.0
+    final = cur.select("id", (F.col("x") + F.lit(shift)).alias("x"))
+    return final, spark.createDataFrame(trace, _TRACE)

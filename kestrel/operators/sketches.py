@@ -18,17 +18,22 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def _misra_gries(batches: Iterator[pd.DataFrame], k: int) -> Iterator[pd.DataFrame]:
-    counters = pd.Series(dtype="int64")
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        counts = pdf["k"].value_counts()
-        counters = counters.add(counts, fill_value=0).astype("int64")
-        if len(counters) > k:
-            cut = counters.nlargest(k + 1).iloc[-1]
-            counters = counters[counters > cut] - cut
-    yield pd.DataFrame({"k": counters.index.astype(object), "c": counters.to_numpy(dtype="int64")})
+def _misra_gries(k: int):
+    """Task function folding Arrow batches into at most ``k`` counters."""
+    def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        import pandas as pd
+
+        counters = pd.Series(dtype="int64")
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            counters = counters.add(pdf["k"].value_counts(), fill_value=0).astype("int64")
+            if len(counters) > k:
+                cut = counters.nlargest(k + 1).iloc[-1]
+                counters = counters[counters > cut] - cut
+        yield pd.DataFrame({"k": counters.index.astype(object),
+                            "c": counters.to_numpy(dtype="int64")})
+    return fold
 
 
 def heavy_hitters(df: DataFrame, key: str, error: float, support: float,
@@ -49,7 +54,7 @@ def heavy_hitters(df: DataFrame, key: str, error: float, support: float,
     tagged = src.select(F.when(F.col("__key").isNull(), F.lit("n"))
                         .otherwise(F.concat(F.lit("v"), F.col("__key").cast("string"))).alias("k"))
     schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("c", T.LongType())])
-    summaries = tagged.mapInPandas(lambda it: _misra_gries(it, k), schema)
+    summaries = tagged.mapInPandas(_misra_gries(k), schema)
     merged = summaries.groupBy("k").agg(F.sum("c").alias("c"))
     rows = src.count()
     threshold = (support - error) * rows
