@@ -208,3 +208,9 @@ SELECT sensor_id, count(*) AS readings,
        count(*) FILTER (WHERE temperature IS NULL OR temperature < 0) = count(*) AS all_rejected
 FROM dispatch_inbox WHERE logic IS NULL GROUP BY sensor_id
 """
+
+
+VALID_READINGS_SQL = """
+SELECT seq, dispatcher_id, sensor_id, temperature, logic
+FROM dispatch_inbox WHERE logic IS NULL AND temperature >= 0
+"""

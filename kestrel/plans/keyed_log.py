@@ -118,3 +118,20 @@ def approx_distinct_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct key byte strings per log partition."""
     log = load_table(spark, data_dir, "keyed_log")
     return sketches.distinct_per_group(log, "partition", "key").withColumnRenamed("est", "est_keys")
+
+
+def keyed_log_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows that cannot be decoded, with their raw bytes and the reason (batch form)."""
+    log = load_table(spark, data_dir, "keyed_log")
+    reason = codec.undecodable_reason("key", "value")
+    return (log.withColumn("reason", reason).filter(F.col("reason").isNotNull())
+            .select("topic", "partition", "offset", "timestamp", "key", "value", "reason"))
+
+
+KEYED_LOG_QUARANTINE_SQL = "WITH " + _DECODED_SQL + """
+SELECT topic, "partition", "offset", make_timestamp(epoch_us("timestamp")) AS "timestamp", key, value,
+       CASE WHEN value IS NULL THEN 'tombstone'
+            WHEN octet_length(value) <> 4 THEN 'bad_value_length'
+            ELSE 'invalid_key_utf8' END AS reason
+FROM d WHERE num_value IS NULL OR (key IS NOT NULL AND key_text IS NULL)
+"""
