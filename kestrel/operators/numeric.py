@@ -25,10 +25,6 @@ _log = logging.getLogger(__name__)
 INLINE_ANCHORS = 4096
 
 
-def _as_double(df: DataFrame, col: str) -> Column:
-    return F.col(col).cast("double")
-
-
 def collect_anchors(anchors: DataFrame, limit: int = INLINE_ANCHORS) -> list[tuple[int, float]] | None:
     """The anchors as a sorted list, or None when there are more than ``limit``."""
     rows = anchors.select("anchor_id", F.col("pos").cast("double").alias("pos")).limit(limit + 1).collect()
@@ -346,6 +342,10 @@ def shrink_iterate(points: DataFrame, anchors: DataFrame, iterations: int = 500,
         t = 0
         cur = points.select("id", F.col("x").cast("double").alias("x"))
         trace = []
+    # A small input may sit in one file; spread it so every core takes part in the passes.
+    slots = spark.sparkContext.defaultParallelism
+    if cur.rdd.getNumPartitions() < slots:
+        cur = cur.repartition(slots)
     shift = 0.0
     known: dict[int, float] = {}
     hints: dict[int, float] = {}

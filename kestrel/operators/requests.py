@@ -44,7 +44,7 @@ def snapshots(forecasts: DataFrame) -> DataFrame:
 
 
 def snapshot_as_of(questions: DataFrame, snaps: DataFrame, city: str = "lookup_city",
-                   ts: str = "ts") -> DataFrame:
+                   ts: str = "ts", span: float | None = None) -> DataFrame:
     """Adds ``issued_at``: the latest snapshot of the row's city issued at or before ``ts``.
 
     The snapshot times and the requests are unioned per city and a running
@@ -58,7 +58,8 @@ def snapshot_as_of(questions: DataFrame, snaps: DataFrame, city: str = "lookup_c
     rows = questions.select("*", F.col(ts).alias("__t"), F.lit(1).alias("__kind"),
                             F.lit(None).cast("timestamp").alias("__issued"))
     both = rows.unionByName(marks, allowMissingColumns=True)
-    span = order_span(both, "__t")
+    if span is None:
+        span = order_span(both, "__t")
     scanned = running(both, [city], ["__t", "__kind", "seq"],
                       {"issued_at": ("max", F.col("__issued"))}, span)
     return scanned.filter(F.col("__kind") == 1).drop("__t", "__kind", "__issued")
@@ -93,22 +94,46 @@ def flatten_slots(snaps: DataFrame) -> DataFrame:
         F.col("__s.wind.speed").alias("wind_speed"))
 
 
-def answer_values(routed: DataFrame, snaps: DataFrame) -> DataFrame:
-    """Question rows with the snapshot in force and the asked value."""
-    questions = routed.filter(F.col("kind") == "question")
-    with_snap = snapshot_as_of(questions, snaps.select("city", "issued_at"))
+def answer_values(routed: DataFrame, snaps: DataFrame, span: float | None = None) -> DataFrame:
+    """Routed rows with the snapshot in force and the asked value.
+
+    Only questions have a lookup city, so other rows find no snapshot and
+    keep a NULL value.
+    """
+    with_snap = snapshot_as_of(routed, snaps.select("city", "issued_at"), span=span)
     values = slot_values(snaps).withColumnRenamed("city", "lookup_city")
     return with_snap.join(values, ["lookup_city", "issued_at", "metric", "horizon_days"], "left")
 
 
-def label_changes(answered: DataFrame, span: float | None = None) -> DataFrame:
+def request_spans(requests: DataFrame) -> tuple[float, float]:
+    """Block widths for request time (microseconds) and for seq, from one small scan."""
+    from kestrel.operators import ordering
+
+    row = requests.select(
+        F.min(F.unix_micros("ts")).alias("t0"), F.max(F.unix_micros("ts")).alias("t1"),
+        F.min("seq").alias("s0"), F.max("seq").alias("s1"), F.count(F.lit(1)).alias("n")).first()
+    if not row or not row["n"]:
+        return 1.0, 1.0
+    rows = ordering.BLOCK_ROWS
+    t_span = max(1.0, (row["t1"] - row["t0"] + 1.0) * rows / row["n"])
+    s_span = max(1.0, (row["s1"] - row["s0"] + 1.0) * rows / row["n"])
+    return float(int(t_span) + 1), float(int(s_span) + 1)
+
+
+def label_changes(rows: DataFrame, span: float | None = None) -> DataFrame:
     """``first``, ``same`` or ``changed`` against the previous answer (by seq) to
-    the same city, metric and horizon, across all chats."""
+    the same city, metric and horizon, across all chats.
+
+    Rows with a NULL ``value`` (unanswered) take no part and get a NULL label.
+    """
     if span is None:
-        span = order_span(answered, "seq")
-    prev = running(answered, ["city", "metric", "horizon_days"], ["seq"],
-                   {"__prev": ("max", F.struct("seq", "value"))}, span, exclusive=True)
-    change = (F.when(F.col("__prev").isNull(), F.lit("first"))
+        span = order_span(rows, "seq")
+    answered = F.col("value").isNotNull()
+    prev = running(rows, ["city", "metric", "horizon_days"], ["seq"],
+                   {"__prev": ("max", F.when(answered, F.struct("seq", "value")))}, span,
+                   exclusive=True)
+    change = (F.when(~answered, F.lit(None).cast("string"))
+              .when(F.col("__prev").isNull(), F.lit("first"))
               .when(F.col("__prev.value") == F.col("value"), F.lit("same"))
               .otherwise(F.lit("changed")))
     return prev.withColumn("change", change).drop("__prev")
@@ -140,30 +165,38 @@ REPLY_COLUMNS = ["seq", "chat_id", "kind", "status", "city", "metric", "horizon_
                  "value", "change", "reply"]
 
 
-def answer_requests(requests: DataFrame, routes: DataFrame, forecasts: DataFrame) -> DataFrame:
-    """One reply per distinct request: routed, looked up, valued, labelled and rendered."""
-    routed = route_requests(distinct_requests(requests), routes)
-    snaps = snapshots(forecasts)
-    valued = answer_values(routed, snaps)
-    answered = label_changes(valued.filter(F.col("value").isNotNull()))
-    unavailable = valued.filter(F.col("value").isNull()).withColumn(
-        "change", F.lit(None).cast("string"))
-    others = (routed.filter(F.col("kind") != "question")
-              .withColumn("value", F.lit(None).cast("string"))
-              .withColumn("change", F.lit(None).cast("string")))
-    cols = ["seq", "chat_id", "kind", "city", "metric", "horizon_days", "value", "change"]
-    allrows = (answered.select(*cols).unionByName(unavailable.select(*cols))
-               .unionByName(others.select(*cols)))
+def merge_replies(*branches: DataFrame) -> DataFrame:
+    """Bag union of reply branches by column name; nothing is deduplicated."""
+    merged = branches[0]
+    for branch in branches[1:]:
+        merged = merged.unionByName(branch)
+    return merged
+
+
+def with_status_and_reply(labelled: DataFrame) -> DataFrame:
+    """Adds ``status`` and ``reply`` to routed, valued and labelled rows."""
     status = (F.when(F.col("kind") == "question",
                      F.when(F.col("value").isNotNull(), F.lit("answered"))
                      .otherwise(F.lit("unavailable")))
               .otherwise(F.col("kind")))
-    with_status = allrows.withColumn("status", status)
+    with_status = labelled.withColumn("status", status)
     reply = render_reply(F.col("status"), F.col("city"), F.col("metric"), F.col("horizon_days"),
                          F.col("value"), F.col("change"))
     return with_status.withColumn("reply", reply).select(*REPLY_COLUMNS)
 
 
+def answer_requests(requests: DataFrame, routes: DataFrame, forecasts: DataFrame) -> DataFrame:
+    """One reply per distinct request: routed, looked up, valued, labelled and rendered.
+
+    One chain over all requests: help and unknown rows carry no lookup city,
+    so they find no snapshot and take no part in the change labels.
+    """
+    t_span, s_span = request_spans(requests)
+    routed = route_requests(distinct_requests(requests), routes)
+    valued = answer_values(routed, snapshots(forecasts), t_span)
+    return with_status_and_reply(label_changes(valued, s_span))
+
+
 def usage_per_minute(answered: DataFrame, all_requests: DataFrame, every_s: int = 60) -> DataFrame:
     """Answered ``forecast`` and ``wind`` counts per epoch-aligned minute.
 

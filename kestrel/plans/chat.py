@@ -71,9 +71,10 @@ SELECT seq, chat_id, content, kind, city, lookup_city, metric, horizon_days FROM
 
 def forecast_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Question requests with the snapshot of their city in force at request time."""
+    t_span, _ = ops.request_spans(load_table(spark, data_dir, "requests"))
     questions = _routed(spark, data_dir).filter(F.col("kind") == "question")
     snaps = _snaps(spark, data_dir).select("city", "issued_at")
-    return (ops.snapshot_as_of(questions, snaps)
+    return (ops.snapshot_as_of(questions, snaps, span=t_span)
             .select("seq", "lookup_city", "ts", "issued_at"))
 
 
@@ -111,9 +112,16 @@ FROM e
 """
 
 
+def _valued(spark: SparkSession, data_dir: str) -> DataFrame:
+    t_span, _ = ops.request_spans(load_table(spark, data_dir, "requests"))
+    questions = _routed(spark, data_dir).filter(F.col("kind") == "question")
+    valued = ops.answer_values(questions, _snaps(spark, data_dir), t_span)
+    return valued.filter(F.col("value").isNotNull())
+
+
 def _answered(spark: SparkSession, data_dir: str) -> DataFrame:
-    valued = ops.answer_values(_routed(spark, data_dir), _snaps(spark, data_dir))
-    return materialize(ops.label_changes(valued.filter(F.col("value").isNotNull())))
+    _, s_span = ops.request_spans(load_table(spark, data_dir, "requests"))
+    return materialize(ops.label_changes(_valued(spark, data_dir), s_span))
 
 
 def answer_change_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,7 +144,7 @@ def answer_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def usage_counts_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answered forecast and wind questions per minute, idle minutes as zeros."""
-    return ops.usage_per_minute(_answered(spark, data_dir),
+    return ops.usage_per_minute(_valued(spark, data_dir),
                                 load_table(spark, data_dir, "requests"))
 
 
@@ -200,3 +208,35 @@ SELECT content, count(*) AS requests, count(DISTINCT chat_id) AS chats,
        make_timestamp(epoch_us(min(ts))) AS first_ts
 FROM rt WHERE kind = 'unknown' GROUP BY content
 """
+
+
+ANSWER_REQUESTS_SQL = "WITH " + _ROUTED_SQL + """,
+rows AS (
+  SELECT seq, chat_id, kind, city, metric, horizon_days, value, change FROM answered
+  UNION ALL
+  SELECT seq, chat_id, kind, city, metric, horizon_days, value, NULL FROM valued WHERE value IS NULL
+  UNION ALL
+  SELECT seq, chat_id, kind, city, metric, horizon_days, NULL, NULL FROM rt WHERE kind <> 'question'),
+st AS (
+  SELECT *, CASE WHEN kind = 'question' THEN
+                   CASE WHEN value IS NOT NULL THEN 'answered' ELSE 'unavailable' END
+                 ELSE kind END AS status
+  FROM rows)
+SELECT seq, chat_id, kind, status, city, metric, horizon_days, value, change,
+       CASE status
+         WHEN 'answered' THEN
+           CASE WHEN metric = 'wind'
+                THEN 'Wind speed in ' || city || ' '
+                     || CASE WHEN horizon_days = 1 THEN 'tomorrow' ELSE 'the day after tomorrow' END
+                     || ': ' || value || ' m/s'
+                ELSE 'Weather in ' || city || ' '
+                     || CASE WHEN horizon_days = 1 THEN 'tomorrow' ELSE 'the day after tomorrow' END
+                     || ': ' || value END
+           || CASE change WHEN 'same' THEN ' (no change since the last answer)'
+                          WHEN 'changed' THEN ' (changed since the last answer)' ELSE '' END
+         WHEN 'unavailable' THEN 'No forecast is available for ' || coalesce(city, 'that city')
+                                 || ' at the moment.'
+         WHEN 'help' THEN 'Ask for the weather or the wind in a city, for tomorrow or the day after tomorrow.'
+         ELSE 'Sorry, I did not understand that request.' END AS reply
+FROM st
+"""

@@ -48,7 +48,7 @@ def step(batch: DataFrame, routes: DataFrame, snaps: DataFrame,
          last: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Returns ``(replies, last_answers')`` for one batch of distinct requests."""
     routed = ops.route_requests(batch, routes)
-    valued = ops.answer_values(routed, snaps)
+    valued = ops.answer_values(routed.filter(F.col("kind") == "question"), snaps)
     answered = label_with_prior(valued.filter(F.col("value").isNotNull()), last)
     unavailable = valued.filter(F.col("value").isNull()).withColumn(
         "change", F.lit(None).cast("string"))
@@ -56,16 +56,8 @@ def step(batch: DataFrame, routes: DataFrame, snaps: DataFrame,
               .withColumn("value", F.lit(None).cast("string"))
               .withColumn("change", F.lit(None).cast("string")))
     cols = ["seq", "chat_id", "kind", "city", "metric", "horizon_days", "value", "change"]
-    rows = (answered.select(*cols).unionByName(unavailable.select(*cols))
-            .unionByName(others.select(*cols)))
-    status = (F.when(F.col("kind") == "question",
-                     F.when(F.col("value").isNotNull(), F.lit("answered"))
-                     .otherwise(F.lit("unavailable")))
-              .otherwise(F.col("kind")))
-    rows = rows.withColumn("status", status)
-    replies = rows.withColumn("reply", ops.render_reply(
-        F.col("status"), F.col("city"), F.col("metric"), F.col("horizon_days"),
-        F.col("value"), F.col("change"))).select(*ops.REPLY_COLUMNS)
+    rows = ops.merge_replies(answered.select(*cols), unavailable.select(*cols), others.select(*cols))
+    replies = ops.with_status_and_reply(rows)
 
     batch_last = ops.last_answers(answered)
     merged = last.join(batch_last.select(*QUESTION, F.col("last_value").alias("__v"),
