@@ -49,12 +49,15 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
 
 def materialize(df):
-    """Write ``df`` to the shared checkpoint folder and read it back.
+    """Write ``df`` as a Parquet table in the shared checkpoint folder and read it back.
 
     Used at pipeline stage boundaries: it cuts the lineage (so a lost
     executor never forces a recomputation of earlier stages) and stops a
     result that several later steps read from being computed more than
-    once.
+    once. A written table costs one job, and later reads get column pruning
+    and filter pushdown.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = scratch_path(spark, "stage")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
