@@ -49,8 +49,8 @@ def leader_history(df: DataFrame, key: str = "key_text",
     after step ``i`` exactly when its ``m(i)``-th record is at or before
     ``i``, i.e. when some row ``j <= i`` has ``c(j) = m(j) = m(i)``. So each
     such "record-setting" row ``j`` is a leader from step ``j`` to the last
-    step at level ``m(j)``. Those step ranges are cut into chunks of at most
-    ``chunk`` steps and exploded, so the output is produced without any
+    step at level ``m(j)``. Those step ranges are exploded in bounded
+    chunks (``explode_range``), so the output is produced without any
     pairing of rows and no task expands an unbounded range.
     """
     order = list(order)
@@ -63,17 +63,30 @@ def leader_history(df: DataFrame, key: str = "key_text",
     records = (with_max.filter(F.col("c") == F.col("m"))
                .select(key, F.col("step").alias("first"), "m")
                .join(level_end, "m"))
-    chunks = records.select(
-        key, "m", "first", "last_step",
-        F.explode(F.sequence(F.lit(0),
-                             F.floor((F.col("last_step") - F.col("first")) / F.lit(chunk))))
-        .alias("ck"))
-    chunks = chunks.repartition("first", "ck")
-    start = F.col("first") + F.col("ck") * F.lit(chunk)
-    steps = chunks.select(
-        key, F.col("m").alias("records"),
-        F.explode(F.sequence(start, F.least(start + F.lit(chunk - 1), F.col("last_step"))))
-        .alias("step"))
+    steps = explode_range(records.select(key, F.col("m").alias("records"), "first", "last_step"),
+                          "first", "last_step", "step", chunk)
     envelope = numbered.select("step", "topic", "partition", "offset")
     return (steps.join(envelope, "step")
             .select("step", "topic", "partition", "offset", key, "records"))
+
+
+def explode_range(df: DataFrame, start: str, end: str, out: str, chunk: int = 4096) -> DataFrame:
+    """One row per integer in ``[start, end]`` of every input row (none if ``start > end``).
+
+    The range is cut in three levels (``chunk**2``, ``chunk`` and single
+    values) and the rows are spread over the cluster after each level, so no
+    array longer than ``chunk`` is built and no task expands a long range alone.
+    """
+    big, small = chunk * chunk, chunk
+    top = df.filter(F.col(start) <= F.col(end)).select("*", F.explode(F.sequence(
+        F.lit(0), F.floor((F.col(end) - F.col(start)) / F.lit(big)))).alias("__a"))
+    top = (top.withColumn("__lo", F.col(start) + F.col("__a") * F.lit(big))
+           .withColumn("__hi", F.least(F.col("__lo") + F.lit(big - 1), F.col(end)))
+           .repartition("__lo"))
+    mid = top.select("*", F.explode(F.sequence(
+        F.lit(0), F.floor((F.col("__hi") - F.col("__lo")) / F.lit(small)))).alias("__b"))
+    mid = (mid.withColumn("__lo2", F.col("__lo") + F.col("__b") * F.lit(small))
+           .withColumn("__hi2", F.least(F.col("__lo2") + F.lit(small - 1), F.col("__hi")))
+           .repartition("__lo2"))
+    rows = mid.select("*", F.explode(F.sequence(F.col("__lo2"), F.col("__hi2"))).alias(out))
+    return rows.drop(start, end, "__a", "__lo", "__hi", "__b", "__lo2", "__hi2")

@@ -59,3 +59,11 @@ def test_global_scan_spreads_rows_over_blocks(spark):
     assert "hashpartitioning(__blk" in plan
     assert plan.count("SinglePartition") <= 1
     assert out.agg(F.max("c")).first()[0] == 1000
+
+
+def test_explode_range_in_levels(spark):
+    from kestrel.operators.keyed import explode_range
+
+    df = spark.createDataFrame([(1, 0, 40), (2, 5, 5), (3, 7, 6)], "k long, lo long, hi long")
+    got = sorted((r.k, r.v) for r in explode_range(df, "lo", "hi", "v", chunk=3).collect())
+    assert got == [(1, v) for v in range(41)] + [(2, 5)]
