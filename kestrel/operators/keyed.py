@@ -74,15 +74,15 @@ def explode_range(df: DataFrame, start: str, end: str, out: str, chunk: int = 40
     """One row per integer in ``[start, end]`` of every input row (none if ``start > end``).
 
     The range is cut in three levels (``chunk**2``, ``chunk`` and single
-    values) and the rows are spread over the cluster after each level, so no
-    array longer than ``chunk`` is built and no task expands a long range alone.
+    values), so no array longer than ``chunk`` is built; the middle level is
+    spread over the cluster before the last expansion, so no task expands a
+    long range alone.
     """
     big, small = chunk * chunk, chunk
     top = df.filter(F.col(start) <= F.col(end)).select("*", F.explode(F.sequence(
         F.lit(0), F.floor((F.col(end) - F.col(start)) / F.lit(big)))).alias("__a"))
     top = (top.withColumn("__lo", F.col(start) + F.col("__a") * F.lit(big))
-           .withColumn("__hi", F.least(F.col("__lo") + F.lit(big - 1), F.col(end)))
-           .repartition("__lo"))
+           .withColumn("__hi", F.least(F.col("__lo") + F.lit(big - 1), F.col(end))))
     mid = top.select("*", F.explode(F.sequence(
         F.lit(0), F.floor((F.col("__hi") - F.col("__lo")) / F.lit(small)))).alias("__b"))
     mid = (mid.withColumn("__lo2", F.col("__lo") + F.col("__b") * F.lit(small))
