@@ -1,7 +1,7 @@
 """Points pulled toward their nearest anchor and toward the mean of all points.
 
 ``points(id, x)`` is a numeric column of any size; ``anchors(anchor_id,
-pos)`` a set of reference positions. One step moves every position ``y`` to
+pos)`` a set of fixed positions. One step moves every position ``y`` to
 ``y + alpha * (p - y) + beta * (m - y)``, with ``p`` the nearest anchor's
 position (ties to the lowest ``anchor_id``) and ``m`` the mean of all
 positions, both taken before the step. NULL positions stay NULL and never
@@ -306,12 +306,12 @@ def shrink_iterate(points: DataFrame, anchors: DataFrame, iterations: int = 500,
     Points interact only through the mean, so one pass over the data runs
     up to ``max_pass`` steps inside the tasks with guessed means. As long as
     no point changes its nearest anchor, the true positions differ from the
-    guessed ones by one uniform shift ``D`` that the driver computes from
+    guessed ones by one uniform shift ``D`` that Spark's driver computes from
     the per-step position sums (``D' = (1 - alpha - beta) D + beta (m - g)``).
     A step is accepted while ``|D|`` is below the smallest distance of any
     point to an anchor midpoint; at the first step where it is not, the pass
     is repeated with the means now known, so every accepted step is exact up
-    to rounding. Only per-step scalars reach the driver.
+    to rounding. Only per-step scalars reach Spark's driver.
 
     Every ``save_every`` steps the positions and the trace are written under
     ``save_dir`` (a new folder under the shared checkpoint root by default);

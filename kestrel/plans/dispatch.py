@@ -82,7 +82,7 @@ SELECT r.seq, r.dispatcher_id, r.sensor_id, CAST(b.b AS INTEGER) AS bucket
 FROM r JOIN b ON r.dispatcher_id = b.dispatcher_id AND r.sensor_id IS NOT DISTINCT FROM b.sensor_id
 """
 
-# Policy in force and bucket of every reading, shared by several reference queries.
+# Policy in force and bucket of every reading, shared by several SQL statements below.
 _POLICY_SQL = """
 c AS (
   SELECT *, last_value(logic IGNORE NULLS) OVER (
@@ -214,3 +214,26 @@ VALID_READINGS_SQL = """
 SELECT seq, dispatcher_id, sensor_id, temperature, logic
 FROM dispatch_inbox WHERE logic IS NULL AND temperature >= 0
 """
+
+
+def dispatcher_policy_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stretch between control messages per dispatcher, with its policy and counts."""
+    inbox, span = _inbox(spark, data_dir)
+    return ops.policy_periods(inbox, span)
+
+
+DISPATCHER_POLICY_PERIODS_SQL = """
+WITH c AS (
+  SELECT *, last_value(CASE WHEN logic IS NOT NULL THEN seq END IGNORE NULLS) OVER w AS start_seq,
+            last_value(logic IGNORE NULLS) OVER w AS cur
+  FROM dispatch_inbox
+  WINDOW w AS (PARTITION BY dispatcher_id ORDER BY seq
+               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
+SELECT dispatcher_id, start_seq, cur AS logic,
+       CASE WHEN cur IS NULL OR cur = 1 THEN 'balanced' ELSE 'round_robin' END AS policy,
+       count(*) FILTER (WHERE logic IS NULL) AS readings,
+       count(*) FILTER (WHERE logic IS NULL AND temperature >= 0) AS accepted,
+       count(DISTINCT CASE WHEN logic IS NULL THEN sensor_id END) AS sensors,
+       max(CASE WHEN logic IS NULL THEN seq END) AS last_reading_seq
+FROM c GROUP BY dispatcher_id, start_seq, cur
+"""

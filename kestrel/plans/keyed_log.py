@@ -17,7 +17,7 @@ def _decoded(spark: SparkSession, data_dir: str) -> DataFrame:
                       codec.int32_value("value").alias("num_value"))
 
 
-# DuckDB decoding used by the reference SQL below.
+# DuckDB decoding used by the SQL statements below.
 _DECODED_SQL = """
 d AS (
   SELECT topic, "partition", "offset", "timestamp", key, value,
