@@ -27,10 +27,19 @@ def number_text(x) -> Column:
     """A double as text: whole numbers without ``.0`` (``3``), others as the
     shortest decimal that reads back as the same double (``4.25``)."""
     c = _col(x).cast("double")
-    whole = (c == F.floor(c)) & (F.abs(c) < F.lit(1e15))
+    integral = c == F.round(c, 0)
+    whole = integral & (F.abs(c) < F.lit(1e15))
+    # Between 1e-3 and 1e7 the shortest form is already plain; outside it the
+    # shortest digits go through a decimal so that no exponent is printed.
+    plain = (F.abs(c) >= F.lit(1e-3)) & (F.abs(c) < F.lit(1e7))
+    as_decimal = F.regexp_replace(F.regexp_replace(
+        c.try_cast("decimal(38,18)").cast("string"), "0+$", ""), "\\.$", "")
+    big_whole = c.try_cast("decimal(38,0)").cast("string")
     return F.when(c.isNull(), F.lit(None).cast("string")) \
-        .when(whole, F.floor(c).cast("bigint").cast("string")) \
-        .otherwise(c.cast("string"))
+        .when(whole, c.cast("bigint").cast("string")) \
+        .when(integral, F.coalesce(big_whole, c.cast("string"))) \
+        .when(plain, c.cast("string")) \
+        .otherwise(F.coalesce(as_decimal, c.cast("string")))
 
 
 def counters_to_json(**counters) -> Column:
