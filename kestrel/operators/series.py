@@ -147,3 +147,17 @@ def latest_collector_mean(means: DataFrame) -> DataFrame:
                  F.max_by("mean", last).alias("mean"))
             .select("collector_id", F.col("__last.seq").alias("last_seq"),
                     F.col("__last.part").alias("last_part"), "admitted_senders", "mean"))
+
+
+def admission_report(received: DataFrame, ranks: DataFrame, limit: int = 10,
+                     scope: str = "collector_id") -> DataFrame:
+    """Per collector: distinct, admitted and refused senders, received and refused rows."""
+    refused = F.col("sender_rank") > F.lit(limit)
+    senders = ranks.groupBy(scope).agg(
+        F.count(F.lit(1)).alias("senders"),
+        F.count(F.when(~refused, F.lit(1))).alias("admitted_senders"),
+        F.count(F.when(refused, F.lit(1))).alias("refused_senders"),
+        F.sum("received").alias("received"),
+        F.sum(F.when(refused, F.col("received")).otherwise(F.lit(0))).alias("refused_readings"))
+    return senders.select(scope, "senders", "admitted_senders", "refused_senders",
+                          F.col("received").cast("bigint"), F.col("refused_readings").cast("bigint"))

@@ -178,3 +178,20 @@ SELECT t.sensor_addr, t.readings, t.unreachable,
        t.open_outage
 FROM t
 """
+
+
+def collector_admission_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per collector: how many senders were admitted or refused, and their received rows."""
+    readings, span = _readings(spark, data_dir)
+    received = _received(readings)
+    return ops.admission_report(received, ops.rank_senders(received, span))
+
+
+COLLECTOR_ADMISSION_REPORT_SQL = "WITH " + _RANKED_SQL + """
+SELECT collector_id, count(*) AS senders,
+       count(*) FILTER (WHERE rk <= 10) AS admitted_senders,
+       count(*) FILTER (WHERE rk > 10) AS refused_senders,
+       CAST(sum(received) AS BIGINT) AS received,
+       CAST(coalesce(sum(received) FILTER (WHERE rk > 10), 0) AS BIGINT) AS refused_readings
+FROM k GROUP BY collector_id
+"""

@@ -39,9 +39,16 @@ def _split(src: str, table: str, order: str, pieces: int, folder: str) -> list[s
     return paths
 
 
-@pytest.mark.parametrize("table,order,live,batch", CASES, ids=[c[2].__name__ for c in CASES])
-def test_stream_with_restart_equals_batch(spark, table, order, live, batch):
-    src = data_dir("sf0.001")
+ODD_CASES = [c for c in CASES if c[2] in (jobs.sensor_means_live, jobs.collector_means_live,
+                                         jobs.answer_requests_live)]
+
+
+@pytest.mark.parametrize("folder,table,order,live,batch",
+                         [("sf0.001", *c) for c in CASES] + [("odd", *c) for c in ODD_CASES],
+                         ids=[f"sf0.001-{c[2].__name__}" for c in CASES]
+                         + [f"odd-{c[2].__name__}" for c in ODD_CASES])
+def test_stream_with_restart_equals_batch(spark, folder, table, order, live, batch):
+    src = data_dir(folder)
     work = tempfile.mkdtemp(prefix="kestrel-split-")
     pieces = _split(src, table, order, 4, work)
     feed = tempfile.mkdtemp(prefix="kestrel-feed-")
