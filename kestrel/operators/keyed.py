@@ -70,6 +70,28 @@ def leader_history(df: DataFrame, key: str = "key_text",
             .select("step", "topic", "partition", "offset", key, "records"))
 
 
+def leader_changes(df: DataFrame, key: str = "key_text",
+                   order: tuple[str, ...] = ("timestamp", "topic", "partition", "offset")) -> DataFrame:
+    """The steps at which the set of leading keys changes.
+
+    A step changes the set exactly when its key's running count reaches the
+    running maximum. ``kind`` is ``new`` when the maximum rose (the key now
+    leads alone) and ``tie`` when the key joined the keys already at that
+    count; ``leaders`` is the number of keys leading after the step.
+    """
+    order = list(order)
+    span = order_span(df, order[0])
+    numbered = materialize(running(df, [], order, {"step": ("count", F.lit(1))}, span))
+    steps_span = float(ordering.BLOCK_ROWS)
+    counted = running(numbered, [key], ["step"], {"c": ("count", F.lit(1))}, steps_span)
+    with_max = materialize(running(counted, [], ["step"], {"m": ("max", F.col("c"))}, steps_span))
+    records = with_max.filter(F.col("c") == F.col("m"))
+    ranked = running(records, ["m"], ["step"], {"leaders": ("count", F.lit(1))}, steps_span)
+    return ranked.select("step", "topic", "partition", "offset", key, F.col("m").alias("records"),
+                         "leaders",
+                         F.when(F.col("leaders") == 1, F.lit("new")).otherwise(F.lit("tie")).alias("kind"))
+
+
 def explode_range(df: DataFrame, start: str, end: str, out: str, chunk: int = 4096) -> DataFrame:
     """One row per integer in ``[start, end]`` of every input row (none if ``start > end``).
 

@@ -135,3 +135,21 @@ SELECT topic, "partition", "offset", make_timestamp(epoch_us("timestamp")) AS "t
             ELSE 'invalid_key_utf8' END AS reason
 FROM d WHERE num_value IS NULL OR (key IS NOT NULL AND key_text IS NULL)
 """
+
+
+def leader_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records of the log at which the set of leading keys changes."""
+    return keyed.leader_changes(_decoded(spark, data_dir))
+
+
+LEADER_CHANGES_SQL = "WITH " + _DECODED_SQL + """,
+n AS (SELECT topic, "partition", "offset", key_text,
+             row_number() OVER (ORDER BY "timestamp", topic, "partition", "offset") AS step FROM d),
+c AS (SELECT *, row_number() OVER (PARTITION BY key_text ORDER BY step) AS c FROM n),
+m AS (SELECT *, max(c) OVER (ORDER BY step ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS m
+      FROM c),
+r AS (SELECT *, row_number() OVER (PARTITION BY m ORDER BY step) AS leaders FROM m WHERE c = m)
+SELECT step, topic, "partition", "offset", key_text, m AS records, leaders,
+       CASE WHEN leaders = 1 THEN 'new' ELSE 'tie' END AS kind
+FROM r
+"""
