@@ -47,7 +47,20 @@ def _run(writer, checkpoint: str) -> None:
 
 def _foreach(stream: DataFrame, fn: Callable[[DataFrame, int], None], root: str,
              mode: str = "append") -> None:
-    _run(stream.writeStream.outputMode(mode).foreachBatch(fn), f"{root}/checkpoint")
+    """Run ``fn`` on every micro-batch.
+
+    The batch is persisted for the duration of ``fn``: it feeds several
+    writes (output and carried state), and every write must see the same
+    rows without recomputing the stream's own stateful operators.
+    """
+    def once(df: DataFrame, bid: int) -> None:
+        df.persist()
+        try:
+            fn(df, bid)
+        finally:
+            df.unpersist()
+
+    _run(stream.writeStream.outputMode(mode).foreachBatch(once), f"{root}/checkpoint")
 
 
 def _stream_arg(spark, data_dir, table, source):
