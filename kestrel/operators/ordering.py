@@ -6,11 +6,11 @@ be processed by a single core. The two operators here avoid that:
 
 ``running``
     Inclusive (or exclusive) prefix sums, counts, maxima and minima per
-    group. Rows are cut into blocks of the leading order column
-    (``floor(order / span)``). Block partials are aggregated map-side,
-    scanned over the small block table, and unioned back as one header row
-    per block. A window partitioned by ``(group, block)`` then finishes the
-    scan, so no task holds more than one block of a group.
+    group. Rows are cut into blocks of the leading order column at measured
+    quantiles (``order_span``). Block partials are aggregated map-side and
+    scanned over the small block table, and the offsets are joined to the
+    rows. A window partitioned by ``(group, block)`` finishes the scan, so no
+    task holds more than one block of a group.
 
 ``trailing``
     Aggregates over the last ``n`` rows of a group, given a dense 1-based
@@ -34,6 +34,7 @@ BLOCK_ROWS = 1 << 17
 
 _BLK = "__blk"
 _GK = "__gk"
+_POS = "__pos"
 _HALO = "__halo"
 
 _COMBINE = {
@@ -52,25 +53,40 @@ def _order_number(df: DataFrame, name: str) -> Column:
     return F.col(name).cast("double")
 
 
-def order_span(df: DataFrame, order_col: str, block_rows: int | None = None) -> float:
-    """Width of a block of ``order_col`` holding about ``block_rows`` rows.
+def order_span(df: DataFrame, order_col: str, block_rows: int | None = None) -> tuple[float, ...]:
+    """Cut points of ``order_col`` that leave about ``block_rows`` rows between them.
 
-    Computed from the global density (one small aggregate job), so blocks
-    have bounded size whatever the group sizes are, as long as the order
-    column is unique, as sequence numbers are.
+    They are quantiles of the measured distribution, so outliers, bursts and
+    gaps do not overfill a block: with unique order values, as sequence
+    numbers are, a block holds at most twice ``block_rows`` rows. Only the cut
+    points reach the driver.
     """
     block_rows = BLOCK_ROWS if block_rows is None else block_rows
+    num = df.select(_order_number(df, order_col).alias("v")).filter(F.col("v").isNotNull())
+    n = num.count()
+    if n <= block_rows:
+        return ()
+    blocks = math.ceil(n / block_rows)
+    cuts = num.approxQuantile("v", [i / blocks for i in range(1, blocks)], 1 / (4 * blocks))
+    return tuple(sorted(set(cuts)))
+
+
+def _with_block(df: DataFrame, order_col: str, span: float | Sequence[float]) -> DataFrame:
+    """Add the block number: fixed widths for a number, else intervals between cut points."""
     num = _order_number(df, order_col)
-    row = df.select(F.min(num).alias("lo"), F.max(num).alias("hi"),
-                    F.count(num).alias("n")).first()
-    if row is None or not row["n"]:
-        return 1.0
-    width = (row["hi"] - row["lo"]) + 1.0
-    return max(1.0, math.ceil(width * block_rows / row["n"]))
+    if isinstance(span, (int, float)):
+        return df.withColumn(_BLK, F.floor(num / F.lit(float(span))).cast("long"))
+    if not span:
+        return df.withColumn(_BLK, F.lit(0).cast("long"))
+    from pyspark.ml.feature import Bucketizer
+
+    cutter = Bucketizer(splits=[-math.inf, *span, math.inf], inputCol=_POS, outputCol=_BLK)
+    placed = cutter.transform(df.withColumn(_POS, F.coalesce(num, F.lit(-math.inf))))
+    return placed.withColumn(_BLK, F.col(_BLK).cast("long")).drop(_POS)
 
 
 def running(df: DataFrame, by: Sequence[str], order: Sequence[str],
-            aggs: Mapping[str, tuple[str, Column]], span: float,
+            aggs: Mapping[str, tuple[str, Column]], span: float | Sequence[float],
             exclusive: bool = False) -> DataFrame:
     """Add prefix aggregates per group in ``order``.
 
@@ -79,13 +95,14 @@ def running(df: DataFrame, by: Sequence[str], order: Sequence[str],
     every earlier row of the group in ``order`` plus, unless ``exclusive``,
     the row itself. ``order`` must be unique within a group; its first
     column must be numeric or a timestamp and decides the blocks.
-    ``span`` is the block width in units of that column (see ``order_span``).
+    ``span`` holds the cut points between blocks (see ``order_span``), or a
+    fixed block width in units of that column.
     Counts are 0 and the other aggregates NULL over an empty frame.
 
-    Plan: one shuffle of the rows by ``(group, block)``. The in-block
-    window and the block partials both read that exchange (Spark reuses
-    it), the partials are scanned per group on the small block table, and
-    the resulting offsets are joined back without moving the rows again.
+    Plan: one shuffle of the rows by ``(group, block)`` for the in-block
+    window. The block partials are aggregated from the input before that
+    shuffle, so only partial sums move; they are scanned per group on the
+    small block table and joined back without moving the rows again.
     """
     by = list(by)
     order = list(order)
@@ -103,11 +120,9 @@ def running(df: DataFrame, by: Sequence[str], order: Sequence[str],
     group = [_GK] if by else []
     extra = [F.struct(*[F.col(c) for c in by]).alias(_GK)] if by else []
 
-    base = df.select(
-        "*", *extra,
-        F.floor(_order_number(df, order[0]) / F.lit(float(span))).cast("long").alias(_BLK),
-        *[contrib[n].alias(tmp[n]) for n in aggs],
-    ).repartition(*group, _BLK)
+    tagged = _with_block(df, order[0], span).select(
+        "*", *extra, *[contrib[n].alias(tmp[n]) for n in aggs])
+    base = tagged.repartition(*group, _BLK)
 
     upper = -1 if exclusive else 0
     frame = (Window.partitionBy(*group, _BLK).orderBy(*order)
@@ -115,7 +130,7 @@ def running(df: DataFrame, by: Sequence[str], order: Sequence[str],
     local = base.select("*", *[_COMBINE[aggs[n][0]](F.col(tmp[n])).over(frame).alias(tmp[n] + "l")
                                for n in aggs])
 
-    blocks = base.groupBy(*group, _BLK).agg(
+    blocks = tagged.groupBy(*group, _BLK).agg(
         *[_COMBINE[aggs[n][0]](F.col(tmp[n])).alias(tmp[n]) for n in aggs])
     before = ((Window.partitionBy(*group) if group else Window).orderBy(_BLK)
               .rowsBetween(Window.unboundedPreceding, -1))
@@ -142,7 +157,8 @@ def running(df: DataFrame, by: Sequence[str], order: Sequence[str],
     return joined.select(*keep, *outs)
 
 
-def dense_rank(df: DataFrame, by: Sequence[str], order: Sequence[str], span: float,
+def dense_rank(df: DataFrame, by: Sequence[str], order: Sequence[str],
+               span: float | Sequence[float],
                name: str = "rank") -> DataFrame:
     """1-based row number per group in ``order`` (``order`` unique per group)."""
     return running(df, by, order, {name: ("count", F.lit(1))}, span)

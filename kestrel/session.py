@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -29,8 +30,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder.
 
     It is read from the session (``spark.checkpoint.dir`` or the context's
-    checkpoint directory). Only when neither is set, as in a bare local
-    session, is a fresh local folder created and registered.
+    checkpoint directory). When neither is set, a local session gets a fresh
+    local folder; on a cluster that is an error, because executors could not
+    see each other's files there.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir()
@@ -38,6 +40,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return root.rstrip("/")
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not re.match(r"local(\[|$)", sc.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="kestrel-checkpoints-")
     sc.setCheckpointDir(root)
     return sc.getCheckpointDir().rstrip("/")
