@@ -15,6 +15,7 @@ computed anew.
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import math
 import re
@@ -91,7 +92,7 @@ def records_of(record_id: str, uri: str | None, payload: bytes, refers_to: str |
 
 
 def write_archives(captures: DataFrame, path: str, date: str, segment_bytes: int = 1 << 16) -> None:
-    """Write ``record_id, uri, payload, refers_to`` rows as archives, one per partition.
+    """Write ``record_id, uri, payload, refers_to`` rows as gzip archives, one per partition.
 
     A row with ``refers_to`` becomes a revisit record. A block of more than
     ``segment_bytes`` is segmented.
@@ -104,7 +105,8 @@ def write_archives(captures: DataFrame, path: str, date: str, segment_bytes: int
             yield pa.RecordBatch.from_arrays([pa.array(out, pa.binary())], ["record"])
 
     records = captures.mapInArrow(encode, "record binary")
-    records.select(F.col("record").cast("string")).write.option("lineSep", END).text(path)
+    records.select(F.col("record").cast("string")).write.option("lineSep", END).text(
+        path, compression="gzip")
 
 
 def parse_archive(data: bytes) -> Iterator[tuple]:
@@ -155,7 +157,7 @@ _CAPTURE = [_TEXT] * 4 + [_LONG, _TEXT, _BYTES]
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
-    """Every capture in the archives under ``path``, whole and decoded (``CAPTURE``).
+    """Every capture in the plain or gzip archives under ``path``, decoded (``CAPTURE``).
 
     Only segmented records are shuffled. Revisit records have no payload; their
     length and digest are those of the payload they refer to. A missing segment,
@@ -166,7 +168,9 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for content in batch.column(0):
-                yield _columns(list(parse_archive(content.as_py())), PARSED, _PARSED)
+                data = content.as_py()
+                data = gzip.decompress(data) if data[:2] == b"\x1f\x8b" else data
+                yield _columns(list(parse_archive(data)), PARSED, _PARSED)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
