@@ -15,14 +15,17 @@ import heapq
 import math
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain
+from itertools import chain, count
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.llm import tables
@@ -32,7 +35,7 @@ SPACE = "▁"
 LITERAL = "\udc81"
 PART = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")
 #: Parts whose segmentation a task remembers.
-REMEMBERED = 400_000
+REMEMBERED = 300_000
 STEP = 256
 ENCODED = ("pieces array<int>, score double, alternatives array<struct<score:double,"
            "edits:array<struct<at:int,drop:int,pieces:array<int>>>>>")
@@ -89,46 +92,60 @@ class Segmenter:
             self.finder.add_word(piece, (len(piece), (i,), score))
         self.finder.make_automaton()
         self.letters = {p for p in vocabulary.pieces if len(p) == 1}
-        self.seen: dict[str, tuple[tuple[int, ...], float, float]] = {}
+        self.seen: dict[str, tuple[bytes, float, float]] = {}
 
-    def edges(self, part: str) -> list[tuple[int, int, tuple[int, ...], float]]:
-        """Start, end, ids and score of every piece in ``part``, by ascending end."""
-        found = [(end + 1 - size, end + 1, ids, score)
-                 for end, (size, ids, score) in self.finder.iter(part)]
+    def edges(self, part: str) -> list[tuple[int, tuple[int, tuple[int, ...], float]]]:
+        """Last position, then size, ids and score, of every piece in ``part``, in order."""
+        found = list(self.finder.iter(part))
         if not self.letters.issuperset(part):
             for i, letter in enumerate(part):
                 if letter not in self.letters:
                     raw = (SPACE if letter == LITERAL else letter).encode("utf-8", "replace")
-                    found.append((i, i + 1, tuple(self.vocabulary.byte_ids[b] for b in raw),
-                                  self.vocabulary.byte_score * len(raw)))
-            found.sort(key=lambda e: e[1])
+                    found.append((i, (1, tuple(self.vocabulary.byte_ids[b] for b in raw),
+                                      self.vocabulary.byte_score * len(raw))))
+            found.sort(key=lambda e: e[0])
         return found
 
     @staticmethod
     def forward(edges: list, size: int) -> tuple[list[float], list]:
-        """The best score from the start to each position, and the edge that gives it."""
+        """The best score before each position, and the edge that gives it."""
         best, by = [0.0] + [-math.inf] * size, [None] * (size + 1)
         for edge in edges:
-            value = best[edge[0]] + edge[3]
-            if value > best[edge[1]]:
-                best[edge[1]], by[edge[1]] = value, edge
+            last, (length, _, score) = edge
+            last += 1
+            value = best[last - length] + score
+            if value > best[last]:
+                best[last], by[last] = value, edge
         return best, by
 
-    def segment(self, part: str) -> tuple[tuple[int, ...], float, float]:
-        """Best ids, their score, and how much the second-best segmentation loses."""
+    def segment(self, part: str) -> tuple[bytes, float, float]:
+        """Best ids (packed), their score, and how much the second-best segmentation loses.
+
+        Any other segmentation holds a piece that is not on the best path, so the
+        best path through each such piece is compared with the best of all.
+        """
         size, edges = len(part), self.edges(part)
         best, by = self.forward(edges, size)
         path, at = [], size
         while at:
             path.append(by[at])
-            at = by[at][0]
-        rest, loss = [-math.inf] * size + [0.0], math.inf
+            at -= by[at][1][0]
+        path.reverse()
+        ids = array("i", chain.from_iterable([e[1][1] for e in path])).tobytes()
+        if len(edges) == len(path):
+            return ids, best[size], math.inf
+        rest, second = [-math.inf] * size + [0.0], -math.inf
         for edge in reversed(edges):
-            through = edge[3] + rest[edge[1]]
-            if through > rest[edge[0]]:
-                rest[edge[0]] = through
-            loss = min(loss, best[size] - best[edge[0]] - through) if edge not in path else loss
-        return tuple(chain.from_iterable(e[2] for e in reversed(path))), best[size], loss
+            last, (length, _, score) = edge
+            start = last + 1 - length
+            score += rest[last + 1]
+            if score > rest[start]:
+                rest[start] = score
+            if best[start] + score > second and edge is not path[-1]:
+                second = best[start] + score
+            elif edge is path[-1] and len(path) > 1:
+                path.pop()
+        return ids, best[size], best[size] - second
 
     def best_paths(self, part: str, n: int) -> list[tuple[float, tuple[int, ...]]]:
         """The ``n`` best segmentations of ``part`` with their scores, best first."""
@@ -136,52 +153,49 @@ class Segmenter:
         best, _ = self.forward(edges, size)
         into: list[list] = [[] for _ in range(size + 1)]
         for edge in edges:
-            into[edge[1]].append(edge)
+            into[edge[0] + 1].append(edge[1])
         heap, out = [(-best[size], 0, size, 0.0, ())], []
-        count = 0
+        turn = 0
         while heap and len(out) < n:
             cost, _, at, done, ids = heapq.heappop(heap)
             if not at:
                 out.append((-cost, ids))
                 continue
-            for start, _, own, score in into[at]:
+            for length, own, score in into[at]:
+                start = at - length
                 if best[start] > -math.inf:
-                    count += 1
-                    heapq.heappush(heap, (-(best[start] + score + done), count, start,
+                    turn += 1
+                    heapq.heappush(heap, (-(best[start] + score + done), turn, start,
                                           score + done, own + ids))
         return out
 
-    def encode(self, text: str | None, n: int) -> tuple[list[int], float, list[dict]]:
-        """Ids of the best segmentation, its score, and the next ``n - 1`` as edits of it."""
+    def encode(self, text: str | None, n: int) -> tuple[bytes, float, list[dict]]:
+        """Packed ids of the best segmentation, its score, and the next ``n - 1`` as edits."""
         if not text:
-            return [], 0.0, []
-        marked = SPACE + text.replace(SPACE, LITERAL).replace(" ", SPACE)
-        parts = PART.findall(marked)
-        found = []
+            return b"", 0.0, []
+        if len(self.seen) >= REMEMBERED:
+            self.seen.clear()
+        parts = PART.findall(SPACE + text.replace(SPACE, LITERAL).replace(" ", SPACE))
         for part in parts:
-            entry = self.seen.get(part)
-            if entry is None:
-                if len(self.seen) >= REMEMBERED:
-                    self.seen.clear()
-                entry = self.seen[part] = self.segment(part)
-            found.append(entry)
-        ids = list(chain.from_iterable([e[0] for e in found]))
-        score = math.fsum([e[1] for e in found])
+            if part not in self.seen:
+                self.seen[part] = self.segment(part)
+        ids, scores, losses = zip(*map(self.seen.__getitem__, parts))
+        score = math.fsum(scores)
         if n < 2:
-            return ids, score, []
-        losses = [e[2] for e in found]
-        nearest = heapq.nsmallest(n - 1, range(len(losses)), key=losses.__getitem__)
+            return b"".join(ids), score, []
+        nearest = sorted(i for loss, i in heapq.nsmallest(n - 1, zip(losses, count()))
+                         if loss < math.inf)
         mixes: list[tuple[float, tuple]] = [(0.0, ())]
-        for i in sorted(nearest):
+        for i in nearest:
             paths = self.best_paths(parts[i], n)
             mixes = heapq.nlargest(n, (
                 (a + s - paths[0][0], edits + (((i, own),) if k else ()))
                 for a, edits in mixes for k, (s, own) in enumerate(paths)), key=lambda m: m[0])
-        starts = {i: sum(len(e[0]) for e in found[:i]) for i in nearest}
+        starts = {i: sum(map(len, ids[:i])) // 4 for i in nearest}
         others = [m for m in mixes if m[1]][:n - 1]
-        return ids, score, [
+        return b"".join(ids), score, [
             {"score": score + change, "edits": [
-                {"at": starts[i], "drop": len(found[i][0]), "pieces": list(own)}
+                {"at": starts[i], "drop": len(ids[i]) // 4, "pieces": own}
                 for i, own in edits]} for change, edits in others]
 
 
@@ -194,19 +208,22 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, n: int = 4, text: str = "tex
     """
     added = [c.split()[0] for c in ("pieces", "score", "alternatives")]
     others = [c for c in docs.columns if c not in added]
-    types = [pa.list_(pa.int32()), pa.float64(), pa.list_(pa.struct({
-        "score": pa.float64(), "edits": pa.list_(pa.struct({
-            "at": pa.int32(), "drop": pa.int32(), "pieces": pa.list_(pa.int32())}))}))]
+    edits = pa.list_(pa.struct({"score": pa.float64(), "edits": pa.list_(pa.struct({
+        "at": pa.int32(), "drop": pa.int32(), "pieces": pa.list_(pa.int32())}))}))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         segmenter = Segmenter(vocabulary)
         for batch in batches:
             for i in range(0, batch.num_rows, STEP):
                 part = batch.slice(i, STEP)
-                rows = [segmenter.encode(t, n) for t in part.column(text).to_pylist()]
+                ids, scores, more = zip(*(
+                    segmenter.encode(t, n) for t in part.column(text).to_pylist()))
+                ends = np.cumsum([0, *map(len, ids)]) // 4
+                packed = pa.ListArray.from_arrays(
+                    pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(ids), np.int32)))
                 yield pa.RecordBatch.from_arrays(
-                    [*(part.column(c) for c in others),
-                     *(pa.array(c, t) for c, t in zip(zip(*rows), types))], [*others, *added])
+                    [*(part.column(c) for c in others), packed, pa.array(scores, pa.float64()),
+                     pa.array(more, edits)], [*others, *added])
 
     schema = docs.select(*others).schema
     for field in docs.sparkSession.createDataFrame([], ENCODED).schema:
@@ -214,17 +231,20 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, n: int = 4, text: str = "tex
     return docs.select(*others).mapInArrow(run, schema)
 
 
-def decoder(vocabulary: Vocabulary):
-    """A column function that turns ids back into the exact text; NULL stays NULL."""
-    bytes_of = vocabulary.bytes_of
+def decode(ids: Column, vocabulary: Vocabulary) -> Column:
+    """The exact text that ``ids`` encode; NULL stays NULL."""
+    bytes_of = pa.array(vocabulary.bytes_of, pa.large_binary())
 
-    @F.udf("string", useArrow=True)
-    def decode(ids):
-        if ids is None:
-            return None
-        return b"".join([bytes_of[i] for i in ids])[1:].decode("utf-8", "replace")
+    @F.arrow_udf("binary")
+    def join(lists: pa.Array) -> pa.Array:
+        pieces = bytes_of.take(lists.flatten())
+        lengths = pc.fill_null(pc.list_value_length(lists), 0).to_numpy()
+        data = np.frombuffer(pieces.buffers()[1], np.int64)[:len(pieces) + 1]
+        ends = pa.py_buffer(data[np.append(0, np.cumsum(lengths))].tobytes())
+        texts = pa.Array.from_buffers(pa.large_binary(), len(lists), [None, ends, pieces.buffers()[2]])
+        return pc.if_else(lists.is_valid(), texts, None).cast(pa.binary())
 
-    return decode
+    return F.substring(join(ids), 2, (1 << 31) - 1).cast("string")
 
 
 def default_model() -> str:
@@ -235,5 +255,5 @@ def encoded_documents(spark: SparkSession, data_dir: str, model_file: str | None
     """Every document's pieces with its four best segmentations, and whether decoding restores it."""
     vocabulary = load_vocabulary(model_file or default_model())
     docs = tables.read(spark, data_dir, "documents").select("doc_id", "text")
-    restored = decoder(vocabulary)("pieces") == F.coalesce("text", F.lit(""))
+    restored = decode(F.col("pieces"), vocabulary) == F.coalesce("text", F.lit(""))
     return encode(docs, vocabulary).withColumn("restored", restored).drop("text")
