@@ -35,7 +35,7 @@ SPACE = "▁"
 LITERAL = "\udc81"
 PART = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")
 #: Parts whose segmentation a task remembers.
-REMEMBERED = 300_000
+REMEMBERED = 500_000
 STEP = 256
 ENCODED = ("pieces array<int>, score double, alternatives array<struct<score:double,"
            "edits:array<struct<at:int,drop:int,pieces:array<int>>>>>")
@@ -107,50 +107,39 @@ class Segmenter:
         return found
 
     @staticmethod
-    def forward(edges: list, size: int) -> tuple[list[float], list]:
-        """The best score before each position, and the edge that gives it."""
-        best, by = [0.0] + [-math.inf] * size, [None] * (size + 1)
+    def forward(edges: list, size: int) -> tuple[list[float], list[float], list]:
+        """Best and second-best score up to each position, and the edge of the best."""
+        best, second = [0.0] + [-math.inf] * size, [-math.inf] * (size + 1)
+        by = [None] * (size + 1)
         for edge in edges:
-            last, (length, _, score) = edge
-            last += 1
-            value = best[last - length] + score
-            if value > best[last]:
-                best[last], by[last] = value, edge
-        return best, by
+            end, (length, _, score) = edge
+            end += 1
+            start = end - length
+            value, held = best[start] + score, best[end]
+            if value > held:
+                other = second[start] + score
+                best[end], by[end] = value, edge[1]
+                second[end] = held if held > other else other
+            elif value > second[end]:
+                second[end] = value
+        return best, second, by
 
     def segment(self, part: str) -> tuple[bytes, float, float]:
-        """Best ids (packed), their score, and how much the second-best segmentation loses.
-
-        Any other segmentation holds a piece that is not on the best path, so the
-        best path through each such piece is compared with the best of all.
-        """
-        size, edges = len(part), self.edges(part)
-        best, by = self.forward(edges, size)
-        path, at = [], size
+        """Best ids (packed), their score, and how much the second-best segmentation loses."""
+        at = len(part)
+        best, second, by = self.forward(self.edges(part), at)
+        ids, loss = array("i"), best[at] - second[at]
         while at:
-            path.append(by[at])
-            at -= by[at][1][0]
-        path.reverse()
-        ids = array("i", chain.from_iterable([e[1][1] for e in path])).tobytes()
-        if len(edges) == len(path):
-            return ids, best[size], math.inf
-        rest, second = [-math.inf] * size + [0.0], -math.inf
-        for edge in reversed(edges):
-            last, (length, _, score) = edge
-            start = last + 1 - length
-            score += rest[last + 1]
-            if score > rest[start]:
-                rest[start] = score
-            if best[start] + score > second and edge is not path[-1]:
-                second = best[start] + score
-            elif edge is path[-1] and len(path) > 1:
-                path.pop()
-        return ids, best[size], best[size] - second
+            length, own, _ = by[at]
+            ids.extend(own[::-1])
+            at -= length
+        ids.reverse()
+        return ids.tobytes(), best[-1], loss
 
     def best_paths(self, part: str, n: int) -> list[tuple[float, tuple[int, ...]]]:
         """The ``n`` best segmentations of ``part`` with their scores, best first."""
         size, edges = len(part), self.edges(part)
-        best, _ = self.forward(edges, size)
+        best, _, _ = self.forward(edges, size)
         into: list[list] = [[] for _ in range(size + 1)]
         for edge in edges:
             into[edge[0] + 1].append(edge[1])
