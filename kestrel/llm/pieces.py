@@ -30,12 +30,11 @@ from pyspark.sql import functions as F
 
 from kestrel.llm import tables
 
+#: How a model writes a space; pieces and texts are compared with real spaces.
 SPACE = "▁"
-#: Stands for a literal U+2581 in a text; no valid text holds a lone surrogate.
-LITERAL = "\udc81"
-PART = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")
+PART = re.compile(r" *[^ \n]+| +|\n")
 #: Parts whose segmentation a task remembers.
-REMEMBERED = 500_000
+REMEMBERED = 200_000
 STEP = 256
 ENCODED = ("pieces array<int>, score double, alternatives array<struct<score:double,"
            "edits:array<struct<at:int,drop:int,pieces:array<int>>>>>")
@@ -60,19 +59,19 @@ def load_vocabulary(model_file: str) -> Vocabulary:
     """
     model = sentencepiece.SentencePieceProcessor(model_file=model_file)
     ids = range(model.get_piece_size())
-    text = [model.id_to_piece(i) for i in ids]
+    text = [model.id_to_piece(i).replace(SPACE, " ") for i in ids]
     plain = [i for i in ids if not (model.is_byte(i) or model.is_control(i)
                                     or model.is_unknown(i) or model.is_unused(i))]
     score = {i: model.get_score(i) for i in plain}
     if all(s == int(s) for s in score.values()):
         total = math.log(sum(1 / (1 - s) for s in score.values()))
         score = {i: -math.log(1 - s) - total for i, s in score.items()}
-    if any(re.search(f"[^{SPACE}]{SPACE}|.\n|\n.", text[i]) for i in plain):
+    if any(re.search("[^ ] |.\n|\n.", text[i]) for i in plain):
         raise ValueError("pieces that reach over a word's end are not supported")
     byte_of = {int(text[i][3:5], 16): i for i in ids if model.is_byte(i)}
     if len(byte_of) < 256:
         raise ValueError("the model has no byte fallback")
-    decoded = [text[i].replace(SPACE, " ").encode() for i in ids]
+    decoded = [t.encode() for t in text]
     for value, i in byte_of.items():
         decoded[i] = bytes([value])
     for i in ids:
@@ -100,7 +99,7 @@ class Segmenter:
         if not self.letters.issuperset(part):
             for i, letter in enumerate(part):
                 if letter not in self.letters:
-                    raw = (SPACE if letter == LITERAL else letter).encode("utf-8", "replace")
+                    raw = letter.encode("utf-8", "replace")
                     found.append((i, (1, tuple(self.vocabulary.byte_ids[b] for b in raw),
                                       self.vocabulary.byte_score * len(raw))))
             found.sort(key=lambda e: e[0])
@@ -164,7 +163,7 @@ class Segmenter:
             return b"", 0.0, []
         if len(self.seen) >= REMEMBERED:
             self.seen.clear()
-        parts = PART.findall(SPACE + text.replace(SPACE, LITERAL).replace(" ", SPACE))
+        parts = PART.findall(" " + text)
         for part in parts:
             if part not in self.seen:
                 self.seen[part] = self.segment(part)
