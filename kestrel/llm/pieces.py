@@ -34,7 +34,7 @@ from kestrel.llm import tables
 SPACE = "▁"
 PART = re.compile(r" *[^ \n]+| +|\n")
 #: Parts whose segmentation a task remembers.
-REMEMBERED = 200_000
+REMEMBERED = 150_000
 STEP = 256
 ENCODED = ("pieces array<int>, score double, alternatives array<struct<score:double,"
            "edits:array<struct<at:int,drop:int,pieces:array<int>>>>>")
