@@ -74,10 +74,10 @@ def leader_changes(df: DataFrame, key: str = "key_text",
                    order: tuple[str, ...] = ("timestamp", "topic", "partition", "offset")) -> DataFrame:
     """The steps at which the set of leading keys changes.
 
-    A step changes the set exactly when its key's running count reaches the
-    running maximum. ``kind`` is ``new`` when the maximum rose (the key now
-    leads alone) and ``tie`` when the key joined the keys already at that
-    count; ``leaders`` is the number of keys leading after the step.
+    A key joins the leaders when its running count reaches the running maximum.
+    ``kind`` is ``tie`` when others already had that count, and ``new`` when the
+    key now leads alone and did not before; a sole leader that extends its lead
+    changes nothing. ``leaders`` is the number of keys leading after the step.
     """
     order = list(order)
     span = order_span(df, order[0])
@@ -87,7 +87,10 @@ def leader_changes(df: DataFrame, key: str = "key_text",
     with_max = materialize(running(counted, [], ["step"], {"m": ("max", F.col("c"))}, steps_span))
     records = with_max.filter(F.col("c") == F.col("m"))
     ranked = running(records, ["m"], ["step"], {"leaders": ("count", F.lit(1))}, steps_span)
-    return ranked.select("step", "topic", "partition", "offset", key, F.col("m").alias("records"),
+    before = records.groupBy((F.col("m") + 1).alias("m")).agg(F.count("*").alias("__before"))
+    changed = ranked.join(before, "m", "left").filter(
+        "leaders > 1 OR __before IS NULL OR __before > 1")
+    return changed.select("step", "topic", "partition", "offset", key, F.col("m").alias("records"),
                          "leaders",
                          F.when(F.col("leaders") == 1, F.lit("new")).otherwise(F.lit("tie")).alias("kind"))
 

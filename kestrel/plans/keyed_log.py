@@ -148,8 +148,10 @@ n AS (SELECT topic, "partition", "offset", key_text,
 c AS (SELECT *, row_number() OVER (PARTITION BY key_text ORDER BY step) AS c FROM n),
 m AS (SELECT *, max(c) OVER (ORDER BY step ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS m
       FROM c),
-r AS (SELECT *, row_number() OVER (PARTITION BY m ORDER BY step) AS leaders FROM m WHERE c = m)
-SELECT step, topic, "partition", "offset", key_text, m AS records, leaders,
+r AS (SELECT *, row_number() OVER (PARTITION BY m ORDER BY step) AS leaders FROM m WHERE c = m),
+b AS (SELECT m + 1 AS m, count(*) AS before FROM r GROUP BY m)
+SELECT step, topic, "partition", "offset", key_text, r.m AS records, leaders,
        CASE WHEN leaders = 1 THEN 'new' ELSE 'tie' END AS kind
-FROM r
+FROM r LEFT JOIN b ON r.m = b.m
+WHERE leaders > 1 OR before IS NULL OR before > 1
 """

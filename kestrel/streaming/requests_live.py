@@ -64,7 +64,8 @@ def step(batch: DataFrame, routes: DataFrame, snaps: DataFrame,
                                          F.col("last_seq").alias("__s"),
                                          F.col("answers").alias("__a"),
                                          F.col("changes").alias("__c")), QUESTION, "full")
-    newer = F.col("__s").isNotNull()
+    newer = F.col("__s").isNotNull() & (F.col("last_seq").isNull()
+                                        | (F.col("__s") > F.col("last_seq")))
     last_next = merged.select(
         *QUESTION,
         F.when(newer, F.col("__v")).otherwise(F.col("last_value")).alias("last_value"),
