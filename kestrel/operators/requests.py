@@ -97,12 +97,15 @@ def flatten_slots(snaps: DataFrame) -> DataFrame:
 def answer_values(routed: DataFrame, snaps: DataFrame, span: float | None = None) -> DataFrame:
     """Routed rows with the snapshot in force and the asked value.
 
+    The value is that of slot ``8 * horizon_days``, for any number of days.
     Only questions have a lookup city, so other rows find no snapshot and
     keep a NULL value.
     """
     with_snap = snapshot_as_of(routed, snaps.select("city", "issued_at"), span=span)
-    values = slot_values(snaps).withColumnRenamed("city", "lookup_city")
-    return with_snap.join(values, ["lookup_city", "issued_at", "metric", "horizon_days"], "left")
+    slots = snaps.select(F.col("city").alias("lookup_city"), "issued_at", "slots")
+    asked = F.get(F.col("slots"), F.col("horizon_days") * F.lit(SLOTS_PER_DAY))
+    return (with_snap.join(slots, ["lookup_city", "issued_at"], "left")
+            .withColumn("value", _slot_value(asked, F.col("metric"))).drop("slots"))
 
 
 def request_spans(requests: DataFrame) -> tuple[float, float]:
