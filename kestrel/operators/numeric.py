@@ -23,6 +23,8 @@ _log = logging.getLogger(__name__)
 
 #: Anchor sets up to this size are inlined into the expression as a literal array.
 INLINE_ANCHORS = 4096
+#: The iteration keeps all anchors as arrays in every task; so many take 256 MB.
+TASK_ANCHORS = 1 << 24
 
 
 def collect_anchors(anchors: DataFrame, limit: int = INLINE_ANCHORS) -> list[tuple[int, float]] | None:
@@ -322,9 +324,9 @@ def shrink_iterate(points: DataFrame, anchors: DataFrame, iterations: int = 500,
     from kestrel.session import scratch_path
 
     save_dir = save_dir or scratch_path(spark, "shrink")
-    inline = collect_anchors(anchors)
+    inline = collect_anchors(anchors, TASK_ANCHORS)
     if inline is None:
-        raise ValueError("shrink_iterate needs an anchor set small enough to inline")
+        raise ValueError(f"shrink_iterate holds the anchors in every task, at most {TASK_ANCHORS}")
     pos, ids, mids = _anchor_arrays(inline)
     c = 1.0 - alpha - beta
     tol = 1e-9

@@ -46,3 +46,18 @@ def test_iterations_match_model_and_resume(spark):
             assert abs(row.x - want) < 1e-9
     fresh, _ = numeric.shrink_iterate(points, anchors, 12, save_every=4)
     assert sorted(map(tuple, fresh.collect())) == sorted(map(tuple, got.collect()))
+
+
+def test_thousands_of_anchors_match_model(spark):
+    y = np.linspace(0.2, 900.0, 50)
+    pos = np.arange(5000) * 0.37
+    points = spark.createDataFrame([(i, float(v)) for i, v in enumerate(y)], "id long, x double")
+    anchors = spark.createDataFrame([(i, float(p)) for i, p in enumerate(pos)],
+                                    "anchor_id long, pos double")
+    trace = []
+    for _ in range(3):
+        near = pos[np.argmin(np.abs(y[:, None] - pos), axis=1)]
+        y = y + 0.01 * (near - y) + 0.012 * (y.mean() - y)
+        trace.append(y.mean())
+    _, got = numeric.shrink_iterate(points, anchors, 3)
+    assert np.allclose([r.mean for r in sorted(got.collect())], trace, rtol=0, atol=1e-9)
