@@ -2,6 +2,8 @@
 
     python -m kestrel list
     python -m kestrel run JOB --data DIR --out DIR [--master local[8]]
+
+The folder of ``--out`` must not exist yet. Stage tables are deleted once the result is written.
 """
 
 from __future__ import annotations
@@ -42,10 +44,11 @@ def main(argv: list[str] | None = None) -> None:
     if args.cmd == "list":
         print("\n".join(sorted(found)))
         return
-    from kestrel.session import build_session
+    from kestrel.session import build_session, temporary_stages
 
     spark = build_session(args.master)
-    found[args.job](spark, args.data).write.mode("overwrite").parquet(args.out)
+    with temporary_stages(spark):
+        found[args.job](spark, args.data).write.parquet(args.out)
 
 
 if __name__ == "__main__":

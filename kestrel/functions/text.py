@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+#: One white-space character, no-break and other Unicode spaces included.
+WHITE_SPACE = r"\s\pZ\x0B\x85"
+
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -56,3 +59,8 @@ def format_record(*labelled) -> Column:
     parts = [F.concat(F.lit(f"{label}: "), F.coalesce(_col(c).cast("string"), F.lit("null")))
              for label, c in labelled]
     return F.concat_ws("\t", *parts)
+
+
+def tidy(text: Column | str) -> Column:
+    """Text without white space at its ends and with single spaces inside."""
+    return F.trim(F.regexp_replace(text, f"[{WHITE_SPACE}]+", " "))

@@ -115,3 +115,14 @@ def explode_range(df: DataFrame, start: str, end: str, out: str, chunk: int = 40
            .repartition("__lo2"))
     rows = mid.select("*", F.explode(F.sequence(F.col("__lo2"), F.col("__hi2"))).alias(out))
     return rows.drop(start, end, "__a", "__lo", "__hi", "__b", "__lo2", "__hi2")
+
+
+def latest_records(log: DataFrame) -> DataFrame:
+    """The record of greatest offset of every key in a partition; keys are compared as bytes.
+
+    Records without a key are left out. Tombstones (NULL values) stay, so that
+    an older record merged later does not bring a deleted key back.
+    """
+    last = F.max_by(F.struct(*log.columns), "offset").alias("__last")
+    return (log.filter(F.col("key").isNotNull()).groupBy("topic", "partition", "key").agg(last)
+            .select("__last.*"))

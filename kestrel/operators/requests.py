@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kestrel.functions.text import counters_to_json, number_text
+from kestrel.functions.text import WHITE_SPACE, counters_to_json, number_text
 from kestrel.operators.ordering import order_span, running
 from kestrel.sources.tables import broadcast_if_small
 
@@ -20,6 +20,7 @@ ROUTE_COLUMNS = ["kind", "city", "lookup_city", "metric", "horizon_days"]
 METRICS = ("forecast", "wind")
 HORIZONS = (1, 2)
 SLOTS_PER_DAY = 8
+SLOT_MICROS = 3 * 3_600_000_000
 
 
 def distinct_requests(requests: DataFrame) -> DataFrame:
@@ -239,3 +240,44 @@ def unknown_texts(routed: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("requests"),
                  F.countDistinct("chat_id").alias("chats"),
                  F.min("ts").alias("first_ts")))
+
+
+def _reduced(text: str) -> Column:
+    return F.lower(F.regexp_replace(text, f"[{WHITE_SPACE}?\uff1f]+", ""))
+
+
+def suggest_routes(requests: DataFrame, routes: DataFrame) -> DataFrame:
+    """The known text that an unmatched request meant.
+
+    Case, white space and question marks are ignored. A request that could
+    mean several known texts, or none, gets no row.
+    """
+    known = routes.select(F.col("content").alias("__known"), _reduced("content").alias("__r"))
+    single = (known.groupBy("__r").agg(F.count(F.lit(1)).alias("__n"),
+                                       F.min("__known").alias("suggestion"))
+              .filter("__n = 1 AND __r <> ''"))
+    unmatched = requests.filter(F.col("content").isNotNull()).join(
+        routes.select("content"), "content", "left_anti")
+    return (unmatched.withColumn("__r", _reduced("content")).join(single, "__r")
+            .select("seq", "chat_id", "content", "suggestion"))
+
+
+def revised_answers(valued: DataFrame, snaps: DataFrame) -> DataFrame:
+    """Answers that differ from the last forecast made for the moment they were about.
+
+    The last forecast is looked up once per snapshot told, metric and horizon,
+    not once per answer.
+    """
+    asked = ["lookup_city", "told_at", "metric", "horizon_days"]
+    told = valued.filter(F.col("value").isNotNull()).withColumnRenamed("issued_at", "told_at")
+    moments = told.select(*asked).distinct().select(
+        "*", F.lit(0).alias("seq"),
+        (F.col("told_at") + F.make_interval(days=F.lit(0), hours=24 * F.col("horizon_days"))).alias("ts"))
+    final = snapshot_as_of(moments, snaps.select("city", "issued_at")).join(
+        snaps.select(F.col("city").alias("lookup_city"), "issued_at", "slots"),
+        ["lookup_city", "issued_at"])
+    slot = F.floor((F.unix_micros("ts") - F.unix_micros("issued_at")) / F.lit(SLOT_MICROS)).cast("int")
+    final = final.select(*asked, _slot_value(F.get("slots", slot), F.col("metric")).alias("final_value"))
+    return (told.join(final, asked).filter(F.col("value") != F.col("final_value"))
+            .select("seq", "chat_id", "city", "metric", "horizon_days",
+                    F.col("value").alias("told_value"), "final_value"))

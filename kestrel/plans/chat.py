@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kestrel.functions.text import WHITE_SPACE
 from kestrel.operators import requests as ops
 from kestrel.session import materialize, scratch_path
 from kestrel.sources.tables import load_table
@@ -240,3 +241,39 @@ SELECT seq, chat_id, kind, status, city, metric, horizon_days, value, change,
          ELSE 'Sorry, I did not understand that request.' END AS reply
 FROM st
 """
+
+
+def suggest_questions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For requests that match no known text exactly, the known text they meant."""
+    return ops.suggest_routes(ops.distinct_requests(load_table(spark, data_dir, "requests")),
+                              load_table(spark, data_dir, "routes"))
+
+
+_REDUCED_SQL = f"lower(regexp_replace(content, '[{WHITE_SPACE}?\uff1f]+', '', 'g'))"
+SUGGEST_QUESTIONS_SQL = f"""
+WITH k AS (SELECT {_REDUCED_SQL} AS r, min(content) AS suggestion FROM routes
+           GROUP BY r HAVING count(*) = 1 AND r <> '')
+SELECT q.seq, q.chat_id, q.content, k.suggestion
+FROM (SELECT DISTINCT seq, chat_id, content, {_REDUCED_SQL} AS r FROM requests
+      WHERE content NOT IN (SELECT content FROM routes)) q JOIN k USING (r)
+"""
+
+
+def revised_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answers that a later forecast overturned, with both values."""
+    snaps = _snaps(spark, data_dir)
+    questions = _routed(spark, data_dir).filter(F.col("kind") == "question")
+    return ops.revised_answers(materialize(ops.answer_values(questions, snaps)), snaps)
+
+
+REVISED_ANSWERS_SQL = "WITH " + _ROUTED_SQL.rsplit("answered AS (", 1)[0] + """
+told AS (SELECT *, issued_at + to_hours(24 * horizon_days) AS moment FROM valued WHERE value IS NOT NULL),
+fin AS (SELECT told.*, s.slots[CAST(floor(epoch(told.moment - s.issued_at) / 10800) AS BIGINT) + 1] AS slot
+        FROM told ASOF JOIN snv s ON told.lookup_city = s.city AND told.moment >= s.issued_at),
+f AS (SELECT *, CASE WHEN metric = 'forecast' THEN slot.weather[1].description
+                     WHEN slot.wind.speed = floor(slot.wind.speed)
+                     THEN CAST(CAST(slot.wind.speed AS BIGINT) AS VARCHAR)
+                     ELSE CAST(slot.wind.speed AS VARCHAR) END AS final_value FROM fin)
+SELECT seq, chat_id, city, metric, horizon_days, value AS told_value, final_value
+FROM f WHERE value <> final_value
+"""

@@ -155,3 +155,18 @@ SELECT step, topic, "partition", "offset", key_text, r.m AS records, leaders,
 FROM r LEFT JOIN b ON r.m = b.m
 WHERE leaders > 1 OR before IS NULL OR before > 1
 """
+
+
+def compact_keyed_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest record of every key that was not deleted (batch form)."""
+    log = load_table(spark, data_dir, "keyed_log")
+    return keyed.latest_records(log).filter(F.col("value").isNotNull())
+
+
+COMPACT_KEYED_LOG_SQL = """
+SELECT key, value, topic, "partition", "offset", make_timestamp(epoch_us("timestamp")) AS "timestamp",
+       timestampType
+FROM (SELECT * FROM keyed_log WHERE key IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY topic, "partition", key ORDER BY "offset" DESC) = 1)
+WHERE value IS NOT NULL
+"""

@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import re
 import tempfile
+import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -52,6 +55,28 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+_scopes = threading.local()
+
+
+@contextmanager
+def temporary_stages(spark: SparkSession) -> Iterator[None]:
+    """Delete, at the end of the block, the stage tables that it materialized.
+
+    For work that has written all its results by then, such as a
+    micro-batch. A frame that was built in the block can't be read after it.
+    """
+    outer = getattr(_scopes, "paths", None)
+    _scopes.paths = made = []
+    try:
+        yield
+    finally:
+        _scopes.paths = outer
+        jvm = spark.sparkContext._jvm
+        for name in made:
+            path = jvm.org.apache.hadoop.fs.Path(name)
+            path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def materialize(df):
     """Write ``df`` as a Parquet table in the shared checkpoint folder and read it back.
 
@@ -59,9 +84,12 @@ def materialize(df):
     executor never forces a recomputation of earlier stages) and stops a
     result that several later steps read from being computed more than
     once. A written table costs one job, and later reads get column pruning
-    and filter pushdown.
+    and filter pushdown. Inside ``temporary_stages`` the table is deleted at the
+    end of the block.
     """
     spark = df.sparkSession
     path = scratch_path(spark, "stage")
+    if getattr(_scopes, "paths", None) is not None:
+        _scopes.paths.append(path)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)

@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from kestrel.operators import assignment as ops
 from kestrel.operators.ordering import null_safe_join, order_span, running
+from kestrel.session import materialize
 
 DISPATCHERS = T.StructType([
     T.StructField("dispatcher_id", T.LongType()),
@@ -54,7 +55,7 @@ def step(batch: DataFrame, dispatchers: DataFrame, regs: DataFrame, sums: DataFr
     latest = running(batch, ["dispatcher_id"], ["seq"],
                      {"__ctl": ("max", F.when(F.col("logic").isNotNull(),
                                               F.struct("seq", "logic")))}, span)
-    latest = latest.join(prior, "dispatcher_id", "left")
+    latest = materialize(latest.join(prior, "dispatcher_id", "left"))
     ctl = F.greatest(F.col("__ctl"), F.col("__pctl"))
     policy = (F.when(ctl.isNull() | (ctl.getField("logic") == 1), F.lit(ops.BALANCED))
               .otherwise(F.lit(ops.ROUND_ROBIN)))
@@ -64,7 +65,7 @@ def step(batch: DataFrame, dispatchers: DataFrame, regs: DataFrame, sums: DataFr
     counted = running(readings, ["dispatcher_id"], ["seq"],
                       {"__k": ("count", F.when(rr, F.lit(1)))}, span, exclusive=True)
 
-    balanced = counted.filter(~rr)
+    balanced = readings.filter(~rr)
     firsts = (balanced.groupBy("dispatcher_id", "sensor_id")
               .agg(F.min("seq").alias("first_seq"), F.count(F.lit(1)).alias("__n")))
     new = null_safe_join(firsts, regs.select("dispatcher_id", "sensor_id"),
@@ -87,8 +88,8 @@ def step(batch: DataFrame, dispatchers: DataFrame, regs: DataFrame, sums: DataFr
     joined = null_safe_join(counted, lookup, ["dispatcher_id", "sensor_id", "policy"], "left")
     bucket = F.when(rr, (F.col("__k") + F.coalesce("__prr", F.lit(0))) % F.lit(buckets)) \
         .otherwise(F.col("__reg")).cast("int")
-    assigned = joined.withColumn("bucket", bucket).select(
-        "seq", "dispatcher_id", "sensor_id", "temperature", "policy", "bucket")
+    assigned = materialize(joined.withColumn("bucket", bucket).select(
+        "seq", "dispatcher_id", "sensor_id", "temperature", "policy", "bucket"))
 
     valid, _ = ops.split_invalid(assigned)
     totals = running(valid, ["dispatcher_id", "bucket"], ["seq"],

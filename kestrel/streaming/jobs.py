@@ -19,11 +19,13 @@ from pyspark.sql import types as T
 from kestrel.operators import courses as course_ops
 from kestrel.operators import keyed as keyed_ops
 from kestrel.operators import requests as request_ops
-from kestrel.session import scratch_path
+from kestrel.operators.assignment import split_invalid
+from kestrel.session import scratch_path, temporary_stages
 from kestrel.sources import keyed_log as codec
+from kestrel.sources.csv import read_csv_table
 from kestrel.sources.tables import SCHEMAS, load_table
 from kestrel.streaming import collector_live, dispatch_live, requests_live
-from kestrel.streaming.state import BatchTable, Ledger, VersionedTable, latest_per_key
+from kestrel.streaming.state import BatchTable, Ledger, OrderGuard, VersionedTable, latest_per_key
 
 
 def table_stream(spark: SparkSession, folder: str, table: str, glob: str | None = None,
@@ -46,17 +48,24 @@ def _run(writer, checkpoint: str) -> None:
 
 
 def _foreach(stream: DataFrame, fn: Callable[[DataFrame, int], None], root: str,
-             mode: str = "append") -> None:
+             mode: str = "append", in_order_of: str | None = None) -> None:
     """Run ``fn`` on every micro-batch.
 
     The batch is persisted for the duration of ``fn``: it feeds several
     writes (output and carried state), and every write must see the same
-    rows without recomputing the stream's own stateful operators.
+    rows without recomputing the stream's own stateful operators. With
+    ``in_order_of`` a batch that goes back in that column stops the job.
     """
+    spark = stream.sparkSession
+    guard = OrderGuard(spark, f"{root}/progress", in_order_of) if in_order_of else None
+
     def once(df: DataFrame, bid: int) -> None:
         df.persist()
         try:
-            fn(df, bid)
+            if guard:
+                guard.check(df, bid)
+            with temporary_stages(spark):
+                fn(df, bid)
         finally:
             df.unpersist()
 
@@ -137,6 +146,36 @@ def course_stats_app(spark: SparkSession, data_dir: str, root: str | None = None
     return hours
 
 
+VIDEO_COUNTS = T.StructType([T.StructField("video_id", T.LongType()),
+                             T.StructField("views", T.LongType())])
+
+
+def course_report_from_csv(spark: SparkSession, csv_dir: str, views: DataFrame,
+                           root: str) -> DataFrame:
+    """One report row per course line, updated as views arrive.
+
+    ``csv_dir`` holds the headerless files ``courses``, ``profs`` and ``videos``;
+    ``views`` is the view stream. The views of each video are carried under
+    ``root``, so a restart neither loses nor recounts any.
+    """
+    courses, profs, videos = (read_csv_table(spark, f"{csv_dir}/{name}", SCHEMAS[name])
+                              for name in ("courses", "profs", "videos"))
+    counts = VersionedTable(spark, f"{root}/views", VIDEO_COUNTS)
+    reports = BatchTable(spark, f"{root}/reports")
+
+    def step(df: DataFrame, bid: int) -> None:
+        new = df.groupBy(F.col("value").alias("video_id")).agg(F.count(F.lit(1)).alias("views"))
+        counts.write(counts.before(bid).unionByName(new).groupBy("video_id")
+                     .agg(F.sum("views").alias("views")), bid)
+        reports.write(course_ops.course_report(courses, profs, videos, counts.before(bid + 1)), bid)
+
+    _foreach(views, step, root)
+    done = reports.batches()
+    if not done:
+        return course_ops.course_report(courses, profs, videos, counts.latest())
+    return reports.read_batch(done[-1])
+
+
 # ---------------------------------------------------------------- keyed log
 
 
@@ -249,6 +288,39 @@ def popular_keys(spark: SparkSession, data_dir: str, root: str | None = None,
     return keyed_ops.top_keys(table.latest())
 
 
+LOG_END = T.StructType([T.StructField("topic", T.StringType()),
+                        T.StructField("partition", T.IntegerType()),
+                        T.StructField("end", T.LongType())])
+
+
+def popular_keys_from_latest(spark: SparkSession, log_dir: str, root: str) -> DataFrame:
+    """The most frequent keys among records that arrive after the job's first start.
+
+    ``log_dir`` holds the log's Parquet files. The first start saves the last
+    offset of every partition under ``root``; records up to it are never
+    counted. A restart goes on from the saved offsets and counts.
+    """
+    ends = VersionedTable(spark, f"{root}/start", LOG_END)
+    if not ends.versions():
+        log = spark.read.schema(SCHEMAS["keyed_log"]).parquet(log_dir)
+        ends.write(log.groupBy("topic", "partition").agg(F.max("offset").alias("end")), 0)
+    stream = table_stream(spark, log_dir, "keyed_log", glob="*.parquet")
+    later = (stream.join(ends.latest(), ["topic", "partition"], "left")
+             .filter(F.col("end").isNull() | (F.col("offset") > F.col("end"))).drop("end"))
+    return popular_keys(spark, log_dir, root, source=later)
+
+
+def compact_keyed_log(spark: SparkSession, data_dir: str, root: str | None = None,
+                      source: DataFrame | None = None) -> DataFrame:
+    """A compacted copy of the log: the latest record of every key that was not deleted."""
+    root = _root(spark, "compact-keyed-log", root)
+    table = VersionedTable(spark, f"{root}/records", SCHEMAS["keyed_log"])
+    _foreach(_stream_arg(spark, data_dir, "keyed_log", source),
+             lambda df, bid: table.write(
+                 keyed_ops.latest_records(table.before(bid).unionByName(df)), bid), root)
+    return table.latest().filter(F.col("value").isNotNull())
+
+
 # ---------------------------------------------------------------- dispatch
 
 
@@ -261,16 +333,19 @@ def _dispatch_state(spark: SparkSession, root: str):
 def _dispatch_run(spark: SparkSession, data_dir: str, root: str, source: DataFrame | None):
     disp, regs, sums = _dispatch_state(spark, root)
     out = BatchTable(spark, f"{root}/means")
+    rejected = BatchTable(spark, f"{root}/rejected")
 
     def step(df: DataFrame, bid: int) -> None:
-        _, means, d2, r2, s2 = dispatch_live.step(df, disp.before(bid), regs.before(bid),
-                                                  sums.before(bid))
+        assigned, means, d2, r2, s2 = dispatch_live.step(df, disp.before(bid), regs.before(bid),
+                                                         sums.before(bid))
         out.write(means, bid)
+        rejected.write(split_invalid(assigned)[1], bid)
         disp.write(d2, bid)
         regs.write(r2, bid)
         sums.write(s2, bid)
 
-    _foreach(_stream_arg(spark, data_dir, "dispatch_inbox", source), step, root)
+    _foreach(_stream_arg(spark, data_dir, "dispatch_inbox", source), step, root,
+             in_order_of="seq")
     return out, regs
 
 
@@ -281,7 +356,10 @@ MEANS_COLUMNS = ["seq", "dispatcher_id", "sensor_id", "bucket", "temperature", "
 def sensor_means_live(spark: SparkSession, data_dir: str, root: str | None = None,
                       source: DataFrame | None = None) -> DataFrame:
     """Bucketed running means from the mailbox stream, with carried cursor,
-    registrations and bucket sums."""
+    registrations and bucket sums.
+
+    Rejected readings go to the ``rejected`` table under ``root``, with the reason.
+    """
     root = _root(spark, "sensor-means-live", root)
     out, _ = _dispatch_run(spark, data_dir, root, source)
     schema = T.StructType([T.StructField("seq", T.LongType()),
@@ -327,7 +405,8 @@ def collector_means_live(spark: SparkSession, data_dir: str, root: str | None =
         admitted.write(a2, bid)
         tail.write(t2, bid)
 
-    _foreach(_stream_arg(spark, data_dir, "field_readings", source), step, root)
+    _foreach(_stream_arg(spark, data_dir, "field_readings", source), step, root,
+             in_order_of="seq")
     schema = T.StructType([T.StructField("collector_id", T.LongType()),
                            T.StructField("seq", T.LongType()),
                            T.StructField("part", T.IntegerType()),
@@ -350,7 +429,8 @@ def admitted_senders_table(spark: SparkSession, data_dir: str, root: str | None
         _, a2 = collector_live.admit_step(received, admitted.before(bid), order_span(df, "seq"))
         admitted.write(a2, bid)
 
-    _foreach(_stream_arg(spark, data_dir, "field_readings", source), step, root)
+    _foreach(_stream_arg(spark, data_dir, "field_readings", source), step, root,
+             in_order_of="seq")
     return admitted.latest()
 
 
@@ -383,9 +463,10 @@ def _answer_run(spark: SparkSession, data_dir: str, root: str, source: DataFrame
         out.write(replies, bid)
         last.write(l2, bid)
         if on_batch is not None:
-            on_batch(df, out.read().filter(F.col("batch") == bid), bid)
+            on_batch(df, out.read_batch(bid), bid)
 
-    _foreach(_distinct_request_stream(spark, data_dir, source), step, root)
+    _foreach(_distinct_request_stream(spark, data_dir, source), step, root,
+             in_order_of="seq")
     return out, last
 
 

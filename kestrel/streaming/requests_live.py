@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from kestrel.operators import requests as ops
 from kestrel.operators.ordering import order_span, running
+from kestrel.session import materialize
 
 LAST_ANSWERS = T.StructType([
     T.StructField("city", T.StringType()),
@@ -49,7 +50,7 @@ def step(batch: DataFrame, routes: DataFrame, snaps: DataFrame,
     """Returns ``(replies, last_answers')`` for one batch of distinct requests."""
     routed = ops.route_requests(batch, routes)
     valued = ops.answer_values(routed.filter(F.col("kind") == "question"), snaps)
-    answered = label_with_prior(valued.filter(F.col("value").isNotNull()), last)
+    answered = materialize(label_with_prior(valued.filter(F.col("value").isNotNull()), last))
     unavailable = valued.filter(F.col("value").isNull()).withColumn(
         "change", F.lit(None).cast("string"))
     others = (routed.filter(F.col("kind") != "question")

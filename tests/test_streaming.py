@@ -1,5 +1,6 @@
 """Streams over split input, stopped part-way and restarted, equal their batch results."""
 
+import glob
 import os
 import tempfile
 
@@ -8,6 +9,7 @@ import pytest
 
 from helpers import data_dir, spark_rows
 from kestrel.plans import chat, collectors, courses, dispatch, keyed_log
+from kestrel.session import checkpoint_root
 from kestrel.streaming import jobs
 from kestrel.streaming.state import BatchTable, Ledger
 
@@ -21,6 +23,7 @@ CASES = [
     ("requests", "seq", jobs.ingest_requests, chat.ingest_requests),
     ("keyed_log", "offset", jobs.key_counts, keyed_log.key_counts),
     ("keyed_log", "offset", jobs.popular_keys, keyed_log.popular_keys),
+    ("keyed_log", "offset", jobs.compact_keyed_log, keyed_log.compact_keyed_log),
     ("keyed_log", "offset", jobs.ingest_keyed_log, keyed_log.decodable_records),
     ("keyed_log", "offset", jobs.threshold_printer, keyed_log.threshold_records),
     ("video_views", "timestamp", jobs.course_watch_time_windows, courses.course_watch_time_windows),
@@ -35,6 +38,7 @@ def _split(src: str, table: str, order: str, pieces: int, folder: str) -> list[s
     for i in range(pieces):
         path = f"{folder}/part-{i:03d}.parquet"
         pq.write_table(rows.slice(i * step, step), path)
+        os.utime(path, (1_700_000_000 + i,) * 2)  # a file stream reads the oldest file first
         paths.append(path)
     return paths
 
@@ -92,3 +96,50 @@ def test_at_most_once_loses_the_cut_batch_and_repeats_nothing(spark):
 def test_ledger_claims_once(spark):
     ledger = Ledger(spark, tempfile.mkdtemp(prefix="kestrel-ledger-"))
     assert ledger.claim(3) and not ledger.claim(3) and ledger.claim(4)
+
+
+def test_out_of_order_delivery_stops_the_job(spark):
+    src = data_dir("sf0.001")
+    feed = tempfile.mkdtemp(prefix="kestrel-feed-")
+    first, second = _split(src, "requests", "seq", 2, feed)
+    os.utime(first, (1_800_000_000,) * 2)
+    root = tempfile.mkdtemp(prefix="kestrel-root-")
+    with pytest.raises(Exception, match="was already processed"):
+        jobs.answer_requests_live(spark, src, root, source=jobs.table_stream(
+            spark, feed, "requests", glob="part-*.parquet", max_files=1))
+    assert BatchTable(spark, f"{root}/replies").batches() == [0]
+
+
+def test_rejected_readings_are_set_aside(spark):
+    src = data_dir("sf0.001")
+    root = tempfile.mkdtemp(prefix="kestrel-root-")
+    jobs.sensor_means_live(spark, src, root)
+    want = dispatch.quarantine_invalid_readings(spark, src)
+    got = BatchTable(spark, f"{root}/rejected").read().select(*want.columns)
+    assert spark_rows(got) == spark_rows(want)
+
+
+def test_old_state_versions_and_stage_tables_are_deleted(spark):
+    src = data_dir("sf0.001")
+    feed = tempfile.mkdtemp(prefix="kestrel-feed-")
+    _split(src, "dispatch_inbox", "seq", 5, feed)
+    root = tempfile.mkdtemp(prefix="kestrel-root-")
+    stages = glob.glob(f"{checkpoint_root(spark).removeprefix('file:')}/stage-*")
+    jobs.sensor_means_live(spark, src, root, source=jobs.table_stream(
+        spark, feed, "dispatch_inbox", glob="part-*.parquet", max_files=1))
+    assert sorted(os.listdir(f"{root}/sums")) == ["v=3", "v=4"]
+    assert glob.glob(f"{checkpoint_root(spark).removeprefix('file:')}/stage-*") == stages
+
+
+def test_counter_file_is_right_over_batches_and_a_restart(spark):
+    src = data_dir("sf0.001")
+    feed = tempfile.mkdtemp(prefix="kestrel-feed-")
+    pieces = _split(src, "requests", "seq", 3, tempfile.mkdtemp(prefix="kestrel-split-"))
+    root = tempfile.mkdtemp(prefix="kestrel-root-")
+    for batch in (pieces[:2], pieces[2:]):
+        for path in batch:
+            os.link(path, f"{feed}/{os.path.basename(path)}")
+        got = jobs.usage_counter_file(spark, src, root, source=jobs.table_stream(
+            spark, feed, "requests", glob="part-*.parquet", max_files=1))
+    assert spark_rows(got) == spark_rows(chat.usage_counter_file(spark, src))
+    assert os.path.isfile(f"{root}/counter")
