@@ -285,6 +285,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     ``component_id`` (the smallest id reachable over links) and ``kept``. NULL
     texts and texts without words are linked with nothing and are kept.
     """
+    tables.bound_batches(docs.sparkSession)
     similarity = percent / 100
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     marked = materialize(docs.mapInArrow(_sketch(width), SKETCHED))

@@ -194,6 +194,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, n: int = 4, text: str = "tex
     text: at piece ``at``, ``drop`` pieces are replaced by others. Empty and NULL
     texts have no pieces, score 0 and no alternatives.
     """
+    tables.bound_batches(docs.sparkSession)
     added = [c.split()[0] for c in ("pieces", "score", "alternatives")]
     others = [c for c in docs.columns if c not in added]
     edits = pa.list_(pa.struct({"score": pa.float64(), "edits": pa.list_(pa.struct({

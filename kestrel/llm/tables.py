@@ -7,6 +7,18 @@ from pyspark.sql import functions as F
 
 from kestrel.sources.tables import table_path
 
+_BATCH = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+def bound_batches(spark: SparkSession, rows: int = 1000) -> None:
+    """Hand at most ``rows`` rows at once to Python, for the rest of the session.
+
+    Executors hold whole batches of texts in memory outside the heap, and a batch
+    cannot exceed 2 GB. A lower setting of the session is kept.
+    """
+    if not 0 < int(spark.conf.get(_BATCH)) <= rows:
+        spark.conf.set(_BATCH, rows)
+
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))

@@ -196,6 +196,8 @@ def score(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
     and last token with the segment's log-odds. Empty and NULL texts get the
     base rate of texts without evidence and no passage.
     """
+    tables.bound_batches(docs.sparkSession)
+
     @F.udf(SCORE, useArrow=True)
     def run(body: str | None):
         evidence, passages = model.evidence(body)

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kestrel.llm import (html_text, language_model, mixing, nearest, neardup, pieces, sharding,
-                         topk, toxicity, warc)
+                         tables, topk, toxicity, warc)
 
 DOCS = "doc_id long, text string, source string"
 
@@ -142,3 +142,13 @@ def test_main_text_of_an_invented_page(spark):
     pages = spark.createDataFrame([(1, page), (2, None), (3, "")], "page_id long, html string")
     got = {r.page_id: r.text for r in html_text.extract(pages, html_text.train(pages)).collect()}
     assert got == {1: "A & B\nsome bold text that goes on", 2: "", 3: ""}
+
+
+def test_batches_of_texts_are_bounded(spark):
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    for held, want in (("10000", "1000"), ("0", "1000"), ("-1", "1000"), ("10", "10")):
+        spark.conf.set(setting, held)
+        tables.bound_batches(spark)
+        assert spark.conf.get(setting) == want
+    spark.conf.set(setting, before)
