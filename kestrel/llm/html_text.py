@@ -26,13 +26,26 @@ from pyspark.sql import functions as F
 
 from kestrel.llm import tables
 
+#: Attributes up to a slash that closes the tag; one that ends an unquoted value does not.
+CLOSED = r"(?:[^>\"'=]|=\s*(?:\"[^\"]*\"|'[^']*'|[^\s\"'>]+(?=\s)))*/"
+#: Raw text, which holds no tags, reaches to its closing tag or the end of the page.
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?\]\]>|<[!?][^>]*>"
-    r"|<(script|style|noscript|template|svg|iframe|textarea|select|object|math)\b.*?(?:</\1\s*>|\Z)"
+    r"|<(script|style|noscript|iframe|textarea)(?=[\s/>])(?!" + CLOSED + r">)"
+    r".*?(?:</\1(?=[\s/>])[^>]*>|\Z)"
     r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|([^<]+|<)", re.S | re.I)
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
-INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark "
-                   "q s samp small span strike strong sub sup time tt u var wbr".split())
+SELF_CLOSED = re.compile(CLOSED)
+#: Not shown in the page: skipped from the opening tag to its own closing tag, if it has one.
+UNSEEN = frozenset("script style noscript iframe textarea template svg select annotation "
+                   "annotation-xml".split())
+INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em embed font i img ins kbd label "
+                   "mark object param q s samp small span strike strong sub sup time tt u var wbr "
+                   "math maction menclose merror mfenced mfrac mi mmultiscripts mn mo mover mpadded "
+                   "mphantom mprescripts mroot mrow ms mspace msqrt mstyle msub msubsup msup mtable "
+                   "mtext munder munderover none semantics".split())
+#: These separate words inside a block.
+SPACES = frozenset("br mtr mtd".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Opening one of these ends an open element of the same kind.
 SELF_CLOSING = frozenset("p li dt dd tr td th option".split())
@@ -53,6 +66,26 @@ class Block:
     linked: float
 
 
+def seen_tokens(page: str) -> list[re.Match]:
+    """The page's tokens without elements that are not shown."""
+    out: list[re.Match] = []
+    opened: dict[str, list[int]] = {tag: [] for tag in UNSEEN}
+    for match in TOKEN.finditer(page):
+        tag = (match[3] or "").lower()
+        if tag not in UNSEEN:
+            out.append(match)
+        elif not match[2]:
+            if not SELF_CLOSED.fullmatch(match[4]):
+                opened[tag].append(len(out))
+        elif opened[tag]:
+            start = opened[tag].pop()
+            del out[start:]
+            for starts in opened.values():
+                while starts and starts[-1] > start:
+                    starts.pop()
+    return out
+
+
 def blocks_of(page: str | None) -> list[Block]:
     """The blocks with visible text, in page order; a block's white space is one space."""
     out: list[Block] = []
@@ -69,8 +102,9 @@ def blocks_of(page: str | None) -> list[Block]:
         parts.clear()
         linked = 0
 
-    for match in TOKEN.finditer(page or ""):
+    for match in seen_tokens(page or ""):
         _, end, tag, attributes, text = match.groups()
+        tag = tag and tag.lower()
         if text is not None:
             if not parts:
                 path = [label for name, label in stack if name not in INLINE]
@@ -80,8 +114,7 @@ def blocks_of(page: str | None) -> list[Block]:
             continue
         if tag is None:
             continue
-        tag = tag.lower()
-        if tag == "br":
+        if tag in SPACES:
             parts.append(" ")
             continue
         if tag not in INLINE:

@@ -144,6 +144,20 @@ def test_main_text_of_an_invented_page(spark):
     assert got == {1: "A & B\nsome bold text that goes on", 2: "", 3: ""}
 
 
+def _page_text(page):
+    return " ".join(b.text for b in html_text.blocks_of(page))
+
+
+def test_elements_that_are_not_shown_end_where_they_close():
+    """Invented pages with closed, self-closed and unclosed elements."""
+    for tag in ("<svg/>", "<math/>", "<object data=x>", "<select>", "<template>", "<svg-icon>",
+                '<script src="a.js"/>', "<iframe allowfullscreen />"):
+        assert _page_text(f"<p>one{tag} two<p>three<select><option>no</select>") == "one two three"
+    assert _page_text("<p>a<script src=/js/>no</script><svg><text>no</text></svg>b<style>no") == "ab"
+    assert _page_text("<p>sum <math><mi>x</mi><mo>+</mo><mn>1</mn></math> and "
+                      "<object><param name=a>shown</object>") == "sum x+1 and shown"
+
+
 def test_batches_of_texts_are_bounded(spark):
     setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
     before = spark.conf.get(setting)
