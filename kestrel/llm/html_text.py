@@ -37,7 +37,7 @@ TOKEN = re.compile(
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 SELF_CLOSED = re.compile(CLOSED)
 #: Not shown in the page: skipped from the opening tag to its own closing tag, if it has one.
-UNSEEN = frozenset("script style noscript iframe textarea template svg select annotation "
+UNSEEN = frozenset("script style noscript iframe textarea template svg select title annotation "
                    "annotation-xml".split())
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em embed font i img ins kbd label "
                    "mark object param q s samp small span strike strong sub sup time tt u var wbr "
@@ -46,6 +46,8 @@ INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em embed font i
                    "mtext munder munderover none semantics".split())
 #: These separate words inside a block.
 SPACES = frozenset("br mtr mtd".split())
+#: Any other element, and any text, ends an open head.
+IN_HEAD = frozenset("base basefont bgsound head html link meta".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Opening one of these ends an open element of the same kind.
 SELF_CLOSING = frozenset("p li dt dd tr td th option".split())
@@ -105,12 +107,15 @@ def blocks_of(page: str | None) -> list[Block]:
     for match in seen_tokens(page or ""):
         _, end, tag, attributes, text = match.groups()
         tag = tag and tag.lower()
+        if stack and stack[-1][0] == "head" and (
+                text.strip() if text is not None else tag and not end and tag not in IN_HEAD):
+            stack.pop()
+            parts.clear()
         if text is not None:
             if not parts:
                 path = [label for name, label in stack if name not in INLINE]
-            if not any(name in ("head", "title") for name, _ in stack):
-                parts.append(text)
-                linked += len(text) if any(name == "a" for name, _ in stack) else 0
+            parts.append(text)
+            linked += len(text) if any(name == "a" for name, _ in stack) else 0
             continue
         if tag is None:
             continue

@@ -158,6 +158,12 @@ def test_elements_that_are_not_shown_end_where_they_close():
                       "<object><param name=a>shown</object>") == "sum x+1 and shown"
 
 
+def test_head_ends_without_its_tags():
+    """Invented pages that leave out the closing tag of the head and the body tag."""
+    for rest in ("<p>text", "<div>text</div>", "text", "<h1>text</h1>"):
+        assert _page_text(f"<html><head><meta charset=a><title>no</title>\n{rest}") == "text"
+
+
 def test_batches_of_texts_are_bounded(spark):
     setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
     before = spark.conf.get(setting)
