@@ -16,6 +16,7 @@ import html
 import math
 import re
 import zlib
+from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -271,12 +272,17 @@ def fit(examples: list[tuple[np.ndarray, np.ndarray]], rounds: int = 10, rate: f
     return Labeller(tuple(values))
 
 
+def main_blocks(blocks: list[Block]) -> list[bool]:
+    """Which blocks the page's own ``article`` or ``main`` element marks as main text."""
+    return [any(p.split()[0] in ("article", "main") for p in b.path)
+            and not any(p.split()[0] in ("nav", "aside", "footer", "form") for p in b.path)
+            for b in blocks]
+
+
 def variants(page: str, rng: np.random.Generator, copies: int = 3) -> list[tuple]:
     """Training examples from a page with an ``article`` or ``main`` element, else none."""
     blocks = blocks_of(page)
-    truth = [any(p.split()[0] in ("article", "main") for p in b.path)
-             and not any(p.split()[0] in ("nav", "aside", "footer", "form") for p in b.path)
-             for b in blocks]
+    truth = main_blocks(blocks)
     inside = [b for b, t in zip(blocks, truth) if t]
     if not inside:
         return []
@@ -307,18 +313,49 @@ def variants(page: str, rng: np.random.Generator, copies: int = 3) -> list[tuple
     return out
 
 
+def teaching_pages(pages: DataFrame, most_pages: int) -> list[str]:
+    """Up to ``most_pages`` different pages that mark their main text, by lowest hash.
+
+    Only hashes are compared across tasks. A task parses a page only if its hash is
+    among the lowest so far.
+    """
+    marked = pages.select(F.xxhash64("html").alias("key"), "html").filter(
+        F.col("html").rlike(r"(?i)<(article|main)[\s/>]"))
+
+    def lowest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found: list[int] = []
+        for batch in batches:
+            for key, page in zip(batch.column(0).to_pylist(), batch.column(1)):
+                at = bisect_left(found, key)
+                if at < most_pages and found[at:at + 1] != [key] and any(
+                        main_blocks(blocks_of(page.as_py()))):
+                    found.insert(at, key)
+                    del found[most_pages:]
+        yield pa.RecordBatch.from_arrays([pa.array(found, pa.int64())], ["key"])
+
+    keys = [r["key"] for r in marked.mapInArrow(lowest, "key long").distinct().orderBy(
+        "key").limit(most_pages).collect()]
+
+    def once(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = set()
+        for batch in batches:
+            for i, key in enumerate(batch.column(0).to_pylist()):
+                if key not in seen:
+                    seen.add(key)
+                    yield batch.slice(i, 1)
+
+    chosen = marked.filter(F.col("key").isin(keys)).mapInArrow(once, marked.schema)
+    return sorted(r["html"] for r in chosen.dropDuplicates(["key"]).collect())
+
+
 def train(pages: DataFrame, most_pages: int = 200, seed: int = 7) -> Labeller:
-    """Fit a labeller on about ``most_pages`` pages, chosen by a hash of the text.
+    """Fit a labeller on at most ``most_pages`` pages, chosen by a hash of the text.
 
     Only pages with a semantic element for their article teach. If there are
     none, a small built-in page shows the usual containers.
     """
-    share = most_pages / max(1, pages.count())
-    chosen = pages.filter(F.col("html").isNotNull() & (
-        F.pmod(F.xxhash64("html"), F.lit(1 << 30)) < int(share * (1 << 30))))
     rng = np.random.default_rng(seed)
-    texts = sorted(r["html"] for r in chosen.select("html").collect())
-    examples = [e for t in texts for e in variants(t, rng)]
+    examples = [e for t in teaching_pages(pages, most_pages) for e in variants(t, rng)]
     sample = ("<html><body><nav><li>home</li></nav><article><h1>title of the page</h1>"
               "<p>some text of an article, a little longer than a menu entry</p></article>"
               "<footer>legal notes</footer></body></html>")

@@ -164,6 +164,17 @@ def test_head_ends_without_its_tags():
         assert _page_text(f"<html><head><meta charset=a><title>no</title>\n{rest}") == "text"
 
 
+def test_rare_marked_pages_all_teach(spark):
+    """Invented pages: many without an article, many copies of one, and a few others."""
+    plain = [f"<p>plain {i}<!-- <article> -->" for i in range(500)]
+    marked = [f"<article><p>marked {i}</article>" for i in range(6)]
+    pages = spark.createDataFrame([(p,) for p in [*plain, *marked, *marked[:1] * 300, None]],
+                                  "html string").repartition(3)
+    assert html_text.teaching_pages(pages, 10) == marked
+    few = html_text.teaching_pages(pages, 4)
+    assert len(few) == 4 and set(few) < set(marked)
+
+
 def test_batches_of_texts_are_bounded(spark):
     setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
     before = spark.conf.get(setting)
