@@ -25,15 +25,31 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return toxicity.score(docs, model).filter("score < 0.5").select(*docs.columns)
 
 
+def number_documents(docs: DataFrame) -> DataFrame:
+    """Add ``row``, a number in the order of ids that differs where id or text differ.
+
+    It is the id itself unless different texts share one.
+    """
+    marked = docs.withColumn("mark", F.xxhash64("text"))
+    texts = marked.select("doc_id", "mark").distinct()
+    if texts.groupBy("doc_id").count().filter("count > 1").isEmpty():
+        return docs.withColumn("row", F.col("doc_id"))
+    numbers = materialize(texts.orderBy("doc_id", "mark").withColumn(
+        "row", F.monotonically_increasing_id()))
+    return materialize(marked.join(numbers, ["doc_id", "mark"]).select(*docs.columns, "row"))
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group that shares 80 % of its five-word shingles.
 
-    Rows that repeat an id are one document. Rows without an id cannot be
+    Rows that repeat both id and text are one document. Rows without an id cannot be
     grouped and are kept.
     """
-    known = docs.filter(F.col("doc_id").isNotNull())
-    kept = neardup.near_duplicates(known, width=5, percent=80).filter("kept").select("doc_id")
-    return (known.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    known = number_documents(docs.filter(F.col("doc_id").isNotNull()))
+    rows = known.select(F.col("row").alias("doc_id"), "text")
+    kept = neardup.near_duplicates(rows, width=5, percent=80).filter("kept").select(
+        F.col("doc_id").alias("row"))
+    return (known.join(kept, "row", "left_semi").dropDuplicates(["row"])
             .select(*docs.columns).unionByName(docs.filter(F.col("doc_id").isNull())))
 
 

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from kestrel.llm import (html_text, language_model, mixing, nearest, neardup, pieces, sharding,
                          tables, topk, toxicity, warc)
 
@@ -46,6 +47,15 @@ def test_near_duplicates_equal_brute_force(docs):
     assert {i: r.n_shingles for i, r in got.items()} == {i: len(s) for i, s in sets.items()}
 
 
+def test_different_texts_of_one_id_are_kept(spark):
+    """Invented texts: id 2 has a copy of the first text and one of its own, stored twice."""
+    first, own = (" ".join(f"{c}{i}" for i in range(30)) for c in "ab")
+    rows = [(1, first), (2, first), (2, own), (2, own), (None, own)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    assert Counter((r.doc_id, r.text) for r in got) == Counter([(1, first), (2, own), (None, own)])
+
+
 def test_shards_are_even_and_gapless(docs):
     placed = sharding.shard(sharding.with_key(docs), 4, tolerance=0.01).collect()
     assert len(placed) == len(_texts())
