@@ -9,8 +9,12 @@ context and next class in the training texts, so training sees the whole corpus
 and takes the expectation over noise in closed form, as matrix products over
 the class table. Scores are then normalised, and the models are averaged.
 
-Inside a class, a word has its share of the class's counts. Words never seen in
-training are one common event, whose share is estimated by Good and Turing's
+Inside a class, a word starts from its share of the class's counts. Every frequent
+word also has a vector of its own for each distance, which raises or lowers this
+share by context; the shares are normalised again within the class. With ever more
+noise words per real word, the training objective needs of the corpus only the sum
+of the context vectors before each word. Spark adds these up and fits the words in
+parallel. Words never seen in training are one common event, whose share is estimated by Good and Turing's
 rule from the words seen once.
 """
 
@@ -37,6 +41,12 @@ HEAD = 1 << 18
 #: Classes of one word each, and classes of word endings.
 SINGLE, ENDINGS = 512, 32
 CLASSES = SINGLE + ENDINGS
+#: Words seen so often in training have vectors of their own; length of these vectors.
+FREQUENT, OWN_SIZE = 8, 16
+#: Numbers in a context vector that only tell contexts apart.
+CODE = 6
+#: Context vectors are multiples of one part in so many, so tasks add and send whole numbers.
+GRID = 16
 #: Weights of the models for the last word, the one before it, and so on.
 WEIGHTS = (0.5, 0.3, 0.2)
 #: Texts that one step of a task turns into arrays.
@@ -182,26 +192,155 @@ def fit(pairs: np.ndarray, size: int = 48, noise: float = 8.0, steps: int = 300,
     return odds / odds.sum(1, keepdims=True)
 
 
+def context_vectors(odds: np.ndarray) -> np.ndarray:
+    """A constant, the main directions in which contexts differ in the next class, and a code.
+
+    The random code separates contexts that the same classes follow.
+    """
+    logs = np.log(odds)
+    left, _, _ = np.linalg.svd(logs - logs.mean(0), full_matrices=False)
+    scaled = np.clip(left[:, :OWN_SIZE - 1 - CODE] * np.sqrt(len(left)), -4, 4)
+    code = np.random.default_rng(9).uniform(-1.7, 1.7, (len(left), CODE))
+    whole = np.round(GRID * np.hstack([np.ones((len(left), 1)), scaled, code]))
+    return (whole / GRID).astype(np.float32)
+
+
+def fit_words(sums: np.ndarray, expected: np.ndarray, context: np.ndarray,
+              steps: int = 12, ridge: float = 4.0) -> np.ndarray:
+    """Vectors of words from the sums of the context vectors before them.
+
+    ``expected`` (word x context) is how often each word would follow each context
+    if it had the same share of its class everywhere. Newton steps, kept short.
+    """
+    expected = expected.astype(np.float32)
+    size = context.shape[1]
+    squares = (context[:, :, None] * context[:, None]).reshape(len(context), -1)
+    values = np.zeros((len(sums), size), np.float32)
+    for _ in range(steps):
+        now = expected * np.exp(np.clip(values @ context.T, -20, 20))
+        bend = (now @ squares).reshape(-1, size, size) + ridge * np.eye(size, dtype=np.float32)
+        move = np.linalg.solve(bend, (sums - now @ context - ridge * values)[:, :, None])[:, :, 0]
+        longest = np.abs(move @ context.T).max(1, keepdims=True)
+        values += move / np.maximum(longest, 1)
+        if longest.max() < 1e-3:
+            break
+    return values
+
+
+def word_vectors(texts: DataFrame, vocabulary: Vocabulary, pairs: np.ndarray,
+                 context: np.ndarray, share: np.ndarray, block: int = 64) -> np.ndarray:
+    """Word x distance x size, for the words at positions ``SINGLE`` and up in ``share``."""
+    count, width = len(share), len(WEIGHTS) * OWN_SIZE
+    out = np.zeros((count, len(WEIGHTS), OWN_SIZE), np.float16)
+    if not count:
+        return out
+    blocks = -(-count // block)
+    kinds = vocabulary.classes[SINGLE:SINGLE + count]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((width, count), np.float32)
+        held: list[tuple[np.ndarray, np.ndarray]] = []
+
+        def add_up() -> None:
+            if held:
+                word = np.concatenate([w for w, _ in held])
+                back = np.concatenate([b for _, b in held], 1)
+                for i in range(width):
+                    d, k = divmod(i, OWN_SIZE)
+                    sums[i] += np.bincount(word, GRID * context[d, :, k][back[d]], count)
+                held.clear()
+
+        for batch in batches:
+            for i in range(0, batch.num_rows, STEP):
+                at, classes, starts, _, _ = vocabulary.encode(
+                    batch.column(0).slice(i, STEP).to_pylist())
+                own = np.flatnonzero((at >= SINGLE) & (at < SINGLE + count))
+                back = np.stack([b[own] for b in contexts(classes, starts)]).astype(np.int16)
+                held.append((at[own] - SINGLE, back))
+                if sum(len(w) for w, _ in held) > 1 << 20:
+                    add_up()
+        add_up()
+        used = np.flatnonzero(sums[0])
+        for i in range(0, len(used), 1 << 14):
+            part = used[i:i + (1 << 14)]
+            whole = sums[:, part].T.astype(np.int64)
+            bits = np.searchsorted([1 << 7, 1 << 15, 1 << 31], np.abs(whole).max(1), "right")
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(part % blocks), pa.array(part),
+                 pa.array([row.astype(f"i{1 << b}").tobytes() for row, b in zip(whole, bits.tolist())],
+                          pa.binary())],
+                ["block", "word", "vector"])
+
+    def fit_block(table: pa.Table) -> pa.Table:
+        word, place = np.unique(table.column("word").to_numpy(), return_inverse=True)
+        sums = np.zeros((len(word), width))
+        for i, row in zip(place, table.column("vector").to_pylist()):
+            sums[i] += np.frombuffer(row, f"i{len(row) // width}")
+        sums /= GRID
+        found = np.hstack([
+            fit_words(sums[:, d * OWN_SIZE:(d + 1) * OWN_SIZE],
+                      share[word, None] * pairs[d][:, kinds[word]].T, context[d])
+            for d in range(len(WEIGHTS))]).astype(np.float16)
+        return pa.table({"word": word, "vector": pa.array([v.tobytes() for v in found], pa.binary())})
+
+    fitted = texts.mapInArrow(run, "block long, word long, vector binary").groupBy(
+        "block").applyInArrow(fit_block, "word long, vector binary").toArrow()
+    for word, row in zip(fitted.column("word").to_pylist(), fitted.column("vector")):
+        out[word] = np.frombuffer(row.as_py(), np.float16).reshape(out.shape[1:])
+    return out
+
+
+def class_sums(vectors: np.ndarray, context: np.ndarray, share: np.ndarray,
+               kinds: np.ndarray) -> np.ndarray:
+    """Distance x context x class: what the shares of a class's words add up to."""
+    out = np.ones((len(WEIGHTS), CLASSES + 1, CLASSES))
+    for i in range(0, len(share), 4096):
+        part = slice(i, i + 4096)
+        member = np.zeros((len(share[part]), CLASSES))
+        member[np.arange(len(member)), kinds[part]] = share[part]
+        for d in range(len(WEIGHTS)):
+            out[d] += np.expm1(context[d] @ vectors[part, d].astype(np.float32).T) @ member
+    return out
+
+
 @dataclass(frozen=True)
 class Model:
     """``next_class``: distance x context x class, times the distance's weight.
 
+    ``next_word``: the same, divided by the sum of the shares in the class;
+    ``context`` and ``vectors``: their product is the log of what a context makes of
+    the share of a frequent word, the first of which is at position ``SINGLE``.
     ``known``: log10 of what turns a word's count into its share of its class;
     ``unseen``: distance x context, the probability of any unseen word.
     """
 
     vocabulary: Vocabulary
     next_class: np.ndarray
+    next_word: np.ndarray
+    context: np.ndarray
+    vectors: np.ndarray
     known: np.ndarray
     unseen: np.ndarray
 
+    def odds(self, at: np.ndarray, classes: np.ndarray, back: list[np.ndarray]) -> np.ndarray:
+        """Log10 probability of each word, but for its count and ``known``."""
+        own = np.flatnonzero((at >= SINGLE) & (at < SINGLE + len(self.vectors)))
+        vectors = self.vectors[at[own] - SINGLE].astype(np.float32)
+        total = np.zeros(len(at))
+        for d, b in enumerate(back):
+            odds = self.next_word[d][b, classes]
+            odds[own] *= np.exp(np.einsum("ij,ij->i", vectors[:, d], self.context[d][b[own]]))
+            total += odds
+        return np.log10(total)
+
 
 def train(texts: DataFrame) -> tuple[Model, DataFrame]:
     """Fit the model on all rows of the one-column ``texts``; also returns the word counts."""
     counts = materialize(count_words(texts))
     vocab = vocabulary(counts)
     pairs = count_pairs(texts, vocab)
-    next_class = np.stack([w * fit(p) for w, p in zip(WEIGHTS, pairs)])
+    fitted = [fit(p) for p in pairs]
+    next_class = np.stack([w * f for w, f in zip(WEIGHTS, fitted)])
     tail = F.crc32(F.expr("substring(token, greatest(length(token) - 1, 1), 2)")) % ENDINGS
     total, once = np.zeros(ENDINGS), np.zeros(ENDINGS)
     single = [w for w, i in vocab.position.items() if i < SINGLE]
@@ -211,7 +350,13 @@ def train(texts: DataFrame) -> tuple[Model, DataFrame]:
     missing = np.clip((once + 0.5) / (total + 1.0), 1e-9, 0.9)
     known = np.zeros(CLASSES)
     known[SINGLE:] = np.log10((1 - missing) / np.maximum(total, 1))
-    return Model(vocab, next_class, known, next_class[:, :, SINGLE:] @ missing), counts
+    context = np.stack([context_vectors(f) for f in fitted])
+    frequent = slice(SINGLE, max(SINGLE, int((vocab.counts >= FREQUENT).sum())))
+    kinds = vocab.classes[frequent]
+    share = vocab.counts[frequent] / total[kinds - SINGLE]
+    vectors = word_vectors(texts, vocab, pairs, context, share)
+    next_word = next_class / class_sums(vectors, context, share, kinds)
+    return Model(vocab, next_class, next_word, context, vectors, known, next_class[:, :, SINGLE:] @ missing), counts
 
 
 SCORED = ("row long, n_tokens long, n_known long, base double, score double, "
@@ -237,8 +382,7 @@ def score(docs: DataFrame, model: Model, counts: DataFrame, text: str = "text")
                 part = batch.slice(i, STEP)
                 at, classes, starts, rare, rare_words = vocab.encode(part.column(1).to_pylist())
                 back = contexts(classes, starts)
-                odds = np.log10(sum(m[b, classes] for m, b in zip(model.next_class, back)))
-                odds += model.known[classes]
+                odds = model.odds(at, classes, back) + model.known[classes]
                 unseen = np.log10(sum(u[b[rare]] for u, b in zip(model.unseen, back)))
                 rare_odds = odds[rare]
                 grouped = odds + np.where(classes >= SINGLE, own[at], 0.0)

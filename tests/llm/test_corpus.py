@@ -133,6 +133,27 @@ def test_language_model_is_normalised_and_base_is_exact(docs):
         assert row.base_score == pytest.approx(sum(np.log10((seen[w] + 1) / total) for w in words))
 
 
+def test_less_frequent_words_depend_on_their_context(spark):
+    """Invented texts: words of one ending and count follow either "left" or "right"."""
+    rnd = np.random.default_rng(3)
+    filler = [f"f{i}" for i in range(language_model.SINGLE)] * 30
+    rows = [(" ".join(rnd.permutation(filler)),)]
+    rows += [(f"{side} {side}{i}zz",) for side in ("left", "right") for i in range(9)] * 20
+    model, counts = language_model.train(spark.createDataFrame(rows, "text string"))
+    asked = spark.createDataFrame([(a, b, f"{a} {b}3zz") for a in ("left", "right")
+                                   for b in ("left", "right")], "a string, b string, text string")
+    got = {(r.a, r.b): r.score for r in language_model.score(asked, model, counts).collect()}
+    assert got["left", "left"] > got["left", "right"] + 0.3
+    assert got["right", "right"] > got["right", "left"] + 0.3
+    at = np.arange(language_model.SINGLE, len(model.vocabulary.position))
+    kinds = model.vocabulary.classes[at]
+    for context in range(0, language_model.CLASSES + 1, 60):
+        odds = 10 ** model.odds(at, kinds, [np.full(len(at), context)] * 3)
+        shares = odds * model.vocabulary.counts[at] * 10 ** model.known[kinds]
+        plain = model.next_class[:, context, kinds].sum(0) * model.vocabulary.counts[at]
+        assert shares.sum() == pytest.approx((plain * 10 ** model.known[kinds]).sum(), rel=1e-4)
+
+
 def test_toxicity_learns_marked_words(spark):
     """Invented texts: every third holds a made-up insult."""
     rnd = np.random.default_rng(6)
