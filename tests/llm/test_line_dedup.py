@@ -1,7 +1,9 @@
 """Shared-line removal against a plain loop over small invented documents."""
 
+import duckdb
 import pytest
 
+from helpers import assert_same, data_dir
 from kestrel.llm import line_dedup
 
 NOTICE = "All rights reserved by the publisher"
@@ -61,3 +63,10 @@ def test_thresholds(spark, min_length, min_docs):
 
 def test_no_documents(spark):
     assert line_dedup.drop_shared_lines(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_documents_table_equals_sql(spark, folder):
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW documents AS FROM read_parquet('{data_dir(folder)}/documents.parquet')")
+    assert_same(line_dedup.deduplicated_lines(spark, data_dir(folder)), con, line_dedup.DEDUPLICATED_LINES_SQL)
