@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.llm import tables
+from kestrel.session import materialize
 
 #: White space that does not count at the ends of a line.
 BLANKS = " \t\n\v\f\r"
@@ -61,9 +62,11 @@ def drop_shared_lines(docs: DataFrame, min_length: int = 20, min_docs: int = 3,
              .filter(F.length("__key") >= min_length)
              .select("__id", "__row", "__at", F.xxhash64("__key").alias("__h"),
                      F.xxhash64(F.lit(1), "__key").alias("__i")))
-    shared = (keyed.select("__h", "__i", "__id").distinct()
-              .groupBy("__h", "__i").agg(F.count(F.lit(1)).alias("__docs"), F.max("__id").alias("__keeper"))
-              .filter(F.col("__docs") >= min_docs).drop("__docs"))
+    # A written table has an exchange of its own in the join, so Spark can split a very common line.
+    shared = materialize(
+        keyed.select("__h", "__i", "__id").distinct()
+        .groupBy("__h", "__i").agg(F.count(F.lit(1)).alias("__docs"), F.max("__id").alias("__keeper"))
+        .filter(F.col("__docs") >= min_docs).drop("__docs"))
     dropped = (keyed.join(shared, ["__h", "__i"])
                .filter(~F.col("__id").eqNullSafe(F.col("__keeper")))
                .groupBy("__id", "__row").agg(F.collect_set("__at").alias("__dropped")))
@@ -87,15 +90,15 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 #: The same result in SQL for DuckDB.
 DEDUPLICATED_LINES_SQL = r"""
 WITH l AS (SELECT doc_id, unnest(string_split(coalesce(text, ''), chr(10))) AS line,
-                  generate_subscripts(string_split(coalesce(text, ''), chr(10)), 1) AS at
+                  generate_subscripts(string_split(coalesce(text, ''), chr(10)), 1) AS pos
            FROM documents),
-k AS (SELECT doc_id, at, line, translate(regexp_replace(line, '^[ \t\n\v\f\r]+|[ \t\n\v\f\r]+$', '', 'g'),
-                                         'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS key
+keyed AS (SELECT doc_id, pos, line, translate(regexp_replace(line, '^[ \t\n\v\f\r]+|[ \t\n\v\f\r]+$', '', 'g'),
+                                         'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS k
       FROM l),
-s AS (SELECT key, max(doc_id) AS keeper FROM k WHERE length(key) >= 20
-      GROUP BY key HAVING count(DISTINCT doc_id) >= 3),
-m AS (SELECT doc_id, at, line, keeper IS NOT NULL AND keeper <> doc_id AS gone FROM k LEFT JOIN s USING (key))
+s AS (SELECT k, max(doc_id) AS keeper FROM keyed WHERE length(k) >= 20
+      GROUP BY k HAVING count(DISTINCT doc_id) >= 3),
+m AS (SELECT doc_id, pos, line, keeper IS NOT NULL AND keeper <> doc_id AS gone FROM keyed LEFT JOIN s USING (k))
 SELECT doc_id, count(*) AS n_lines, count(*) FILTER (gone) AS n_dropped,
-       sha256(coalesce(string_agg(line, chr(10) ORDER BY at) FILTER (NOT gone), '')) AS kept_sha256
+       sha256(coalesce(string_agg(line, chr(10) ORDER BY pos) FILTER (NOT gone), '')) AS kept_sha256
 FROM m GROUP BY doc_id
 """
