@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.operators import series as ops
+from kestrel.operators import sweep
 from kestrel.operators.ordering import order_span
 from kestrel.sources.tables import load_table
 
@@ -195,3 +196,28 @@ SELECT collector_id, count(*) AS senders,
        CAST(coalesce(sum(received) FILTER (WHERE rk > 10), 0) AS BIGINT) AS refused_readings
 FROM k GROUP BY collector_id
 """
+
+
+def collector_outage_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per collector and minute: sensors in an open outage and the readings they hold back."""
+    readings, span = _readings(spark, data_dir)
+    return sweep.outage_minutes(readings, span)
+
+
+COLLECTOR_OUTAGE_MINUTES_SQL = """
+WITH u AS (
+  SELECT *, epoch_us(ts) // 60000000 AS m,
+         sum(CASE WHEN reachable THEN 1 ELSE 0 END) OVER (PARTITION BY sensor_addr ORDER BY seq) AS r
+  FROM field_readings),
+b AS (SELECT *, CASE WHEN reachable THEN 0 ELSE least(10, count(*) FILTER (NOT reachable) OVER (
+        PARTITION BY sensor_addr, r ORDER BY seq)) END AS held FROM u),
+state AS (SELECT * FROM b QUALIFY row_number() OVER (PARTITION BY sensor_addr, m ORDER BY ts DESC, seq DESC) = 1),
+present AS (SELECT DISTINCT collector_id, m FROM u),
+pairs AS (SELECT p.collector_id, p.m, s.sensor_addr FROM present p
+          JOIN (SELECT DISTINCT collector_id, sensor_addr FROM u) s USING (collector_id)),
+cur AS (SELECT p.collector_id, p.m, s.reachable, s.held FROM pairs p ASOF JOIN state s
+        ON p.sensor_addr = s.sensor_addr AND p.m >= s.m WHERE s.collector_id = p.collector_id)
+SELECT p.collector_id, make_timestamp(p.m * 60000000) AS minute_start,
+       count(*) FILTER (NOT reachable) AS open_outages, CAST(coalesce(sum(held), 0) AS BIGINT) AS buffered_readings
+FROM present p LEFT JOIN cur USING (collector_id, m) GROUP BY ALL
+"""
