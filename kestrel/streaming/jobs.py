@@ -10,7 +10,8 @@ taken under the session's shared checkpoint directory.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,13 +20,13 @@ from pyspark.sql import types as T
 from kestrel.operators import courses as course_ops
 from kestrel.operators import keyed as keyed_ops
 from kestrel.operators import requests as request_ops
-from kestrel.operators.assignment import split_invalid
 from kestrel.session import scratch_path, temporary_stages
 from kestrel.sources import keyed_log as codec
 from kestrel.sources.csv import read_csv_table
 from kestrel.sources.tables import SCHEMAS, load_table
-from kestrel.streaming import collector_live, dispatch_live, requests_live
-from kestrel.streaming.state import BatchTable, Ledger, OrderGuard, VersionedTable, latest_per_key
+from kestrel.streaming import keyed, requests_live
+from kestrel.streaming.state import (BatchTable, Ledger, OrderGuard, VersionedTable, hadoop_fs,
+                                      latest_per_key)
 
 
 def table_stream(spark: SparkSession, folder: str, table: str, glob: str | None = None,
@@ -72,6 +73,29 @@ def _foreach(stream: DataFrame, fn: Callable[[DataFrame, int], None], root: str,
     _run(stream.writeStream.outputMode(mode).foreachBatch(once), f"{root}/checkpoint")
 
 
+ROCKSDB = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+@contextmanager
+def _settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """Session settings for the queries that start in the block."""
+    before = {k: spark.conf.get(k, None) for k in values}
+    for k, v in values.items():
+        spark.conf.set(k, v)
+    try:
+        yield
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+
+
 def _stream_arg(spark, data_dir, table, source):
     return source if source is not None else table_stream(spark, data_dir, table)
 
@@ -254,38 +278,42 @@ KEY_COUNTS = T.StructType([T.StructField("key_text", T.StringType()),
                            T.StructField("records", T.LongType())])
 
 
-def _merge_counts(table: VersionedTable, df: DataFrame, bid: int) -> DataFrame:
-    # A union and a grouping merge the counts; grouping keeps the NULL key as one key.
-    batch = keyed_ops.key_counts(_decoded(df))
-    merged = (table.before(bid).unionByName(batch)
-              .groupBy("key_text").agg(F.sum("records").alias("records")))
-    table.write(merged, bid)
-    return table.before(bid + 1)
+def _count_keys(spark: SparkSession, data_dir: str, root: str, source: DataFrame | None,
+                write: Callable[[DataFrame, int], None]) -> None:
+    """Count records per key in Spark's state store; ``write`` gets the counts that a batch changed."""
+    counts = keyed_ops.key_counts(_decoded(_stream_arg(spark, data_dir, "keyed_log", source)))
+    with _settings(spark, ROCKSDB):
+        _foreach(counts, write, root, mode="update")
 
 
 def key_counts(spark: SparkSession, data_dir: str, root: str | None = None,
                source: DataFrame | None = None) -> DataFrame:
-    """Records per key text, merged into a stored table after every micro-batch."""
+    """Records per key text over the log so far, read from the state that the stream keeps."""
     root = _root(spark, "key-counts", root)
-    table = VersionedTable(spark, f"{root}/counts", KEY_COUNTS)
-    _foreach(_stream_arg(spark, data_dir, "keyed_log", source),
-             lambda df, bid: _merge_counts(table, df, bid), root)
-    return table.latest()
+    _count_keys(spark, data_dir, root, source,
+                lambda df, bid: df.write.format("noop").mode("append").save())
+    counts = spark.read.format("statestore").load(f"{root}/checkpoint").select("key.*", "value.*")
+    return counts.toDF(*KEY_COUNTS.names)
 
 
 def popular_keys(spark: SparkSession, data_dir: str, root: str | None = None,
                  source: DataFrame | None = None) -> DataFrame:
-    """After every micro-batch, the keys tied at the highest count so far."""
+    """After every micro-batch, the keys tied at the highest count so far.
+
+    Counts only grow, so the new leaders are among the last ones and the keys of the batch.
+    """
     root = _root(spark, "popular-keys", root)
-    table = VersionedTable(spark, f"{root}/counts", KEY_COUNTS)
     leaders = BatchTable(spark, f"{root}/leaders")
 
     def step(df: DataFrame, bid: int) -> None:
-        counts = _merge_counts(table, df, bid)
-        leaders.write(keyed_ops.top_keys(counts), bid)
+        for last in [b for b in leaders.batches() if b < bid][-1:]:
+            df = df.unionByName(leaders.read_batch(last)).groupBy("key_text").agg(
+                F.max("records").alias("records"))
+        leaders.write(keyed_ops.top_keys(df), bid)
 
-    _foreach(_stream_arg(spark, data_dir, "keyed_log", source), step, root)
-    return keyed_ops.top_keys(table.latest())
+    _count_keys(spark, data_dir, root, source, step)
+    done = leaders.batches()
+    return leaders.read_batch(done[-1]) if done else spark.createDataFrame([], KEY_COUNTS)
 
 
 LOG_END = T.StructType([T.StructField("topic", T.StringType()),
@@ -321,117 +349,146 @@ def compact_keyed_log(spark: SparkSession, data_dir: str, root: str | None = Non
     return table.latest().filter(F.col("value").isNotNull())
 
 
-# ---------------------------------------------------------------- dispatch
+# ---------------------------------------------------------------- keyed state
 
+MARKS = T.StructType([T.StructField("seq", T.LongType())])
+#: Greater than any sequence number: a mark that tells that the input is complete.
+END = 1 << 52
 
-def _dispatch_state(spark: SparkSession, root: str):
-    return (VersionedTable(spark, f"{root}/dispatchers", dispatch_live.DISPATCHERS),
-            VersionedTable(spark, f"{root}/registrations", dispatch_live.REGISTRATIONS),
-            VersionedTable(spark, f"{root}/sums", dispatch_live.SUMS))
 
+def _keyed_run(spark: SparkSession, source: DataFrame, step: Callable[[DataFrame], DataFrame],
+               write: Callable[[DataFrame, int], None], root: str, delay: int, finish: bool) -> None:
+    """Run ``step`` on the rows of ``source`` in ``seq`` order, with its state per key.
 
-def _dispatch_run(spark: SparkSession, data_dir: str, root: str, source: DataFrame | None):
-    disp, regs, sums = _dispatch_state(spark, root)
-    out = BatchTable(spark, f"{root}/means")
-    rejected = BatchTable(spark, f"{root}/rejected")
+    Rows may arrive up to ``delay`` numbers out of order, so the last ones wait for the next
+    run. ``finish`` lets them go: the input is complete, and rows of later runs are late.
+    """
+    marks = f"{root}/marks"
+    if not hadoop_fs(spark, marks)[0].exists(hadoop_fs(spark, marks)[1]):
+        spark.createDataFrame([], MARKS).write.parquet(marks)
+    ordered = keyed.in_order(source, spark.readStream.schema(MARKS).parquet(marks), delay)
+    with _settings(spark, ROCKSDB):
+        _foreach(step(ordered), write, root)
+        if finish and delay:
+            spark.createDataFrame([(END,)], MARKS).write.mode("append").parquet(marks)
+            _foreach(step(ordered), write, root)
+
+
+def _state_table(spark: SparkSession, root: str, name: str, schema: T.StructType) -> DataFrame:
+    """The entries of a map that a live step keeps for each key, with ``schema``'s columns.
+
+    Key columns come first, in the order of grouping key, map key and value.
+    """
+    checkpoint = f"{root}/checkpoint"
+    found = (spark.read.format("state-metadata").load(checkpoint)
+             .filter(F.col("operatorProperties").contains(f'"{name}"')).select("operatorId").first())
+    rows = (spark.read.format("statestore").option("operatorId", found["operatorId"])
+            .option("stateVarName", name).load(checkpoint))
+    flat = rows.select("key.*", "user_map_key.*", "user_map_value.*")
+    return flat.select(*[F.col(c).cast(f.dataType).alias(f.name) for c, f in zip(flat.columns, schema.fields)])
 
-    def step(df: DataFrame, bid: int) -> None:
-        assigned, means, d2, r2, s2 = dispatch_live.step(df, disp.before(bid), regs.before(bid),
-                                                         sums.before(bid))
-        out.write(means, bid)
-        rejected.write(split_invalid(assigned)[1], bid)
-        disp.write(d2, bid)
-        regs.write(r2, bid)
-        sums.write(s2, bid)
-
-    _foreach(_stream_arg(spark, data_dir, "dispatch_inbox", source), step, root,
-             in_order_of="seq")
-    return out, regs
 
+# ---------------------------------------------------------------- dispatch
+
+
+REGISTRATIONS = T.StructType([T.StructField("dispatcher_id", T.LongType()),
+                              T.StructField("sensor_id", T.LongType()),
+                              T.StructField("bucket", T.IntegerType()),
+                              T.StructField("first_seq", T.LongType()),
+                              T.StructField("balanced_readings", T.LongType())])
+BUCKET_MEANS = T.StructType([T.StructField("seq", T.LongType()),
+                             T.StructField("dispatcher_id", T.LongType()),
+                             T.StructField("sensor_id", T.LongType()),
+                             T.StructField("bucket", T.IntegerType()),
+                             T.StructField("temperature", T.IntegerType()),
+                             T.StructField("running_mean", T.DoubleType()),
+                             T.StructField("running_count", T.LongType())])
 
-MEANS_COLUMNS = ["seq", "dispatcher_id", "sensor_id", "bucket", "temperature", "running_mean",
-                 "running_count"]
+
+def _dispatch_run(spark: SparkSession, data_dir: str, root: str, source: DataFrame | None,
+                  delay: int, finish: bool) -> BatchTable:
+    out, rejected, late = (BatchTable(spark, f"{root}/{name}") for name in ("means", "rejected", "late"))
+
+    def write(df: DataFrame, bid: int) -> None:
+        reason = F.col("reason")
+        out.write(df.filter(reason.isNull()).select(*BUCKET_MEANS.names), bid)
+        rejected.write(df.filter(reason.isNotNull() & (reason != keyed.LATE)).select(
+            "seq", "dispatcher_id", "sensor_id", "temperature", "policy", "bucket", "reason"), bid)
+        late.write(df.filter(reason == keyed.LATE).select(*SCHEMAS["dispatch_inbox"].names, "reason"), bid)
+
+    _keyed_run(spark, _stream_arg(spark, data_dir, "dispatch_inbox", source), keyed.dispatcher_stream,
+               write, root, delay, finish)
+    return out
 
 
 def sensor_means_live(spark: SparkSession, data_dir: str, root: str | None = None,
-                      source: DataFrame | None = None) -> DataFrame:
+                      source: DataFrame | None = None, delay: int = 0, finish: bool = False) -> DataFrame:
     """Bucketed running means from the mailbox stream, with carried cursor,
     registrations and bucket sums.
 
-    Rejected readings go to the ``rejected`` table under ``root``, with the reason.
+    Rejected readings go to the ``rejected`` table under ``root``, with the reason, and
+    rows that arrive more than ``delay`` numbers late to the table ``late``. With a
+    ``delay`` the last rows wait for the next run, unless ``finish`` tells that none will come.
     """
     root = _root(spark, "sensor-means-live", root)
-    out, _ = _dispatch_run(spark, data_dir, root, source)
-    schema = T.StructType([T.StructField("seq", T.LongType()),
-                           T.StructField("dispatcher_id", T.LongType()),
-                           T.StructField("sensor_id", T.LongType()),
-                           T.StructField("bucket", T.IntegerType()),
-                           T.StructField("temperature", T.IntegerType()),
-                           T.StructField("running_mean", T.DoubleType()),
-                           T.StructField("running_count", T.LongType())])
-    return out.read(schema).select(*MEANS_COLUMNS)
+    return _dispatch_run(spark, data_dir, root, source, delay, finish).read(BUCKET_MEANS).drop("batch")
 
 
 def sensor_bucket_table(spark: SparkSession, data_dir: str, root: str | None = None,
                         source: DataFrame | None = None) -> DataFrame:
-    """Sensors registered under the balanced policy, merged after every micro-batch."""
+    """Sensors registered under the balanced policy, as the live dispatchers keep them."""
     root = _root(spark, "sensor-bucket-table", root)
-    _, regs = _dispatch_run(spark, data_dir, root, source)
-    return regs.latest()
+    _dispatch_run(spark, data_dir, root, source, 0, False)
+    return _state_table(spark, root, "sensors", REGISTRATIONS)
 
 
 # ---------------------------------------------------------------- collectors
 
 
-def _collector_state(spark: SparkSession, root: str):
-    return (VersionedTable(spark, f"{root}/sensors", collector_live.SENSORS),
-            VersionedTable(spark, f"{root}/admitted", collector_live.ADMITTED),
-            VersionedTable(spark, f"{root}/tail", collector_live.TAIL))
+ADMITTED = T.StructType([T.StructField("collector_id", T.LongType()),
+                         T.StructField("sensor_addr", T.StringType()),
+                         T.StructField("admit_rank", T.LongType()),
+                         T.StructField("first_seq", T.LongType()),
+                         T.StructField("received", T.LongType())])
+COLLECTOR_MEANS = T.StructType([T.StructField("collector_id", T.LongType()),
+                                T.StructField("seq", T.LongType()),
+                                T.StructField("part", T.IntegerType()),
+                                T.StructField("sensor_addr", T.StringType()),
+                                T.StructField("value", T.DoubleType()),
+                                T.StructField("mean", T.DoubleType())])
+
+
+def _collector_run(spark: SparkSession, data_dir: str, root: str, source: DataFrame | None,
+                   delay: int, finish: bool) -> BatchTable:
+    out, late = BatchTable(spark, f"{root}/means"), BatchTable(spark, f"{root}/late")
+
+    def write(df: DataFrame, bid: int) -> None:
+        out.write(df.filter(F.col("reason").isNull()).select(*COLLECTOR_MEANS.names), bid)
+        late.write(df.filter(F.col("reason").isNotNull()).select(
+            *SCHEMAS["field_readings"].names, "reason"), bid)
+
+    _keyed_run(spark, _stream_arg(spark, data_dir, "field_readings", source), keyed.collector_stream,
+               write, root, delay, finish)
+    return out
 
 
 def collector_means_live(spark: SparkSession, data_dir: str, root: str | None = None,
-                         source: DataFrame | None = None) -> DataFrame:
+                         source: DataFrame | None = None, delay: int = 0, finish: bool = False) -> DataFrame:
     """Collector means from the readings stream, with carried outage buffers,
-    admitted senders and last-ten windows."""
-    root = _root(spark, "collector-means-live", root)
-    sensors, admitted, tail = _collector_state(spark, root)
-    out = BatchTable(spark, f"{root}/means")
+    admitted senders and last-ten windows.
 
-    def step(df: DataFrame, bid: int) -> None:
-        means, s2, a2, t2 = collector_live.step(df, sensors.before(bid), admitted.before(bid),
-                                                tail.before(bid))
-        out.write(means, bid)
-        sensors.write(s2, bid)
-        admitted.write(a2, bid)
-        tail.write(t2, bid)
-
-    _foreach(_stream_arg(spark, data_dir, "field_readings", source), step, root,
-             in_order_of="seq")
-    schema = T.StructType([T.StructField("collector_id", T.LongType()),
-                           T.StructField("seq", T.LongType()),
-                           T.StructField("part", T.IntegerType()),
-                           T.StructField("sensor_addr", T.StringType()),
-                           T.StructField("value", T.DoubleType()),
-                           T.StructField("mean", T.DoubleType())])
-    return out.read(schema).drop("batch")
+    ``delay``, ``finish`` and the table ``late`` are those of ``sensor_means_live``.
+    """
+    root = _root(spark, "collector-means-live", root)
+    return _collector_run(spark, data_dir, root, source, delay, finish).read(COLLECTOR_MEANS).drop("batch")
 
 
 def admitted_senders_table(spark: SparkSession, data_dir: str, root: str | None = None,
                            source: DataFrame | None = None) -> DataFrame:
-    """The up to ten admitted senders per collector, merged after every micro-batch."""
-    from kestrel.operators.ordering import order_span
-
+    """The up to ten admitted senders per collector, as the live collectors keep them."""
     root = _root(spark, "admitted-senders", root)
-    admitted = VersionedTable(spark, f"{root}/admitted", collector_live.ADMITTED)
-
-    def step(df: DataFrame, bid: int) -> None:
-        received = df.filter(F.col("reachable"))
-        _, a2 = collector_live.admit_step(received, admitted.before(bid), order_span(df, "seq"))
-        admitted.write(a2, bid)
-
-    _foreach(_stream_arg(spark, data_dir, "field_readings", source), step, root,
-             in_order_of="seq")
-    return admitted.latest()
+    _collector_run(spark, data_dir, root, source, 0, False)
+    return _state_table(spark, root, "senders", ADMITTED)
 
 
 # ---------------------------------------------------------------- requests

@@ -4,6 +4,7 @@ import glob
 import os
 import tempfile
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -122,12 +123,12 @@ def test_rejected_readings_are_set_aside(spark):
 def test_old_state_versions_and_stage_tables_are_deleted(spark):
     src = data_dir("sf0.001")
     feed = tempfile.mkdtemp(prefix="kestrel-feed-")
-    _split(src, "dispatch_inbox", "seq", 5, feed)
+    _split(src, "requests", "seq", 5, feed)
     root = tempfile.mkdtemp(prefix="kestrel-root-")
     stages = glob.glob(f"{checkpoint_root(spark).removeprefix('file:')}/stage-*")
-    jobs.sensor_means_live(spark, src, root, source=jobs.table_stream(
-        spark, feed, "dispatch_inbox", glob="part-*.parquet", max_files=1))
-    assert sorted(os.listdir(f"{root}/sums")) == ["v=3", "v=4"]
+    jobs.answer_requests_live(spark, src, root, source=jobs.table_stream(
+        spark, feed, "requests", glob="part-*.parquet", max_files=1))
+    assert sorted(os.listdir(f"{root}/last-answers")) == ["v=3", "v=4"]
     assert glob.glob(f"{checkpoint_root(spark).removeprefix('file:')}/stage-*") == stages
 
 
@@ -143,3 +144,59 @@ def test_counter_file_is_right_over_batches_and_a_restart(spark):
             spark, feed, "requests", glob="part-*.parquet", max_files=1))
     assert spark_rows(got) == spark_rows(chat.usage_counter_file(spark, src))
     assert os.path.isfile(f"{root}/counter")
+
+
+def _deliver(src: str, table: str, rows, feed: str, number: int) -> None:
+    path = f"{feed}/part-{number:03d}.parquet"
+    pq.write_table(rows, path)
+    os.utime(path, (1_700_000_000 + number,) * 2)
+
+
+SHUFFLED = [("dispatch_inbox", jobs.sensor_means_live, dispatch.bucketed_sensor_means),
+            ("field_readings", jobs.collector_means_live, collectors.collector_means)]
+
+
+@pytest.mark.parametrize("table,live,batch", SHUFFLED, ids=[c[0] for c in SHUFFLED])
+def test_rows_out_of_order_wait_for_their_turn(spark, table, live, batch):
+    """Neighbouring files are swapped; a row that comes far too late is set aside with a reason."""
+    src = data_dir("sf0.001")
+    rows = pq.read_table(f"{src}/{table}.parquet").sort_by("seq")
+    step = rows.num_rows // 6 + 1
+    parts = [rows.slice(i * step, step) for i in range(6)]
+    delay = max(parts[i + 1]["seq"][-1].as_py() - parts[i]["seq"][0].as_py() for i in range(5)) + 1
+    feed, root = (tempfile.mkdtemp(prefix="kestrel-") for _ in range(2))
+
+    def run(finish=False):
+        return live(spark, src, root, delay=delay, finish=finish, source=jobs.table_stream(
+            spark, feed, table, glob="part-*.parquet", max_files=1))
+
+    for number, part in enumerate([1, 0, 3]):
+        _deliver(src, table, parts[part], feed, number)
+    run()
+    for number, part in enumerate([2, 5, 4], 3):
+        _deliver(src, table, parts[part], feed, number)
+    _deliver(src, table, parts[0].slice(0, 3), feed, 6)
+    got, want = run(finish=True), batch(spark, src)
+    assert spark_rows(got.select(*want.columns)) == spark_rows(want)
+    late = BatchTable(spark, f"{root}/late").read().collect()
+    assert sorted(r.seq for r in late) == parts[0]["seq"].to_pylist()[:3]
+    assert {r.reason for r in late} == {"late"}
+
+
+def test_a_batch_writes_the_state_of_its_own_keys_only(spark):
+    src = data_dir("sf0.001")
+    rows = pq.read_table(f"{src}/dispatch_inbox.parquet").sort_by("seq")
+    own = rows["dispatcher_id"][-1].as_py()
+    feed, root = (tempfile.mkdtemp(prefix="kestrel-") for _ in range(2))
+    mask = [i >= rows.num_rows - 300 for i in range(rows.num_rows)]
+    last = rows.filter(mask).to_pandas().query("dispatcher_id == @own")
+    _deliver(src, "dispatch_inbox", rows.slice(0, rows.num_rows - 300), feed, 0)
+    for number in (1, 2):
+        jobs.sensor_means_live(spark, src, root, source=jobs.table_stream(
+            spark, feed, "dispatch_inbox", glob="part-*.parquet"))
+        if number == 1:
+            done = max(BatchTable(spark, f"{root}/means").batches())
+            _deliver(src, "dispatch_inbox", pa.Table.from_pandas(last, rows.schema, preserve_index=False), feed, 1)
+    changes = (spark.read.format("statestore").option("stateVarName", "sums").option("readChangeFeed", True)
+               .option("changeStartBatchId", done + 1).load(f"{root}/checkpoint"))
+    assert {r.dispatcher_id for r in changes.select("key.dispatcher_id").collect()} == {own}
