@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from kestrel.functions.text import format_record
 from kestrel.operators import ordering
-from kestrel.operators.ordering import order_span, running
+from kestrel.operators.ordering import number_rows, running
 from kestrel.session import materialize
 
 
@@ -53,11 +53,9 @@ def leader_history(df: DataFrame, key: str = "key_text",
     chunks (``explode_range``), so the output is produced without any
     pairing of rows and no task expands an unbounded range.
     """
-    order = list(order)
-    span = order_span(df, order[0])
-    numbered = materialize(running(df, [], order, {"step": ("count", F.lit(1))}, span))
+    numbered = materialize(number_rows(df, order))
     steps_span = float(ordering.BLOCK_ROWS)
-    counted = running(numbered, [key], ["step"], {"c": ("count", F.lit(1))}, steps_span)
+    counted = materialize(running(numbered, [key], ["step"], {"c": ("count", F.lit(1))}, steps_span))
     with_max = materialize(running(counted, [], ["step"], {"m": ("max", F.col("c"))}, steps_span))
     level_end = with_max.groupBy("m").agg(F.max("step").alias("last_step"))
     records = (with_max.filter(F.col("c") == F.col("m"))
@@ -79,11 +77,9 @@ def leader_changes(df: DataFrame, key: str = "key_text",
     key now leads alone and did not before; a sole leader that extends its lead
     changes nothing. ``leaders`` is the number of keys leading after the step.
     """
-    order = list(order)
-    span = order_span(df, order[0])
-    numbered = materialize(running(df, [], order, {"step": ("count", F.lit(1))}, span))
+    numbered = materialize(number_rows(df, order))
     steps_span = float(ordering.BLOCK_ROWS)
-    counted = running(numbered, [key], ["step"], {"c": ("count", F.lit(1))}, steps_span)
+    counted = materialize(running(numbered, [key], ["step"], {"c": ("count", F.lit(1))}, steps_span))
     with_max = materialize(running(counted, [], ["step"], {"m": ("max", F.col("c"))}, steps_span))
     records = with_max.filter(F.col("c") == F.col("m"))
     ranked = running(records, ["m"], ["step"], {"leaders": ("count", F.lit(1))}, steps_span)

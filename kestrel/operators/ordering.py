@@ -29,6 +29,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from kestrel.session import materialize
+
 #: Target number of rows per block for ``order_span`` and ``trailing``.
 BLOCK_ROWS = 1 << 17
 
@@ -85,8 +87,37 @@ def _with_block(df: DataFrame, order_col: str, span: float | Sequence[float]) ->
     return placed.withColumn(_BLK, F.col(_BLK).cast("long")).drop(_POS)
 
 
+def _cut_by_all(df: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Add block numbers from a range partitioning over all order columns.
+
+    Spark samples the splitters, so equal values of the first column are spread too.
+    The rows are written, as their blocks must not change when a task is repeated.
+    """
+    blocks = math.ceil(df.count() / BLOCK_ROWS)
+    if blocks <= 1:
+        return df.withColumn(_BLK, F.lit(0).cast("long"))
+    return materialize(df.repartitionByRange(blocks, *order).withColumn(
+        _BLK, F.spark_partition_id().cast("long")))
+
+
+def number_rows(df: DataFrame, order: Sequence[str], name: str = "step") -> DataFrame:
+    """Add the 1-based position of every row in ``order``, over the whole table.
+
+    The rows are range-partitioned over all order columns and sorted once; only the
+    sizes of the partitions are added up to turn positions in a partition into numbers.
+    """
+    parts = max(1, math.ceil(df.count() / BLOCK_ROWS))
+    place = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))  # restarts in each partition
+    placed = materialize(df.repartitionByRange(parts, *order).sortWithinPartitions(*order).select(
+        "*", F.spark_partition_id().alias(_BLK), place.alias(_POS)))
+    before = Window.orderBy(_BLK).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = placed.groupBy(_BLK).agg(F.count(F.lit(1)).alias("__n")).select(
+        _BLK, F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__n"))
+    return placed.join(offsets, _BLK).withColumn(name, F.col("__n") + F.col(_POS) + 1).drop(_BLK, _POS, "__n")
+
+
 def running(df: DataFrame, by: Sequence[str], order: Sequence[str],
-            aggs: Mapping[str, tuple[str, Column]], span: float | Sequence[float],
+            aggs: Mapping[str, tuple[str, Column]], span: float | Sequence[float] | None,
             exclusive: bool = False) -> DataFrame:
     """Add prefix aggregates per group in ``order``.
 
@@ -96,7 +127,8 @@ def running(df: DataFrame, by: Sequence[str], order: Sequence[str],
     the row itself. ``order`` must be unique within a group; its first
     column must be numeric or a timestamp and decides the blocks.
     ``span`` holds the cut points between blocks (see ``order_span``), or a
-    fixed block width in units of that column.
+    fixed block width in units of that column. Where many rows can share one value
+    of it, pass None: the blocks are then cut over all of ``order``.
     Counts are 0 and the other aggregates NULL over an empty frame.
 
     Plan: one shuffle of the rows by ``(group, block)`` for the in-block
@@ -120,7 +152,8 @@ def running(df: DataFrame, by: Sequence[str], order: Sequence[str],
     group = [_GK] if by else []
     extra = [F.struct(*[F.col(c) for c in by]).alias(_GK)] if by else []
 
-    tagged = _with_block(df, order[0], span).select(
+    cut = _cut_by_all(df, order) if span is None else _with_block(df, order[0], span)
+    tagged = cut.select(
         "*", *extra, *[contrib[n].alias(tmp[n]) for n in aggs])
     base = tagged.repartition(*group, _BLK)
 

@@ -45,24 +45,22 @@ def snapshots(forecasts: DataFrame) -> DataFrame:
 
 
 def snapshot_as_of(questions: DataFrame, snaps: DataFrame, city: str = "lookup_city",
-                   ts: str = "ts", span: float | None = None) -> DataFrame:
+                   ts: str = "ts") -> DataFrame:
     """Adds ``issued_at``: the latest snapshot of the row's city issued at or before ``ts``.
 
     The snapshot times and the requests are unioned per city and a running
     maximum of ``issued_at`` is taken in time order (a snapshot sorts before
     a request at the same instant). This is an exact as-of join computed by
-    the skew-safe prefix scan, so a city with most of the traffic is still
-    spread over many tasks and no range join is needed.
+    the skew-safe prefix scan, so a city with most of the traffic, or a burst at
+    one moment, is still spread over many tasks and no range join is needed.
     """
     marks = snaps.select(F.col("city").alias(city), F.col("issued_at").alias("__t"),
                          F.lit(0).alias("__kind"), F.col("issued_at").alias("__issued"))
     rows = questions.select("*", F.col(ts).alias("__t"), F.lit(1).alias("__kind"),
                             F.lit(None).cast("timestamp").alias("__issued"))
     both = rows.unionByName(marks, allowMissingColumns=True)
-    if span is None:
-        span = order_span(both, "__t")
     scanned = running(both, [city], ["__t", "__kind", "seq"],
-                      {"issued_at": ("max", F.col("__issued"))}, span)
+                      {"issued_at": ("max", F.col("__issued"))}, None)
     return scanned.filter(F.col("__kind") == 1).drop("__t", "__kind", "__issued")
 
 
@@ -95,35 +93,20 @@ def flatten_slots(snaps: DataFrame) -> DataFrame:
         F.col("__s.wind.speed").alias("wind_speed"))
 
 
-def answer_values(routed: DataFrame, snaps: DataFrame, span: float | None = None) -> DataFrame:
+def answer_values(routed: DataFrame, snaps: DataFrame) -> DataFrame:
     """Routed rows with the snapshot in force and the asked value.
 
     The value is that of slot ``8 * horizon_days``, for any number of days.
     Only questions have a lookup city, so other rows find no snapshot and
     keep a NULL value.
     """
-    with_snap = snapshot_as_of(routed, snaps.select("city", "issued_at"), span=span)
+    with_snap = snapshot_as_of(routed, snaps.select("city", "issued_at"))
     slots = snaps.select(F.col("city").alias("lookup_city"), "issued_at", "slots")
     asked = F.get(F.col("slots"), F.col("horizon_days") * F.lit(SLOTS_PER_DAY))
     return (with_snap.join(slots, ["lookup_city", "issued_at"], "left")
             .withColumn("value", _slot_value(asked, F.col("metric"))).drop("slots"))
 
 
-def request_spans(requests: DataFrame) -> tuple[float, float]:
-    """Block widths for request time (microseconds) and for seq, from one small scan."""
-    from kestrel.operators import ordering
-
-    row = requests.select(
-        F.min(F.unix_micros("ts")).alias("t0"), F.max(F.unix_micros("ts")).alias("t1"),
-        F.min("seq").alias("s0"), F.max("seq").alias("s1"), F.count(F.lit(1)).alias("n")).first()
-    if not row or not row["n"]:
-        return 1.0, 1.0
-    rows = ordering.BLOCK_ROWS
-    t_span = max(1.0, (row["t1"] - row["t0"] + 1.0) * rows / row["n"])
-    s_span = max(1.0, (row["s1"] - row["s0"] + 1.0) * rows / row["n"])
-    return float(int(t_span) + 1), float(int(s_span) + 1)
-
-
 def label_changes(rows: DataFrame, span: float | None = None) -> DataFrame:
     """``first``, ``same`` or ``changed`` against the previous answer (by seq) to
     the same city, metric and horizon, across all chats.
@@ -189,16 +172,15 @@ def with_status_and_reply(labelled: DataFrame) -> DataFrame:
     return with_status.withColumn("reply", reply).select(*REPLY_COLUMNS)
 
 
-def answer_requests(requests: DataFrame, routes: DataFrame, forecasts: DataFrame) -> DataFrame:
-    """One reply per distinct request: routed, looked up, valued, labelled and rendered.
+def labelled_requests(requests: DataFrame, routes: DataFrame, forecasts: DataFrame) -> DataFrame:
+    """Every distinct request, routed, with the value asked for and its change label.
 
     One chain over all requests: help and unknown rows carry no lookup city,
     so they find no snapshot and take no part in the change labels.
     """
-    t_span, s_span = request_spans(requests)
     routed = route_requests(distinct_requests(requests), routes)
-    valued = answer_values(routed, snapshots(forecasts), t_span)
-    return with_status_and_reply(label_changes(valued, s_span))
+    valued = answer_values(routed, snapshots(forecasts))
+    return label_changes(valued, order_span(requests, "seq"))
 
 
 def usage_per_minute(answered: DataFrame, all_requests: DataFrame, every_s: int = 60) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from kestrel.functions.text import WHITE_SPACE
 from kestrel.operators import requests as ops
+from kestrel.operators.ordering import order_span
 from kestrel.session import materialize, scratch_path
 from kestrel.sources.tables import load_table
 
@@ -72,10 +73,9 @@ SELECT seq, chat_id, content, kind, city, lookup_city, metric, horizon_days FROM
 
 def forecast_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Question requests with the snapshot of their city in force at request time."""
-    t_span, _ = ops.request_spans(load_table(spark, data_dir, "requests"))
     questions = _routed(spark, data_dir).filter(F.col("kind") == "question")
     snaps = _snaps(spark, data_dir).select("city", "issued_at")
-    return (ops.snapshot_as_of(questions, snaps, span=t_span)
+    return (ops.snapshot_as_of(questions, snaps)
             .select("seq", "lookup_city", "ts", "issued_at"))
 
 
@@ -114,15 +114,14 @@ FROM e
 
 
 def _valued(spark: SparkSession, data_dir: str) -> DataFrame:
-    t_span, _ = ops.request_spans(load_table(spark, data_dir, "requests"))
     questions = _routed(spark, data_dir).filter(F.col("kind") == "question")
-    valued = ops.answer_values(questions, _snaps(spark, data_dir), t_span)
+    valued = ops.answer_values(questions, _snaps(spark, data_dir))
     return valued.filter(F.col("value").isNotNull())
 
 
 def _answered(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, s_span = ops.request_spans(load_table(spark, data_dir, "requests"))
-    return materialize(ops.label_changes(_valued(spark, data_dir), s_span))
+    span = order_span(load_table(spark, data_dir, "requests"), "seq")
+    return materialize(ops.label_changes(_valued(spark, data_dir), span))
 
 
 def answer_change_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,11 +135,18 @@ SELECT seq, city, metric, horizon_days, value, change FROM answered
 """
 
 
-def answer_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One reply per distinct request."""
-    return ops.answer_requests(load_table(spark, data_dir, "requests"),
-                               load_table(spark, data_dir, "routes"),
-                               load_table(spark, data_dir, "forecasts"))
+def answer_requests(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """One reply per distinct request.
+
+    Also writes the table ``usage``, the answered questions of every minute, under
+    ``root``, a new folder by default.
+    """
+    root = root or scratch_path(spark, "answers")
+    requests = load_table(spark, data_dir, "requests")
+    labelled = materialize(ops.labelled_requests(requests, load_table(spark, data_dir, "routes"),
+                                                 load_table(spark, data_dir, "forecasts")))
+    ops.usage_per_minute(labelled.filter(F.col("value").isNotNull()), requests).write.parquet(f"{root}/usage")
+    return ops.with_status_and_reply(labelled)
 
 
 def usage_counts_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:

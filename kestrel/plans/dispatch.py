@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from kestrel.operators import assignment as ops
 from kestrel.operators.ordering import order_span, running
+from kestrel.session import scratch_path
 from kestrel.sources.tables import load_table
 
 
@@ -15,11 +16,19 @@ def _inbox(spark: SparkSession, data_dir: str) -> tuple[DataFrame, float]:
     return inbox, order_span(inbox, "seq")
 
 
-def quarantine_invalid_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Readings with a NULL or negative temperature, with the reason."""
-    inbox, _ = _inbox(spark, data_dir)
-    _, rejected = ops.split_invalid(ops.readings_of(inbox))
-    return rejected.select("seq", "dispatcher_id", "sensor_id", "temperature", "reason")
+def quarantine_invalid_readings(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Readings with a NULL or negative temperature, with the reason.
+
+    Writes them to the table ``quarantine`` and all others to the table ``valid`` under
+    ``root``, a new folder by default.
+    """
+    root = root or scratch_path(spark, "readings")
+    inbox = load_table(spark, data_dir, "dispatch_inbox")
+    valid, rejected = ops.split_invalid(ops.readings_of(inbox))
+    valid.write.parquet(f"{root}/valid")
+    columns = ["seq", "dispatcher_id", "sensor_id", "temperature", "reason"]
+    rejected.select(*columns).write.parquet(f"{root}/quarantine")
+    return spark.read.schema(rejected.select(*columns).schema).parquet(f"{root}/quarantine")
 
 
 def valid_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,10 +138,15 @@ SELECT seq, dispatcher_id, sensor_id, policy, bucket FROM pb
 """
 
 
-def bucketed_sensor_means(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Assign by policy, reject invalid readings, then running means per bucket."""
+def bucketed_sensor_means(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Assign by policy, reject invalid readings, then running means per bucket.
+
+    Rejected readings go to the table ``rejected`` under ``root``, a new folder by
+    default, with their bucket and the reason.
+    """
     _, assigned, span = _assigned(spark, data_dir)
-    valid, _ = ops.split_invalid(assigned)
+    valid, rejected = ops.split_invalid(assigned)
+    rejected.write.parquet(f"{root or scratch_path(spark, 'bucketed-means')}/rejected")
     means = ops.running_bucket_means(valid, span)
     return means.select("seq", "dispatcher_id", "sensor_id", "bucket", "temperature",
                         "running_mean", "running_count")

@@ -5,7 +5,9 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from kestrel.operators.ordering import dense_rank, running, trailing
+from kestrel.operators import ordering
+from kestrel.operators.keyed import leader_history
+from kestrel.operators.ordering import dense_rank, number_rows, running, trailing
 
 
 def _rows(seed, n=300):
@@ -67,3 +69,41 @@ def test_explode_range_in_levels(spark):
     df = spark.createDataFrame([(1, 0, 40), (2, 5, 5), (3, 7, 6)], "k long, lo long, hi long")
     got = sorted((r.k, r.v) for r in explode_range(df, "lo", "hi", "v", chunk=3).collect())
     assert got == [(1, v) for v in range(41)] + [(2, 5)]
+
+
+def _one_moment(spark):
+    """A bulk-loaded log: every record has the same timestamp."""
+    rnd = random.Random(5)
+    rows = [(0, i % 3, i * 7 % 1000, rnd.choice("aab")) for i in range(1000)]
+    return rows, spark.createDataFrame(rows, "timestamp long, partition int, offset long, key_text string")
+
+
+def test_rows_of_one_moment_are_spread_over_blocks(spark, small_blocks):
+    rows, df = _one_moment(spark)
+    order = ["timestamp", "partition", "offset"]
+    sizes = [r["count"] for r in ordering._cut_by_all(df, order).groupBy("__blk").count().collect()]
+    assert len(sizes) > 50 and max(sizes) < 100
+    got = {(r.partition, r.offset): r.c
+           for r in running(df, ["key_text"], order, {"c": ("count", F.lit(1))}, None).collect()}
+    seen = dict.fromkeys("ab", 0)
+    for _, partition, offset, key in sorted(rows):
+        seen[key] += 1
+        assert got[partition, offset] == seen[key]
+
+
+def test_numbers_follow_the_whole_order(spark, small_blocks):
+    rows, df = _one_moment(spark)
+    got = number_rows(df, ["timestamp", "partition", "offset"]).collect()
+    assert [(r.timestamp, r.partition, r.offset, r.key_text) for r in sorted(got, key=lambda r: r.step)] == sorted(rows)
+    assert sorted(r.step for r in got) == list(range(1, 1001))
+
+
+def test_leaders_of_one_moment(spark, small_blocks):
+    rows, df = _one_moment(spark)
+    got = {(r.step, r.key_text, r.records) for r in leader_history(
+        df.withColumn("topic", F.lit("t")), order=("timestamp", "topic", "partition", "offset")).collect()}
+    seen, want = {}, set()
+    for step, row in enumerate(sorted(rows), 1):
+        seen[row[3]] = seen.get(row[3], 0) + 1
+        want |= {(step, k, n) for k, n in seen.items() if n == max(seen.values())}
+    assert got == want

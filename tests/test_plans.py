@@ -25,7 +25,7 @@ def test_no_python_in_batch_plans(spark, fn):
 
 
 def test_reading_filters_are_pushed_down(spark):
-    plan = _plan(dispatch.quarantine_invalid_readings(spark, data_dir("sf0.001")))
+    plan = _plan(dispatch.valid_readings(spark, data_dir("sf0.001")))
     assert "PushedFilters: [IsNull(logic)" in plan
 
 
