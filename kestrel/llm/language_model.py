@@ -30,6 +30,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from kestrel.llm import tables
 from kestrel.session import materialize
@@ -128,16 +129,32 @@ def vocabulary(counts: DataFrame) -> Vocabulary:
                       total or 0, distinct or 0)
 
 
-def count_pairs(texts: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
-    """How often each class follows each context: distance x context x class."""
+def encoded(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Written arrays of positions and classes, one row for every few texts, for use in training."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(0, batch.num_rows, STEP):
+                at, classes, starts, _, _ = vocabulary.encode(batch.column(0).slice(i, STEP).to_pylist())
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([a.astype(np.int32).tobytes()], pa.binary()) for a in (at, classes, starts)],
+                    ["at", "classes", "starts"])
+
+    return materialize(texts.mapInArrow(run, "at binary, classes binary, starts binary"))
+
+
+def decoded(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, ...]]:
+    for row in zip(*batch.columns):
+        yield tuple(np.frombuffer(x.as_py(), np.int32).astype(np.int64) for x in row)
+
+
+def count_pairs(texts: DataFrame) -> np.ndarray:
+    """How often each class follows each context in ``encoded`` texts: distance x context x class."""
     shape = (len(WEIGHTS), CLASSES + 1, CLASSES)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs = np.zeros((shape[0], shape[1] * shape[2]), np.int32)
         for batch in batches:
-            for i in range(0, batch.num_rows, STEP):
-                _, classes, starts, _, _ = vocabulary.encode(
-                    batch.column(0).slice(i, STEP).to_pylist())
+            for classes, starts in decoded(batch):
                 for d, back in enumerate(contexts(classes, starts)):
                     pairs[d] += np.bincount(back * CLASSES + classes,
                                             minlength=pairs.shape[1]).astype(np.int32)
@@ -154,7 +171,7 @@ def count_pairs(texts: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
                          "counts": pa.array([total.tobytes()], pa.binary())})
 
     out = np.zeros((shape[0] * shape[1], CLASSES), np.int64)
-    summed = texts.mapInArrow(run, "row long, counts binary").groupBy("row").applyInArrow(
+    summed = texts.select("classes", "starts").mapInArrow(run, "row long, counts binary").groupBy("row").applyInArrow(
         add, "row long, counts binary")
     for row in summed.collect():
         out[row["row"]] = np.frombuffer(row["counts"], np.int64)
@@ -214,11 +231,14 @@ def fit_words(sums: np.ndarray, expected: np.ndarray, context: np.ndarray,
     """
     expected = expected.astype(np.float32)
     size = context.shape[1]
-    squares = (context[:, :, None] * context[:, None]).reshape(len(context), -1)
+    i, j = np.triu_indices(size)
+    squares = context[:, i] * context[:, j]
+    bend = np.empty((len(sums), size, size), np.float32)
     values = np.zeros((len(sums), size), np.float32)
     for _ in range(steps):
         now = expected * np.exp(np.clip(values @ context.T, -20, 20))
-        bend = (now @ squares).reshape(-1, size, size) + ridge * np.eye(size, dtype=np.float32)
+        bend[:, i, j] = bend[:, j, i] = now @ squares
+        bend += ridge * np.eye(size, dtype=np.float32)
         move = np.linalg.solve(bend, (sums - now @ context - ridge * values)[:, :, None])[:, :, 0]
         longest = np.abs(move @ context.T).max(1, keepdims=True)
         values += move / np.maximum(longest, 1)
@@ -229,7 +249,10 @@ def fit_words(sums: np.ndarray, expected: np.ndarray, context: np.ndarray,
 
 def word_vectors(texts: DataFrame, vocabulary: Vocabulary, pairs: np.ndarray,
                  context: np.ndarray, share: np.ndarray, block: int = 64) -> np.ndarray:
-    """Word x distance x size, for the words at positions ``SINGLE`` and up in ``share``."""
+    """Word x distance x size, for the words at positions ``SINGLE`` and up in ``share``.
+
+    ``texts`` are ``encoded``.
+    """
     count, width = len(share), len(WEIGHTS) * OWN_SIZE
     out = np.zeros((count, len(WEIGHTS), OWN_SIZE), np.float16)
     if not count:
@@ -251,9 +274,7 @@ def word_vectors(texts: DataFrame, vocabulary: Vocabulary, pairs: np.ndarray,
                 held.clear()
 
         for batch in batches:
-            for i in range(0, batch.num_rows, STEP):
-                at, classes, starts, _, _ = vocabulary.encode(
-                    batch.column(0).slice(i, STEP).to_pylist())
+            for at, classes, starts in decoded(batch):
                 own = np.flatnonzero((at >= SINGLE) & (at < SINGLE + count))
                 back = np.stack([b[own] for b in contexts(classes, starts)]).astype(np.int16)
                 held.append((at[own] - SINGLE, back))
@@ -283,7 +304,7 @@ def word_vectors(texts: DataFrame, vocabulary: Vocabulary, pairs: np.ndarray,
             for d in range(len(WEIGHTS))]).astype(np.float16)
         return pa.table({"word": word, "vector": pa.array([v.tobytes() for v in found], pa.binary())})
 
-    fitted = texts.mapInArrow(run, "block long, word long, vector binary").groupBy(
+    fitted = texts.select("at", "classes", "starts").mapInArrow(run, "block long, word long, vector binary").groupBy(
         "block").applyInArrow(fit_block, "word long, vector binary").toArrow()
     for word, row in zip(fitted.column("word").to_pylist(), fitted.column("vector")):
         out[word] = np.frombuffer(row.as_py(), np.float16).reshape(out.shape[1:])
@@ -338,7 +359,8 @@ def train(texts: DataFrame) -> tuple[Model, DataFrame]:
     """Fit the model on all rows of the one-column ``texts``; also returns the word counts."""
     counts = materialize(count_words(texts))
     vocab = vocabulary(counts)
-    pairs = count_pairs(texts, vocab)
+    texts = encoded(texts, vocab)
+    pairs = count_pairs(texts)
     fitted = [fit(p) for p in pairs]
     next_class = np.stack([w * f for w, f in zip(WEIGHTS, fitted)])
     tail = F.crc32(F.expr("substring(token, greatest(length(token) - 1, 1), 2)")) % ENDINGS
@@ -359,17 +381,19 @@ def train(texts: DataFrame) -> tuple[Model, DataFrame]:
     return Model(vocab, next_class, next_word, context, vectors, known, next_class[:, :, SINGLE:] @ missing), counts
 
 
-SCORED = ("row long, n_tokens long, n_known long, base double, score double, "
-          "rare array<struct<token:binary,score:double,unseen:double>>")
+FIGURES = ("n_tokens long, n_known long, base double, score double, "
+           "rare array<struct<token:binary,score:double,unseen:double>>")
 
 
-def score(docs: DataFrame, model: Model, counts: DataFrame, text: str = "text") -> DataFrame:
+def score(docs: DataFrame, model: Model, counts: DataFrame, text: str = "text",
+          keep_text: bool = True) -> DataFrame:
     """Add the figures of each row's text to the row.
 
     ``n_tokens`` counts words and the end, ``n_known`` those seen in training,
     ``base_score`` is the log10 probability under add-one word frequencies and
     ``score`` the model's. NULL and empty texts consist of the end alone.
-    Infrequent words are looked up in ``counts`` by a join.
+    Infrequent words are looked up in ``counts`` by a join. Without ``keep_text`` the
+    texts are left out of the result.
     """
     vocab = model.vocabulary
     log_total = float(np.log10(vocab.total + vocab.distinct + 1))
@@ -380,7 +404,7 @@ def score(docs: DataFrame, model: Model, counts: DataFrame, text: str = "text")
         for batch in batches:
             for i in range(0, batch.num_rows, STEP):
                 part = batch.slice(i, STEP)
-                at, classes, starts, rare, rare_words = vocab.encode(part.column(1).to_pylist())
+                at, classes, starts, rare, rare_words = vocab.encode(part.column(2).to_pylist())
                 back = contexts(classes, starts)
                 odds = model.odds(at, classes, back) + model.known[classes]
                 unseen = np.log10(sum(u[b[rare]] for u, b in zip(model.unseen, back)))
@@ -395,14 +419,19 @@ def score(docs: DataFrame, model: Model, counts: DataFrame, text: str = "text")
                     [pa.array(rare_words, pa.binary()), pa.array(rare_odds), pa.array(unseen)],
                     ["token", "score", "unseen"])
                 yield pa.RecordBatch.from_arrays([
-                    part.column(0), pa.array(np.diff(np.append(starts, len(at)))),
+                    part.column(0), part.column(1), pa.array(np.diff(np.append(starts, len(at)))),
                     *(pa.array(np.add.reduceat(x, starts))
                       for x in (frequent, known_base, grouped)),
                     pa.ListArray.from_arrays(pa.array(ends, pa.int32()), entries)],
-                    ["row", "n_tokens", "n_known", "base", "score", "rare"])
-
-    numbered = materialize(docs.withColumn("row", F.monotonically_increasing_id()))
-    found = materialize(numbered.select("row", text).mapInArrow(run, SCORED))
+                    ["row", "others", "n_tokens", "n_known", "base", "score", "rare"])
+
+    # Other columns pass through, so that a row and its figures are written together and once.
+    added = ("n_tokens", "n_known", "base_score", "score")
+    others = [c for c in docs.columns if c not in added and (c != text or keep_text)]
+    numbered = docs.select(F.monotonically_increasing_id().alias("row"),
+                           F.struct(F.lit(0).alias("__none"), *others).alias("others"), text)
+    scored = [*numbered.schema.fields[:2], *T.StructType.fromDDL(FIGURES).fields]
+    found = materialize(numbered.mapInArrow(run, T.StructType(scored)))
     rare = found.select("row", F.inline("rare")).join(counts, "token", "left")
     seen = F.col("n").isNotNull()
     sums = rare.groupBy("row").agg(
@@ -411,11 +440,9 @@ def score(docs: DataFrame, model: Model, counts: DataFrame, text: str = "text")
         F.sum(F.when(seen, F.col("score") + F.log10("n")).otherwise(F.col("unseen"))).alias(
             "rare_score"))
     add = lambda a, b: F.col(a) + F.coalesce(F.col(b), F.lit(0))
-    whole = found.join(sums, "row", "left").select(
-        "row", "n_tokens", add("n_known", "rare_known").alias("n_known"),
+    return found.join(sums, "row", "left").select(
+        *[F.col("others")[c].alias(c) for c in others], "n_tokens", add("n_known", "rare_known").alias("n_known"),
         add("base", "rare_base").alias("base_score"), add("score", "rare_score").alias("score"))
-    others = [c for c in docs.columns if c not in whole.columns]
-    return numbered.select("row", *others).join(whole, "row").drop("row")
 
 
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -423,6 +450,6 @@ def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = tables.read(spark, data_dir, "documents").select("doc_id", "text")
     held_out = tables.fold(F.col("doc_id"), 7) == 2
     model, counts = train(docs.filter(~held_out).select("text"))
-    return score(docs, model, counts).select(
+    return score(docs, model, counts, keep_text=False).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
         F.lit(model.vocabulary.total).cast("long").alias("train_tokens"), "base_score", "score")
