@@ -49,26 +49,29 @@ def _run(writer, checkpoint: str) -> None:
 
 
 def _foreach(stream: DataFrame, fn: Callable[[DataFrame, int], None], root: str,
-             mode: str = "append", in_order_of: str | None = None) -> None:
+             mode: str = "append", in_order_of: str | None = None, persist: bool = True) -> None:
     """Run ``fn`` on every micro-batch.
 
     The batch is persisted for the duration of ``fn``: it feeds several
     writes (output and carried state), and every write must see the same
     rows without recomputing the stream's own stateful operators. With
     ``in_order_of`` a batch that goes back in that column stops the job.
+    Without ``persist``, ``fn`` must read the batch only once.
     """
     spark = stream.sparkSession
     guard = OrderGuard(spark, f"{root}/progress", in_order_of) if in_order_of else None
 
     def once(df: DataFrame, bid: int) -> None:
-        df.persist()
+        if persist:
+            df.persist()
         try:
             if guard:
                 guard.check(df, bid)
             with temporary_stages(spark):
                 fn(df, bid)
         finally:
-            df.unpersist()
+            if persist:
+                df.unpersist()
 
     _run(stream.writeStream.outputMode(mode).foreachBatch(once), f"{root}/checkpoint")
 
@@ -374,17 +377,21 @@ def _keyed_run(spark: SparkSession, source: DataFrame, step: Callable[[DataFrame
             _foreach(step(ordered), write, root)
 
 
+def _state(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """What a live step keeps under ``name`` for each key, as Spark's state reader returns it."""
+    checkpoint = f"{root}/checkpoint"
+    found = (spark.read.format("state-metadata").load(checkpoint)
+             .filter(F.col("operatorProperties").contains(f'"{name}"')).select("operatorId").first())
+    return (spark.read.format("statestore").option("operatorId", found["operatorId"])
+            .option("stateVarName", name).load(checkpoint))
+
+
 def _state_table(spark: SparkSession, root: str, name: str, schema: T.StructType) -> DataFrame:
     """The entries of a map that a live step keeps for each key, with ``schema``'s columns.
 
     Key columns come first, in the order of grouping key, map key and value.
     """
-    checkpoint = f"{root}/checkpoint"
-    found = (spark.read.format("state-metadata").load(checkpoint)
-             .filter(F.col("operatorProperties").contains(f'"{name}"')).select("operatorId").first())
-    rows = (spark.read.format("statestore").option("operatorId", found["operatorId"])
-            .option("stateVarName", name).load(checkpoint))
-    flat = rows.select("key.*", "user_map_key.*", "user_map_value.*")
+    flat = _state(spark, root, name).select("key.*", "user_map_key.*", "user_map_value.*")
     return flat.select(*[F.col(c).cast(f.dataType).alias(f.name) for c, f in zip(flat.columns, schema.fields)])
 
 

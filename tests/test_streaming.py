@@ -8,10 +8,10 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from helpers import data_dir, spark_rows
+from helpers import assert_same, data_dir, duck, spark_rows
 from kestrel.plans import chat, collectors, courses, dispatch, keyed_log
 from kestrel.session import checkpoint_root
-from kestrel.streaming import jobs
+from kestrel.streaming import jobs, log_jobs
 from kestrel.streaming.state import BatchTable, Ledger
 
 CASES = [
@@ -200,3 +200,41 @@ def test_a_batch_writes_the_state_of_its_own_keys_only(spark):
     changes = (spark.read.format("statestore").option("stateVarName", "sums").option("readChangeFeed", True)
                .option("changeStartBatchId", done + 1).load(f"{root}/checkpoint"))
     assert {r.dispatcher_id for r in changes.select("key.dispatcher_id").collect()} == {own}
+
+
+LOG_JOBS = [(log_jobs.mirror_keyed_log, log_jobs.MIRROR_KEYED_LOG_SQL),
+            (log_jobs.account_ledger, log_jobs.ACCOUNT_LEDGER_SQL)]
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize("live,sql", LOG_JOBS, ids=[j[0].__name__ for j in LOG_JOBS])
+def test_derived_logs_go_on_after_a_restart(spark, folder, live, sql):
+    src = data_dir(folder)
+    pieces = _split(src, "keyed_log", "offset", 3, tempfile.mkdtemp(prefix="kestrel-split-"))
+    feed, root = (tempfile.mkdtemp(prefix="kestrel-") for _ in range(2))
+    for batch in (pieces[:2], pieces[2:]):
+        for path in batch:
+            os.link(path, f"{feed}/{os.path.basename(path)}")
+        got = live(spark, src, root, source=jobs.table_stream(
+            spark, feed, "keyed_log", glob="part-*.parquet", max_files=1))
+    assert_same(got, duck(src), sql)
+
+
+def test_every_record_is_booked_or_corrected(spark):
+    src, root = data_dir("sf0.001"), tempfile.mkdtemp(prefix="kestrel-")
+    booked = log_jobs.account_ledger(spark, src, root)
+    corrections = BatchTable(spark, f"{root}/corrections").read()
+    key = ["topic", "partition", "offset"]
+    both = booked.select(*key).unionByName(corrections.select(*key))
+    assert spark_rows(both) == spark_rows(spark.read.parquet(f"{src}/keyed_log.parquet").select(*key))
+    assert {"late", "retry", "missing_key"} <= {r.reason for r in corrections.select("reason").distinct().collect()}
+
+
+def test_mirroring_the_mirror_changes_nothing(spark):
+    src, again = data_dir("sf0.001"), tempfile.mkdtemp(prefix="kestrel-")
+    first = log_jobs.mirror_keyed_log(spark, src)
+    first.drop("source_offset").coalesce(1).write.mode("overwrite").parquet(f"{again}/keyed_log.parquet")
+    second = log_jobs.mirror_keyed_log(spark, again, source=jobs.table_stream(
+        spark, f"{again}/keyed_log.parquet", "keyed_log", glob="*.parquet"))
+    assert spark_rows(second.drop("source_offset")) == spark_rows(first.drop("source_offset"))
+    assert second.filter("offset <> source_offset").count() == 0
