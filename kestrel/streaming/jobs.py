@@ -520,10 +520,17 @@ def _answer_run(spark: SparkSession, data_dir: str, root: str, source: DataFrame
     last = VersionedTable(spark, f"{root}/last-answers", requests_live.LAST_ANSWERS)
     out = BatchTable(spark, f"{root}/replies")
     routes = load_table(spark, data_dir, "routes")
-    snaps = request_ops.snapshots(load_table(spark, data_dir, "forecasts")).cache()
+    arrived = BatchTable(spark, f"{root}/forecasts")
+
+    def snapshots_until(bid: int) -> DataFrame:
+        """Every snapshot that had arrived when the batch ran; new ones are noted with its number."""
+        known = arrived.read(SCHEMAS["forecasts"]).filter(F.col("batch") < bid)
+        now = request_ops.snapshots(load_table(spark, data_dir, "forecasts"))
+        arrived.write(now.join(known, ["city", "issued_at"], "left_anti"), bid)
+        return arrived.read().filter(F.col("batch") <= bid).drop("batch")
 
     def step(df: DataFrame, bid: int) -> None:
-        replies, l2 = requests_live.step(df, routes, snaps, last.before(bid))
+        replies, l2 = requests_live.step(df, routes, snapshots_until(bid), last.before(bid))
         out.write(replies, bid)
         last.write(l2, bid)
         if on_batch is not None:
@@ -548,7 +555,11 @@ REPLY_SCHEMA = T.StructType([T.StructField("seq", T.LongType()),
 
 def answer_requests_live(spark: SparkSession, data_dir: str, root: str | None = None,
                          source: DataFrame | None = None) -> DataFrame:
-    """One reply per distinct request from the request stream."""
+    """One reply per distinct request from the request stream.
+
+    Forecasts may arrive while the job runs: each micro-batch takes in the new ones,
+    and answers already given stay as they are.
+    """
     root = _root(spark, "answer-requests-live", root)
     out, _ = _answer_run(spark, data_dir, root, source)
     return out.read(REPLY_SCHEMA).drop("batch")

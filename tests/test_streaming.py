@@ -5,6 +5,7 @@ import os
 import tempfile
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
@@ -238,3 +239,29 @@ def test_mirroring_the_mirror_changes_nothing(spark):
         spark, f"{again}/keyed_log.parquet", "keyed_log", glob="*.parquet"))
     assert spark_rows(second.drop("source_offset")) == spark_rows(first.drop("source_offset"))
     assert second.filter("offset <> source_offset").count() == 0
+
+
+def test_a_forecast_that_arrives_between_batches_changes_later_answers_only(spark):
+    """Half of the snapshots are delivered after the first half of the requests."""
+    src, data = data_dir("sf0.001"), tempfile.mkdtemp(prefix="kestrel-")
+    os.link(f"{src}/routes.parquet", f"{data}/routes.parquet")
+    forecasts = pq.read_table(f"{src}/forecasts.parquet").sort_by("issued_at")
+    requests = pq.read_table(f"{src}/requests.parquet").sort_by("seq")
+    os.mkdir(f"{data}/forecasts.parquet")
+    feed, root = (tempfile.mkdtemp(prefix="kestrel-") for _ in range(2))
+    half, limit = requests.num_rows // 2, forecasts["issued_at"][forecasts.num_rows // 4]
+    old = pc.less(forecasts["issued_at"], limit)
+    for number, (rows, snaps) in enumerate([(requests.slice(0, half), forecasts.filter(old)),
+                                            (requests.slice(half), forecasts.filter(pc.invert(old)))]):
+        pq.write_table(snaps, f"{data}/forecasts.parquet/part-{number}.parquet")
+        _deliver(src, "requests", rows, feed, number)
+        jobs.answer_requests_live(spark, data, root, source=jobs.table_stream(
+            spark, feed, "requests", glob="part-*.parquet"))
+    replies = {r.seq: r.value for r in BatchTable(spark, f"{root}/replies").read().collect()}
+    con, first = duck(src), set(requests["seq"].to_pylist()[:half])
+    whole = {r[0]: r[6 + 1] for r in con.execute(chat.ANSWER_REQUESTS_SQL).fetchall()}
+    con.execute(f"CREATE VIEW early AS SELECT * FROM forecasts WHERE issued_at < '{limit.as_py()}'")
+    early = {r[0]: r[6 + 1] for r in con.execute(
+        chat.ANSWER_REQUESTS_SQL.replace("FROM forecasts", "FROM early")).fetchall()}
+    assert replies == {seq: (early if seq in first else whole)[seq] for seq in whole}
+    assert any(early[seq] != whole[seq] for seq in first)
