@@ -20,23 +20,28 @@ SOURCE_WEIGHTS = (3.0, 1.0, 2.0)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents whose toxicity is below one half; the labels teach the model."""
+    """Keep the documents whose toxicity is below one half; the labels teach the model.
+
+    Texts without any toxic token stay, however high the share of toxic labels is.
+    """
     model = toxicity.train(docs, tables.read(spark, sf_dir, "labels"))
-    return toxicity.score(docs, model).filter("score < 0.5").select(*docs.columns)
+    rated = docs.select("text", F.struct(*docs.columns).alias("document"))  # keeps columns of any name
+    clean = (F.col("score") < 0.5) | (F.col("score") <= model.probability(0.0))
+    return toxicity.score(rated, model).filter(clean).select("document.*")
 
 
 def number_documents(docs: DataFrame) -> DataFrame:
-    """Add ``row``, a number in the order of ids that differs where id or text differ.
+    """Add ``__row``, a number in the order of ids that differs where id or text differ.
 
     It is the id itself unless different texts share one.
     """
-    marked = docs.withColumn("mark", F.xxhash64("text"))
-    texts = marked.select("doc_id", "mark").distinct()
+    marked = docs.withColumn("__mark", F.xxhash64("text"))
+    texts = marked.select("doc_id", "__mark").distinct()
     if texts.groupBy("doc_id").count().filter("count > 1").isEmpty():
-        return docs.withColumn("row", F.col("doc_id"))
-    numbers = materialize(texts.orderBy("doc_id", "mark").withColumn(
-        "row", F.monotonically_increasing_id()))
-    return materialize(marked.join(numbers, ["doc_id", "mark"]).select(*docs.columns, "row"))
+        return docs.withColumn("__row", F.col("doc_id"))
+    numbers = materialize(texts.orderBy("doc_id", "__mark").withColumn(
+        "__row", F.monotonically_increasing_id()))
+    return materialize(marked.join(numbers, ["doc_id", "__mark"]).select(*docs.columns, "__row"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -46,18 +51,19 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     grouped and are kept.
     """
     known = number_documents(docs.filter(F.col("doc_id").isNotNull()))
-    rows = known.select(F.col("row").alias("doc_id"), "text")
+    rows = known.select(F.col("__row").alias("doc_id"), "text")
     kept = neardup.near_duplicates(rows, width=5, percent=80).filter("kept").select(
-        F.col("doc_id").alias("row"))
-    return (known.join(kept, "row", "left_semi").dropDuplicates(["row"])
+        F.col("doc_id").alias("__row"))
+    return (known.join(kept, "__row", "left_semi").dropDuplicates(["__row"])
             .select(*docs.columns).unionByName(docs.filter(F.col("doc_id").isNull())))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents so that the sources reach their target weights."""
-    sized = materialize(docs.withColumn("size", mixing.word_count("text")))
+    sized = materialize(docs.select("doc_id", "source", mixing.word_count("text").alias("size"),
+                                    F.struct(*docs.columns).alias("document")))
     taken = mixing.mix(sized, SOURCE_WEIGHTS).filter("copies > 0")
-    return taken.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(*docs.columns)
+    return taken.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select("document.*")
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
