@@ -92,6 +92,7 @@ class Segmenter:
         self.finder.make_automaton()
         self.letters = {p for p in vocabulary.pieces if len(p) == 1}
         self.seen: dict[str, tuple[bytes, float, float]] = {}
+        self.paths: dict[tuple[str, int], list[tuple[float, tuple[int, ...]]]] = {}
 
     def edges(self, part: str) -> list[tuple[int, tuple[int, tuple[int, ...], float]]]:
         """Last position, then size, ids and score, of every piece in ``part``, in order."""
@@ -142,27 +143,33 @@ class Segmenter:
         into: list[list] = [[] for _ in range(size + 1)]
         for edge in edges:
             into[edge[0] + 1].append(edge[1])
-        heap, out = [(-best[size], 0, size, 0.0, ())], []
+        # A path is its first piece and the path after it, so that paths share what they have in common.
+        heap, out = [(-best[size], 0, size, 0.0, None)], []
         turn = 0
         while heap and len(out) < n:
-            cost, _, at, done, ids = heapq.heappop(heap)
+            _, _, at, done, path = heapq.heappop(heap)
             if not at:
-                out.append((-cost, ids))
+                ids: list[int] = []
+                while path:
+                    own, path = path
+                    ids.extend(own)
+                out.append((done, tuple(ids)))
                 continue
             for length, own, score in into[at]:
                 start = at - length
                 if best[start] > -math.inf:
-                    turn += 1
-                    heapq.heappush(heap, (-(best[start] + score + done), turn, start,
-                                          score + done, own + ids))
+                    turn -= 1  # of equally good paths, the newest goes on, so that few stay open
+                    heapq.heappush(heap, (round(-(best[start] + score + done), 6), turn, start,
+                                          score + done, (own, path)))
         return out
 
     def encode(self, text: str | None, n: int) -> tuple[bytes, float, list[dict]]:
         """Packed ids of the best segmentation, its score, and the next ``n - 1`` as edits."""
         if not text:
             return b"", 0.0, []
-        if len(self.seen) >= REMEMBERED:
+        if len(self.seen) + len(self.paths) >= REMEMBERED:
             self.seen.clear()
+            self.paths.clear()
         parts = PART.findall(" " + text)
         for part in parts:
             if part not in self.seen:
@@ -175,7 +182,9 @@ class Segmenter:
                          if loss < math.inf)
         mixes: list[tuple[float, tuple]] = [(0.0, ())]
         for i in nearest:
-            paths = self.best_paths(parts[i], n)
+            paths = self.paths.get((parts[i], n))
+            if paths is None:
+                paths = self.paths[parts[i], n] = self.best_paths(parts[i], n)
             mixes = heapq.nlargest(n, (
                 (a + s - paths[0][0], edits + (((i, own),) if k else ()))
                 for a, edits in mixes for k, (s, own) in enumerate(paths)), key=lambda m: m[0])
