@@ -70,23 +70,25 @@ def maximal_segments(hits: list[tuple[int, float]], drift: float) -> list[tuple[
     position scores ``-drift``. Each hit is merged with earlier segments as
     long as the joined segment beats its parts, which is linear in the hits.
     """
-    open_: list[tuple[int, int, float, float]] = []  # first, last, sum before, sum upto
+    # First, last, sum before, sum upto, and the nearest earlier segment with a lower sum before it.
+    open_: list[tuple[int, int, float, float, int]] = []
     total, at = 0.0, 0
     for i, score in hits:
         total -= drift * (i - at)
         first, before, upto = i, total, total + score
         at, total = i + 1, upto
-        # Segments that begin above this one's start can never take it in.
+        j = len(open_) - 1
         while True:
-            j = len(open_) - 1
+            # Segments that begin above this one's start can never take it in; links skip them.
             while j >= 0 and open_[j][2] >= before:
-                j -= 1
+                j = open_[j][4]
             if j < 0 or open_[j][3] >= upto:
                 break
-            first, before = open_[j][0], open_[j][2]
+            first, _, before, _, link = open_[j]
             del open_[j:]
-        open_.append((first, i, before, upto))
-    return [(a, b, upto - before) for a, b, before, upto in open_]
+            j = link
+        open_.append((first, i, before, upto, j))
+    return [(a, b, upto - before) for a, b, before, upto, _ in open_]
 
 
 def _labelled(docs: DataFrame, labels: DataFrame, most_rows: int) -> DataFrame:
