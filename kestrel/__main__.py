@@ -13,9 +13,9 @@ import inspect
 
 from kestrel.plans import chat, collectors, courses, dispatch, keyed_log, points
 from kestrel.streaming import jobs as live
-from kestrel.streaming import log_jobs
+from kestrel.streaming import log_jobs, watch_jobs
 
-MODULES = [courses, keyed_log, dispatch, collectors, chat, points, live, log_jobs]
+MODULES = [courses, keyed_log, dispatch, collectors, chat, points, live, log_jobs, watch_jobs]
 
 
 def available_jobs() -> dict:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from kestrel.functions.text import WHITE_SPACE, counters_to_json, number_text
 from kestrel.operators.ordering import order_span, running
+from kestrel.session import materialize
 from kestrel.sources.tables import broadcast_if_small
 
 ROUTE_COLUMNS = ["kind", "city", "lookup_city", "metric", "horizon_days"]
@@ -224,6 +225,27 @@ def unknown_texts(routed: DataFrame) -> DataFrame:
                  F.min("ts").alias("first_ts")))
 
 
+def chat_sessions(routed: DataFrame, gap_s: int = 1800) -> DataFrame:
+    """Each chat's requests in sessions; a pause of ``gap_s`` seconds or more starts a new one.
+
+    ``gave_up`` marks sessions whose last request matched no known text.
+    """
+    order = ["ts", "seq"]
+    before = running(routed, ["chat_id"], order, {"__before": ("max", F.col("ts"))}, None, exclusive=True)
+    pause = F.unix_micros("ts") - F.unix_micros("__before")
+    starts = materialize(before.withColumn(
+        "__start", F.when(F.col("__before").isNull() | (pause >= gap_s * 1_000_000), F.lit(1))))
+    numbered = running(starts, ["chat_id"], order, {"__session": ("count", F.col("__start"))}, None)
+    unknown = F.col("kind") == "unknown"
+    return (numbered.groupBy("chat_id", "__session")
+            .agg(F.min("ts").alias("session_start"), F.max("ts").alias("session_end"),
+                 F.count(F.lit(1)).alias("requests"),
+                 F.count(F.when(F.col("kind") == "question", F.lit(1))).alias("questions"),
+                 F.count(F.when(unknown, F.lit(1))).alias("unknown"),
+                 F.max_by(unknown, F.struct(*order)).alias("gave_up"))
+            .drop("__session"))
+
+
 def _reduced(text: str) -> Column:
     return F.lower(F.regexp_replace(text, f"[{WHITE_SPACE}?\uff1f]+", ""))
 

@@ -135,7 +135,28 @@ def collector_means(readings: DataFrame, span: float, keep: int = 10, limit: int
     ranks = rank_senders(sent, span)
     admitted = materialize(admit_first_keys(sent, ranks, limit))
     means = last_n_mean(admitted, span, n, order=("seq", "part"))
-    return means.select("collector_id", "seq", "part", "sensor_addr", "value", "mean")
+    return means.select("collector_id", "seq", "part", "ts", "sensor_addr", "value", "mean")
+
+
+def alerts(means: DataFrame, span: float, above: float = 19.0, margin: float = 1e-4) -> DataFrame:
+    """Runs of rows whose mean exceeds ``above`` by more than ``margin``, per collector.
+
+    A run and the row that clears it have the same number of calm rows before them, so
+    one prefix count and one aggregation find all runs, however long they are.
+    """
+    high = F.coalesce(F.col("mean") - F.lit(above) > F.lit(margin), F.lit(False))
+    counted = running(means.withColumn("__high", high), ["collector_id"], ["seq", "part"],
+                      {"__calm": ("count", F.when(~high, F.lit(1)))}, span, exclusive=True)
+    first = F.min(F.when(F.col("__high"), F.struct("seq", "part", "ts"))).alias("__first")
+    clearing = F.max(F.when(~F.col("__high"), F.struct("seq", "ts"))).alias("__clearing")
+    return (counted.groupBy("collector_id", "__calm")
+            .agg(first, clearing, F.count(F.when(F.col("__high"), F.lit(1))).alias("readings"),
+                 F.max(F.when(F.col("__high"), F.col("mean"))).alias("peak_mean"))
+            .filter("readings > 0")
+            .select("collector_id", F.col("__first.seq").alias("opened_seq"),
+                    F.col("__first.part").alias("opened_part"), F.col("__first.ts").alias("opened_ts"),
+                    F.col("__clearing.seq").alias("cleared_seq"), F.col("__clearing.ts").alias("cleared_ts"),
+                    "readings", "peak_mean"))
 
 
 def latest_collector_mean(means: DataFrame) -> DataFrame:

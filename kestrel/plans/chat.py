@@ -171,6 +171,23 @@ FROM mins LEFT JOIN c USING (m)
 """
 
 
+def chat_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions of every chat, and whether they end with a text that was not understood (batch form)."""
+    return ops.chat_sessions(_routed(spark, data_dir))
+
+
+CHAT_SESSIONS_SQL = "WITH " + _ROUTED_SQL + """,
+p AS (SELECT *, lag(ts) OVER (PARTITION BY chat_id ORDER BY ts, seq) AS before FROM rt),
+n AS (SELECT *, count(*) FILTER (before IS NULL OR epoch_us(ts) - epoch_us(before) >= 1800000000) OVER (
+        PARTITION BY chat_id ORDER BY ts, seq ROWS UNBOUNDED PRECEDING) AS session FROM p)
+SELECT chat_id, make_timestamp(epoch_us(min(ts))) AS session_start,
+       make_timestamp(epoch_us(max(ts))) AS session_end, count(*) AS requests,
+       count(*) FILTER (kind = 'question') AS questions, count(*) FILTER (kind = 'unknown') AS unknown,
+       arg_max(kind = 'unknown', {'ts': ts, 'seq': seq}) AS gave_up
+FROM n GROUP BY chat_id, session
+"""
+
+
 def usage_counter_file(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Write the latest minute's counters as the single line of a file, and read it back.
 

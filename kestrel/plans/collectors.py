@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from kestrel.operators import series as ops
 from kestrel.operators import sweep
 from kestrel.operators.ordering import order_span
+from kestrel.session import materialize
 from kestrel.sources.tables import load_table
 
 
@@ -126,7 +127,7 @@ FROM field_readings WHERE reachable
 def collector_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outage summaries, first-ten admission and last-ten means per collector."""
     readings, span = _readings(spark, data_dir)
-    return ops.collector_means(readings, span)
+    return ops.collector_means(readings, span).drop("ts")
 
 
 _MEANS_SQL = """,
@@ -134,7 +135,7 @@ fs AS (SELECT collector_id, sensor_addr, min(seq) AS first_seq FROM sent GROUP B
 ks AS (SELECT *, row_number() OVER (PARTITION BY collector_id ORDER BY first_seq) AS rk FROM fs),
 adm AS (SELECT sent.* FROM sent JOIN ks USING (collector_id, sensor_addr) WHERE ks.rk <= 10),
 means AS (
-  SELECT collector_id, seq, part, sensor_addr, value,
+  SELECT collector_id, seq, part, ts, sensor_addr, value,
          avg(CASE WHEN value <> 0 THEN value END) OVER (
            PARTITION BY collector_id ORDER BY seq, part
            ROWS BETWEEN 9 PRECEDING AND CURRENT ROW) AS mean
@@ -160,6 +161,28 @@ FROM means GROUP BY collector_id
 """
 
 
+def collector_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per collector, the stretches in which its last-ten mean was above 19 (batch form)."""
+    readings, span = _readings(spark, data_dir)
+    return ops.alerts(materialize(ops.collector_means(readings, span)), span)
+
+
+COLLECTOR_ALERTS_SQL = "WITH " + _SENT_SQL + _MEANS_SQL + """,
+h AS (SELECT *, coalesce(mean - 19 > 0.0001, false) AS high,
+             lead(seq) OVER w AS next_seq, lead(ts) OVER w AS next_ts,
+             row_number() OVER w AS place
+      FROM means WINDOW w AS (PARTITION BY collector_id ORDER BY seq, part)),
+runs AS (SELECT *, place - row_number() OVER (PARTITION BY collector_id ORDER BY seq, part) AS run
+         FROM h WHERE high)
+SELECT collector_id, min(seq) AS opened_seq, arg_min(part, place) AS opened_part,
+       make_timestamp(epoch_us(arg_min(ts, place))) AS opened_ts,
+       arg_max(struct_pack(v := next_seq), place).v AS cleared_seq,
+       make_timestamp(epoch_us(arg_max(struct_pack(v := next_ts), place).v)) AS cleared_ts,
+       count(*) AS readings, max(mean) AS peak_mean
+FROM runs GROUP BY collector_id, run
+"""
+
+
 def sensor_outage_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sensor: how often and how long it was unreachable, and if it still is."""
     readings, span = _readings(spark, data_dir)

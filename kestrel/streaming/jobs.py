@@ -13,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -579,6 +579,18 @@ MINUTES = T.StructType([T.StructField("m", T.LongType()),
 LATEST = T.StructType([T.StructField("m", T.LongType())])
 
 
+def _minute() -> Column:
+    return F.floor(F.unix_micros("ts") / F.lit(60_000_000))
+
+
+def _answered_per_minute(batch: DataFrame, replies: DataFrame) -> DataFrame:
+    """Answered questions of one micro-batch as ``(m, forecast, wind)``."""
+    answered = replies.filter(F.col("status") == "answered").join(batch.select("seq", "ts"), "seq")
+    return answered.groupBy(_minute().alias("m")).agg(
+        F.count(F.when(F.col("metric") == "forecast", F.lit(1))).alias("forecast"),
+        F.count(F.when(F.col("metric") == "wind", F.lit(1))).alias("wind"))
+
+
 def usage_counter_file(spark: SparkSession, data_dir: str, root: str | None = None,
                        source: DataFrame | None = None) -> DataFrame:
     """Keep one file holding the latest minute's answered counts as one JSON line.
@@ -596,12 +608,8 @@ def usage_counter_file(spark: SparkSession, data_dir: str, root: str | None = No
     target = f"{root}/counter"
 
     def on_batch(batch: DataFrame, replies: DataFrame, bid: int) -> None:
-        minute = F.floor(F.unix_micros("ts") / F.lit(60_000_000))
-        answered = (replies.filter(F.col("status") == "answered")
-                    .join(batch.select("seq", "ts"), "seq"))
-        counts = answered.groupBy(minute.alias("m")).agg(
-            F.count(F.when(F.col("metric") == "forecast", F.lit(1))).alias("__f"),
-            F.count(F.when(F.col("metric") == "wind", F.lit(1))).alias("__w"))
+        minute = _minute()
+        counts = _answered_per_minute(batch, replies).toDF("m", "__f", "__w")
         merged = minutes.before(bid).join(counts, "m", "full").select(
             "m", (F.coalesce("forecast", F.lit(0)) + F.coalesce("__f", F.lit(0))).alias("forecast"),
             (F.coalesce("wind", F.lit(0)) + F.coalesce("__w", F.lit(0))).alias("wind"))
