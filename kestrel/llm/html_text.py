@@ -59,7 +59,11 @@ ASIDE = ("nav", "footer", "aside", "header", "form", "div ad", "div advert banne
          "div menu", "ul navigation", "div cookie notice", "div notice alert", "div related links",
          "div share social", "div newsletter subscribe", "section comments", "div comment thread",
          "div breadcrumbs", "div promo sponsored", "div disclaimer legal", "ol comment list")
+#: Inside an article, these elements and names are not part of its text.
+NOT_MAIN = frozenset("nav aside header footer form comment comments".split())
 PATH, WORDS, HIDDEN = 64, 16, 16
+#: Blocks that are read at once, padding included; a longer page is read alone.
+MOST_CELLS = 16384
 
 
 @dataclass
@@ -169,6 +173,18 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
+def _groups(lengths: list[int], most_pages: int) -> Iterator[list[int]]:
+    """Numbers of pages of similar length, so that little of a group is padding. Empty pages are left out."""
+    group: list[int] = []
+    for i in sorted((i for i, n in enumerate(lengths) if n), key=lengths.__getitem__):
+        if group and (len(group) == most_pages or lengths[i] * (len(group) + 1) > MOST_CELLS):
+            yield group
+            group = []
+        group.append(i)
+    if group:
+        yield group
+
+
 def _padded(pages: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """Time x page x feature, and which steps are real."""
     steps = max(map(len, pages))
@@ -223,15 +239,12 @@ class Labeller:
 
     def label(self, pages: list[np.ndarray]) -> list[np.ndarray]:
         """For each page, which blocks are main text."""
-        order = sorted(range(len(pages)), key=lambda i: len(pages[i]))
         out = [np.zeros(0, bool)] * len(pages)
-        for start in range(0, len(order), 64):
-            chosen = [i for i in order[start:start + 64] if len(pages[i])]
-            if chosen:
-                x, real = _padded([pages[i] for i in chosen])
-                odds = _states(x, real, self.weights, (None, None)) @ self.weights[2]
-                for k, i in enumerate(chosen):
-                    out[i] = odds[:len(pages[i]), k, 0] > 0
+        for chosen in _groups([len(p) for p in pages], 64):
+            x, real = _padded([pages[i] for i in chosen])
+            odds = _states(x, real, self.weights, (None, None)) @ self.weights[2]
+            for k, i in enumerate(chosen):
+                out[i] = odds[:len(pages[i]), k, 0] > 0
         return out
 
 
@@ -250,8 +263,7 @@ def fit(examples: list[tuple[np.ndarray, np.ndarray]], rounds: int = 10, rate: f
     values = [rng.normal(0, 0.1, (size + HIDDEN, 4 * HIDDEN)) for _ in range(2)]
     values.append(np.zeros((size + 2 * HIDDEN, 1)))
     first, second, step = [0.0] * 3, [0.0] * 3, 0
-    examples = sorted((e for e in examples if len(e[0])), key=lambda e: len(e[0]))
-    groups = [examples[i:i + 16] for i in range(0, len(examples), 16)]
+    groups = [[examples[i] for i in group] for group in _groups([len(e[0]) for e in examples], 16)]
     for _ in range(rounds):
         for at in rng.permutation(len(groups)):
             x, real = _padded([e[0] for e in groups[at]])
@@ -272,10 +284,19 @@ def fit(examples: list[tuple[np.ndarray, np.ndarray]], rounds: int = 10, rate: f
     return Labeller(tuple(values))
 
 
+def _article_at(path: list[str]) -> int | None:
+    """The place of the outermost ``article`` or ``main`` element in a block's path."""
+    return next((i for i, label in enumerate(path) if label.split()[0] in ("article", "main")), None)
+
+
 def main_blocks(blocks: list[Block]) -> list[bool]:
-    """Which blocks the page's own ``article`` or ``main`` element marks as main text."""
-    return [any(p.split()[0] in ("article", "main") for p in b.path)
-            and not any(p.split()[0] in ("nav", "aside", "footer", "form") for p in b.path)
+    """Which blocks the page's own ``article`` or ``main`` element marks as main text.
+
+    Its menus, headers, footers, side notes, forms and reader comments are not.
+    """
+    return [_article_at(b.path) is not None
+            and not any(NOT_MAIN.intersection(label.split()) for label in b.path
+                        if label.split()[0] not in ("html", "body"))
             for b in blocks]
 
 
@@ -291,7 +312,7 @@ def variants(page: str, rng: np.random.Generator, copies: int = 3) -> list[tuple
         main, rename = str(rng.choice(MAIN)), {}
         made, labels = [], []
         for block, is_main in zip(blocks, truth):
-            if is_main:
+            if is_main or _article_at(block.path) is not None:
                 path = [main if p.split()[0] in ("article", "main") else p for p in block.path]
             else:
                 own = block.path[2] if len(block.path) > 2 else ""

@@ -79,7 +79,8 @@ def nearest(data: DataFrame, queries: DataFrame, k: int, vec_id: str = "vec_id",
     product in double precision. A row of ``data`` with the query's own id is
     no candidate. Vectors that are NULL, zero, of unusual length or that hold
     NULL or non-finite components take no part, as query or candidate. With
-    ``k`` candidates or fewer, all are returned.
+    ``k`` candidates or fewer, all are returned. Query rows that repeat an id ask
+    once; repeated rows of ``data`` are candidates of their own.
 
     ``verify`` is the least share of a block that must collide on ``share`` of
     the ``projections`` before the windows stop growing. It sets the recall:
@@ -96,7 +97,7 @@ def nearest(data: DataFrame, queries: DataFrame, k: int, vec_id: str = "vec_id",
     queries = usable(queries).filter(F.size(vector) == (dims or 0))
     packed = materialize(vectors.pack(data, vec_id, vector, "float64", block_rows))
     blocks = packed.agg(F.max("block")).first()[0]
-    asked = vectors.pack(queries, vec_id, vector, "float64", query_rows)
+    asked = vectors.pack(vectors.once(queries, vec_id, vector), vec_id, vector, "float64", query_rows)
 
     def score(row: dict) -> list[pa.RecordBatch]:
         ids = np.frombuffer(row["ids"], np.int64)

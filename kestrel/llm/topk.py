@@ -49,10 +49,11 @@ def top_scores(data: DataFrame, queries: DataFrame, k: int, vec_id: str = "vec_i
     Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``; ties go
     to the smaller id. A row of ``data`` with the query's own id is no
     candidate. With ``k`` candidates or fewer, all are returned. Vectors must
-    have one length and no NULL component; inner products must fit 64 bits.
+    have one length and no NULL component; inner products must fit 64 bits. Query rows that
+    repeat an id ask once; repeated rows of ``data`` are candidates of their own.
     """
     packed = materialize(vectors.pack(data, vec_id, vector, "int64", block_rows))
-    asked = materialize(vectors.pack(queries, vec_id, vector, "int64", query_rows))
+    asked = materialize(vectors.pack(vectors.once(queries, vec_id, vector), vec_id, vector, "int64", query_rows))
     blocks = (packed.agg(F.max("block")).first()[0] or 0) + 1
 
     def gather(row: dict) -> list[pa.RecordBatch]:

@@ -33,6 +33,11 @@ def of_one_length(df: DataFrame, vector: str) -> DataFrame:
     return df.filter(F.size(vector) == (sizes["n"] if sizes else 0))
 
 
+def once(queries: DataFrame, vec_id: str, vector: str) -> DataFrame:
+    """One row per query id, the one with the greatest vector, so that repeated rows ask once."""
+    return queries.groupBy(vec_id).agg(F.max(vector).alias(vector))
+
+
 def pack(df: DataFrame, vec_id: str, vector: str, dtype: str, rows: int) -> DataFrame:
     """Blocks of about ``rows`` vectors: number, ids (int64) and a row-major matrix.
 

@@ -19,6 +19,7 @@ import gzip
 import hashlib
 import math
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -95,13 +96,18 @@ def write_archives(captures: DataFrame, path: str, date: str, segment_bytes: int
     """Write ``record_id, uri, payload, refers_to`` rows as gzip archives, one per partition.
 
     A row with ``refers_to`` becomes a revisit record. A block of more than
-    ``segment_bytes`` is segmented.
+    ``segment_bytes`` is segmented. Where a partition repeats an id, the later
+    records get it with ``;copy=2`` and so on, so keep equal ids in one partition.
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: Counter[str] = Counter()
         for batch in batches:
-            rows = zip(*(batch.column(c).to_pylist()
-                         for c in ("record_id", "uri", "payload", "refers_to")))
-            out = [r for row in rows for r in records_of(*row, date, segment_bytes)]
+            out = []
+            for name, *row in zip(*(batch.column(c).to_pylist()
+                                    for c in ("record_id", "uri", "payload", "refers_to"))):
+                seen[name] += 1
+                unique = name if seen[name] == 1 else f"{name};copy={seen[name]}"
+                out.extend(records_of(unique, *row, date, segment_bytes))
             yield pa.RecordBatch.from_arrays([pa.array(out, pa.binary())], ["record"])
 
     records = captures.mapInArrow(encode, "record binary")
@@ -194,18 +200,27 @@ def refer_repeats(pages: DataFrame, page_id: str, payload: str, least_bytes: int
     """``page_id`` and ``keeper`` for every page whose payload another page keeps.
 
     Of equal payloads of at least ``least_bytes``, the largest id is the keeper.
-    Only ids and digests are shuffled.
+    Only ids and digests are shuffled. Repeated rows of one page give one row.
     """
     marked = pages.filter(F.octet_length(payload) >= least_bytes).select(
         page_id, F.sha1(payload).alias("sha1"))
     keepers = marked.groupBy("sha1").agg(F.max(page_id).alias("keeper"), F.count("*").alias("n"))
     return (marked.join(keepers.filter("n > 1").drop("n"), "sha1")
-            .filter(F.col(page_id) != F.col("keeper")).select(page_id, "keeper"))
+            .filter(F.col(page_id) != F.col("keeper")).select(page_id, "keeper").distinct())
 
 
-def archived_pages(spark: SparkSession, data_dir: str, archive_bytes: int = 16 << 20) -> DataFrame:
-    """Write every page to archives of about ``archive_bytes``, read them back and describe them."""
-    pages = tables.read(spark, data_dir, "pages").select(
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every page to archives, read them back and describe the captures."""
+    return archive_and_read(tables.read(spark, data_dir, "pages"))
+
+
+def archive_and_read(table: DataFrame, archive_bytes: int = 16 << 20) -> DataFrame:
+    """Write ``page_id, url, html`` rows to archives of about ``archive_bytes`` and read them back.
+
+    Every row is a capture, repeated ones too. NULL and empty pages have an empty payload.
+    """
+    spark = table.sparkSession
+    pages = table.select(
         "page_id", "url", F.coalesce("html", F.lit("")).cast("binary").alias("payload"))
     total = pages.agg(F.sum(F.octet_length("payload") + 1000)).first()[0] or 0
     files = max(1, math.ceil(total / archive_bytes))
@@ -217,7 +232,7 @@ def archived_pages(spark: SparkSession, data_dir: str, archive_bytes: int = 16 <
                         name("keeper").alias("refers_to")))
     path = scratch_path(spark, "archives")
     write_archives(captures, path, date="2026-01-01T00:00:00Z")
-    number = lambda c: F.regexp_extract(c, r"(-?\d+)$", 1).cast("long")
+    number = lambda c: F.regexp_extract(c, r"^urn:page:(-?\d+)", 1).cast("long")
     return read_archives(spark, path).select(
         number("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
         number("refers_to").alias("refers_to"))

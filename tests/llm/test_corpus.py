@@ -113,6 +113,28 @@ def test_archives_round_trip(spark, tmp_path):
     assert bytes(got["urn:a"].payload) == pages[0][2]
 
 
+def test_repeated_pages_are_captures_of_their_own(spark):
+    """Pages invented for this test: long and short ones, some stored twice."""
+    long, short = "".join(f"<p>{i}</p>" for i in range(30_000)), "<p>short</p>"
+    rows = [(1, "a", long), (1, "a", long), (2, "b", short), (2, "b", short), (3, "c", short), (4, None, None)]
+    got = warc.archive_and_read(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    assert sorted((r.page_id, r.payload_bytes, r.record_type, r.refers_to or 0) for r in got.collect()) == [
+        (1, len(long), "response", 0), (1, len(long), "response", 0), (2, 12, "revisit", 3),
+        (2, 12, "revisit", 3), (3, 12, "response", 0), (4, 0, "response", 0)]
+
+
+def test_repeated_queries_ask_once(spark):
+    rnd = np.random.default_rng(5)
+    data = spark.createDataFrame([(i, rnd.integers(-9, 9, 8).tolist()) for i in range(60)],
+                                 "vec_id long, vector array<long>")
+    asked = data.filter("vec_id < 3")
+    for search, rows, queries in ((topk.top_scores, data, asked),
+                                  (lambda d, q, k: nearest.nearest(d, q, k, vector="vector"), data, asked)):
+        once = sorted(map(tuple, search(rows, queries, 5).collect()))
+        assert sorted(map(tuple, search(rows, queries.union(queries), 5).collect())) == once
+        assert len({r[:3:2] for r in once}) == 15
+
+
 def test_pieces_restore_every_text(docs):
     vocabulary = pieces.load_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"],
                                                      "piece_bpe_32k.model"))
@@ -175,6 +197,34 @@ def test_main_text_of_an_invented_page(spark):
     assert got == {1: "A & B\nsome bold text that goes on", 2: "", 3: ""}
 
 
+def _invented_page(i, inside=True):
+    """A page invented for this test; its article may hold a header and reader comments."""
+    words = [f"w{(i * 7 + k * k) % 97}" for k in range(40)]
+    extra = ("<header><p>filed under things</p></header>", "<section class='comments'><p>reader "
+             f"{i} says {words[3]}</p><p>me too {words[5]}</p></section>") if inside else ("", "")
+    body = "".join(f"<p>{' '.join(words[k:k + 12])}</p>" for k in (0, 9, 20))
+    return (f"<html><body><nav><li>home</li></nav><article>{extra[0]}<h1>title {i}</h1>{body}{extra[1]}"
+            "</article><footer>legal</footer></body></html>",
+            "\n".join([f"title {i}", *(" ".join(words[k:k + 12]) for k in (0, 9, 20))]))
+
+
+def test_headers_and_comments_inside_an_article_are_left_out(spark):
+    taught = spark.createDataFrame([(_invented_page(i, i % 2 == 0)[0],) for i in range(60)], "html string")
+    labeller = html_text.train(taught)
+    new = [_invented_page(i) for i in range(100, 140)]
+    pages = spark.createDataFrame([(i, p) for i, (p, _) in enumerate(new)], "page_id long, html string")
+    got = {r.page_id: r.text for r in html_text.extract(pages, labeller).collect()}
+    assert got == {i: text for i, (_, text) in enumerate(new)}
+
+
+def test_a_page_of_many_blocks_is_read_alone():
+    lengths = [50_000, 3, 0, 9_000, 9_000, *[5] * 70]
+    groups = list(html_text._groups(lengths, 64))
+    assert sorted(i for g in groups for i in g) == [i for i, n in enumerate(lengths) if n]
+    assert [0] in groups and [3] in groups
+    assert all(len(g) == 1 or max(lengths[i] for i in g) * len(g) <= html_text.MOST_CELLS for g in groups)
+
+
 def _page_text(page):
     return " ".join(b.text for b in html_text.blocks_of(page))
 
