@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kestrel.functions.text import WHITE_SPACE, counters_to_json, number_text
-from kestrel.operators.ordering import order_span, running
+from kestrel.operators.ordering import dense_rank, order_span, running
 from kestrel.session import materialize
 from kestrel.sources.tables import broadcast_if_small
 
@@ -246,6 +246,40 @@ def chat_sessions(routed: DataFrame, gap_s: int = 1800) -> DataFrame:
             .drop("__session"))
 
 
+def answer_periods(routes: DataFrame, snaps: DataFrame) -> DataFrame:
+    """Per question, from when to when each answer was in force; the last period has no end.
+
+    ``routes`` has only questions. Missing values are an answer like any other.
+    """
+    asked = F.get(F.col("slots"), F.col("horizon_days") * F.lit(SLOTS_PER_DAY))
+    known = broadcast_if_small(routes.select("content", "lookup_city", "metric", "horizon_days"))
+    answers = materialize(snaps.withColumnRenamed("city", "lookup_city").join(known, "lookup_city").select(
+        "content", F.col("issued_at").alias("valid_from"), _slot_value(asked, F.col("metric")).alias("answer")))
+    span = order_span(answers, "valid_from")
+    before = running(answers, ["content"], ["valid_from"],
+                     {"__before": ("max", F.struct("valid_from", "answer"))}, span, exclusive=True)
+    first = F.col("__before").isNull() | ~F.col("__before.answer").eqNullSafe(F.col("answer"))
+    starts = materialize(before.filter(first).drop("__before"))
+    numbered = materialize(dense_rank(starts, ["content"], ["valid_from"], span, "__n"))
+    ends = numbered.select("content", (F.col("__n") - 1).alias("__n"), F.col("valid_from").alias("valid_to"))
+    return numbered.join(ends, ["content", "__n"], "left").select("content", "valid_from", "valid_to", "answer")
+
+
+def answer_history(requests: DataFrame, routes: DataFrame, snaps: DataFrame) -> DataFrame:
+    """The periods of every question's answer, with the requests and chats that each reached.
+
+    ``requests`` has one row per ``seq`` and ``snaps`` one per city and time of issue.
+    """
+    questions = routes.filter(F.col("kind") == "question")
+    periods = materialize(answer_periods(questions, snaps))
+    asked = requests.join(broadcast_if_small(questions.select("content")), "content", "left_semi")
+    reached = snapshot_as_of(asked, periods.select(F.col("content").alias("city"),
+                                                   F.col("valid_from").alias("issued_at")), city="content")
+    counts = reached.groupBy("content", F.col("issued_at").alias("valid_from")).agg(
+        F.count(F.lit(1)).alias("requests"), F.countDistinct("chat_id").alias("chats"))
+    return periods.join(counts, ["content", "valid_from"], "left").fillna(0, ["requests", "chats"])
+
+
 def _reduced(text: str) -> Column:
     return F.lower(F.regexp_replace(text, f"[{WHITE_SPACE}?\uff1f]+", ""))
 

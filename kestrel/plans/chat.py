@@ -171,6 +171,32 @@ FROM mins LEFT JOIN c USING (m)
 """
 
 
+def answer_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From when to when each answer was in force, and how many it reached (batch form)."""
+    return ops.answer_history(ops.distinct_requests(load_table(spark, data_dir, "requests")),
+                              load_table(spark, data_dir, "routes"), _snaps(spark, data_dir))
+
+
+ANSWER_HISTORY_SQL = "WITH " + _ROUTED_SQL + """,
+told AS (
+  SELECT r.content, sn.issued_at, v.value AS answer,
+         lag({'v': v.value}) OVER (PARTITION BY r.content ORDER BY sn.issued_at) AS before
+  FROM routes r JOIN sn ON r.lookup_city = sn.city
+  LEFT JOIN vals v ON sn.city = v.city AND sn.issued_at = v.issued_at
+                  AND r.metric = v.metric AND r.horizon_days = v.horizon_days
+  WHERE r.kind = 'question'),
+periods AS (
+  SELECT content, issued_at AS valid_from, answer,
+         lead(issued_at) OVER (PARTITION BY content ORDER BY issued_at) AS valid_to
+  FROM told WHERE before IS NULL OR before.v IS DISTINCT FROM answer)
+SELECT p.content, make_timestamp(epoch_us(valid_from)) AS valid_from,
+       make_timestamp(epoch_us(valid_to)) AS valid_to, answer, count(q.seq) AS requests,
+       count(DISTINCT q.chat_id) AS chats
+FROM periods p LEFT JOIN q ON q.content = p.content AND q.ts >= valid_from AND (valid_to IS NULL OR q.ts < valid_to)
+GROUP BY ALL
+"""
+
+
 def chat_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions of every chat, and whether they end with a text that was not understood (batch form)."""
     return ops.chat_sessions(_routed(spark, data_dir))

@@ -183,6 +183,23 @@ def chat_sessions(spark: SparkSession, data_dir: str, root: str | None = None,
                         "requests", "questions", "unknown", "gave_up")
 
 
+def answer_history(spark: SparkSession, data_dir: str, root: str | None = None,
+                   source: DataFrame | None = None, forecasts: DataFrame | None = None) -> DataFrame:
+    """From when to when each question's answer was in force, and how many requests and chats it reached.
+
+    Requests and forecasts arrive as two streams, in any order and possibly repeated. Both are
+    landed once under ``root``; the periods are derived from all that has landed, so a late
+    forecast splits or moves them.
+    """
+    root = jobs._root(spark, "answer-history", root)
+    landed = jobs.ingest_requests(spark, data_dir, f"{root}/asked", source)
+    snapshots = jobs._stream_arg(spark, data_dir, "forecasts", forecasts).dropDuplicates(["city", "issued_at"])
+    jobs._run(snapshots.writeStream.format("parquet").option("path", f"{root}/told/forecasts"),
+              f"{root}/told/checkpoint")
+    told = spark.read.schema(jobs.SCHEMAS["forecasts"]).parquet(f"{root}/told/forecasts")
+    return request_ops.answer_history(landed, load_table(spark, data_dir, "routes"), told)
+
+
 # ---------------------------------------------------------------- usage
 
 COVERED = T.StructType([T.StructField("low", T.LongType()), T.StructField("high", T.LongType())])

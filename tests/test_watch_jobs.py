@@ -65,6 +65,27 @@ def test_a_late_request_joins_two_sessions(spark):
     assert seen == [[1, 1, 1], [1, 3]]
 
 
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_late_forecasts_move_the_periods_of_answers(spark, folder):
+    """The newer half of the forecasts arrives first, and one part of the requests twice."""
+    src = data_dir(folder)
+    asked, told, root = (tempfile.mkdtemp(prefix="kestrel-") for _ in range(3))
+    requests = pq.read_table(f"{src}/requests.parquet").sort_by("seq")
+    forecasts = pq.read_table(f"{src}/forecasts.parquet").sort_by("issued_at")
+    half, middle = requests.num_rows // 2, forecasts.num_rows // 2
+    periods = []
+    for number, (some, snaps) in enumerate([(requests.slice(half), forecasts.slice(middle)),
+                                            (requests, forecasts.slice(0, middle))]):
+        _deliver(some, asked, number)
+        _deliver(snaps, told, number)
+        got = watch_jobs.answer_history(
+            spark, src, root, source=jobs.table_stream(spark, asked, "requests", glob="part-*.parquet"),
+            forecasts=jobs.table_stream(spark, told, "forecasts", glob="part-*.parquet"))
+        periods.append(got.count())
+    assert_same(got, duck(src), chat.ANSWER_HISTORY_SQL)
+    assert 0 < periods[0] < periods[1]
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_idle_minutes_are_reported_while_running(spark, folder):
     src, root, got = _run_in_parts(spark, watch_jobs.usage_counts_live, folder, "requests", "seq")
