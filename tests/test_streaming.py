@@ -95,6 +95,23 @@ def test_at_most_once_loses_the_cut_batch_and_repeats_nothing(spark):
     assert set(keys) < every
 
 
+FOLDER_CASES = [
+    ("keyed_log", log_jobs.account_ledger, log_jobs.ACCOUNT_LEDGER_SQL),
+]
+
+
+@pytest.mark.parametrize("table,live,sql", FOLDER_CASES, ids=[c[1].__name__ for c in FOLDER_CASES])
+def test_a_table_may_be_a_folder_of_files(spark, table, live, sql):
+    src, data = data_dir("sf0.001"), tempfile.mkdtemp(prefix="kestrel-")
+    for name in {table, "routes", "forecasts"}:
+        os.mkdir(f"{data}/{name}.parquet")
+        rows = pq.read_table(f"{src}/{name}.parquet")
+        half = rows.num_rows // 2
+        pq.write_table(rows.slice(0, half), f"{data}/{name}.parquet/part-0.parquet")
+        pq.write_table(rows.slice(half), f"{data}/{name}.parquet/part-1.parquet")
+    assert_same(live(spark, data), duck(src), sql)
+
+
 def test_ledger_claims_once(spark):
     ledger = Ledger(spark, tempfile.mkdtemp(prefix="kestrel-ledger-"))
     assert ledger.claim(3) and not ledger.claim(3) and ledger.claim(4)
