@@ -12,7 +12,7 @@ import pytest
 from helpers import assert_same, data_dir, duck, spark_rows
 from kestrel.plans import chat, collectors, courses, dispatch, keyed_log
 from kestrel.session import checkpoint_root
-from kestrel.streaming import jobs, log_jobs
+from kestrel.streaming import jobs, log_jobs, watch_jobs
 from kestrel.streaming.state import BatchTable, Ledger
 
 CASES = [
@@ -97,6 +97,7 @@ def test_at_most_once_loses_the_cut_batch_and_repeats_nothing(spark):
 
 FOLDER_CASES = [
     ("keyed_log", log_jobs.account_ledger, log_jobs.ACCOUNT_LEDGER_SQL),
+    ("requests", watch_jobs.chat_sessions, chat.CHAT_SESSIONS_SQL),
 ]
 
 
