@@ -98,6 +98,7 @@ def test_at_most_once_loses_the_cut_batch_and_repeats_nothing(spark):
 FOLDER_CASES = [
     ("keyed_log", log_jobs.account_ledger, log_jobs.ACCOUNT_LEDGER_SQL),
     ("requests", watch_jobs.chat_sessions, chat.CHAT_SESSIONS_SQL),
+    ("keyed_log", jobs.key_counts, keyed_log.KEY_COUNTS_SQL),
 ]
 
 
