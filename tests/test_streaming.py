@@ -99,6 +99,7 @@ FOLDER_CASES = [
     ("keyed_log", log_jobs.account_ledger, log_jobs.ACCOUNT_LEDGER_SQL),
     ("requests", watch_jobs.chat_sessions, chat.CHAT_SESSIONS_SQL),
     ("keyed_log", jobs.key_counts, keyed_log.KEY_COUNTS_SQL),
+    ("requests", jobs.usage_counter_file, chat.USAGE_COUNTER_FILE_SQL),
 ]
 
 
