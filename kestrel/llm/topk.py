@@ -103,7 +103,7 @@ def top_scores(data: DataFrame, queries: DataFrame, k: int, vec_id: str = "vec_i
         return [pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*out)],
                                            ["query_id", "vec_id", "score"])]
 
-    scored = vectors.search_blocks(packed, asked.join(cutoffs, "block"), blocks, resolve,
+    scored = vectors.search_blocks(packed, asked.hint("merge").join(cutoffs, "block"), blocks, resolve,
                                    vectors.SCORED.format("long"))
     return vectors.best(scored, k)
 

@@ -66,11 +66,14 @@ def search_blocks(data: DataFrame, queries: DataFrame, blocks: int,
     """Run ``score(data_row, query_row)`` for every data block with every query block.
 
     ``queries`` may carry more columns than ``pack`` gives. Rows are dicts.
+
+    The copies of the queries are shuffled, never broadcast: compressed files and a row
+    before its copies look small enough for that, but the driver would hold every copy.
     """
     spread = queries.withColumnRenamed("block", "query_block").withColumnsRenamed(
         {"ids": "query_ids", "vectors": "query_vectors"}).withColumn(
         "block", F.explode(F.sequence(F.lit(0), F.lit(max(0, blocks - 1)))))
-    joined = data.join(spread, "block")
+    joined = data.hint("merge").join(spread, "block")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

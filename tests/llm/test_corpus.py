@@ -135,6 +135,13 @@ def test_repeated_queries_ask_once(spark):
         assert len({r[:3:2] for r in once}) == 15
 
 
+def test_search_keeps_copies_of_the_queries_off_the_driver(spark):
+    rows = spark.createDataFrame([(i, [i, 1]) for i in range(200)], "vec_id long, vector array<long>")
+    found = topk.top_scores(rows, rows.filter("vec_id % 2 = 0"), 3, block_rows=10, query_rows=10)
+    assert found.count() == 300
+    assert "BroadcastExchange" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_pieces_restore_every_text(docs):
     vocabulary = pieces.load_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"],
                                                      "piece_bpe_32k.model"))
