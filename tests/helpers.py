@@ -10,7 +10,7 @@ import os
 import duckdb
 
 TABLES = ["courses", "profs", "videos", "video_views", "keyed_log", "dispatch_inbox",
-          "field_readings", "requests", "routes", "forecasts", "points", "anchors"]
+          "field_readings", "requests", "routes", "forecasts", "points", "anchors", "documents"]
 
 
 def data_root() -> str:

@@ -2,6 +2,7 @@
 
 import glob
 import os
+import shutil
 import tempfile
 
 import pyarrow as pa
@@ -264,7 +265,7 @@ def test_mirroring_the_mirror_changes_nothing(spark):
 def test_a_forecast_that_arrives_between_batches_changes_later_answers_only(spark):
     """Half of the snapshots are delivered after the first half of the requests."""
     src, data = data_dir("sf0.001"), tempfile.mkdtemp(prefix="kestrel-")
-    os.link(f"{src}/routes.parquet", f"{data}/routes.parquet")
+    shutil.copyfile(f"{src}/routes.parquet", f"{data}/routes.parquet")
     forecasts = pq.read_table(f"{src}/forecasts.parquet").sort_by("issued_at")
     requests = pq.read_table(f"{src}/requests.parquet").sort_by("seq")
     os.mkdir(f"{data}/forecasts.parquet")

@@ -1,6 +1,7 @@
 """Alerts, sessions, usage and frequent keys: streams over split input with a restart equal the batch results."""
 
 import os
+import shutil
 import tempfile
 
 import pyarrow as pa
@@ -51,7 +52,7 @@ def test_sessions_do_not_depend_on_the_order_of_arrival(spark, folder):
 def test_a_late_request_joins_two_sessions(spark):
     """Requests invented for this test: 0 and 40 minutes, then 20; a pause of exactly 30 minutes parts."""
     data, feed, root = (tempfile.mkdtemp(prefix="kestrel-") for _ in range(3))
-    os.link(f"{data_dir('sf0.001')}/routes.parquet", f"{data}/routes.parquet")
+    shutil.copyfile(f"{data_dir('sf0.001')}/routes.parquet", f"{data}/routes.parquet")
     schema = pq.read_schema(f"{data_dir('sf0.001')}/requests.parquet")
     seen = []
     for number, minutes in enumerate([[0, 40, 70], [20]]):
