@@ -96,6 +96,18 @@ def test_at_most_once_loses_the_cut_batch_and_repeats_nothing(spark):
     assert set(keys) < every
 
 
+def test_threshold_printer_keeps_no_batch_in_memory(spark, monkeypatch):
+    kept, write = [], BatchTable.write
+
+    def spy(table, df, batch_id):
+        kept.append(df.is_cached)
+        write(table, df, batch_id)
+
+    monkeypatch.setattr(BatchTable, "write", spy)
+    jobs.threshold_printer(spark, data_dir("sf0.001"))
+    assert kept == [False]
+
+
 FOLDER_CASES = [
     ("keyed_log", log_jobs.account_ledger, log_jobs.ACCOUNT_LEDGER_SQL),
     ("requests", watch_jobs.chat_sessions, chat.CHAT_SESSIONS_SQL),
